@@ -8,11 +8,13 @@ from pricebook.functions.feed import (
     INTEGER_TOKEN,
     NAME_TAG,
     base_name,
+    first_token,
     integer_token,
     is_hidden,
     line_kind,
     name_line_valid,
     price_line_valid,
+    second_token,
     token,
     tokens,
 )
@@ -22,12 +24,14 @@ __all__ = [
     "INTEGER_TOKEN",
     "NAME_TAG",
     "base_name",
+    "first_token",
     "integer_token",
     "is_hidden",
     "line_kind",
     "modulo_shard",
     "name_line_valid",
     "price_line_valid",
+    "second_token",
     "token",
     "tokens",
 ]

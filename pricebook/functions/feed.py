@@ -55,6 +55,22 @@ def token(line: Column | str, index: int) -> Column:
     return F.get(tokens(line), index)
 
 
+def first_token(line: Column | str) -> Column:
+    """Text before the first space (the whole line when it has none)."""
+    return F.substring_index(_col(line), " ", 1)
+
+
+def second_token(line: Column | str) -> Column:
+    """Text between the first and second space; null when the line has no space.
+
+    Cheaper than splitting the whole line: no array is built.
+    """
+    line = _col(line)
+    return F.when(
+        F.instr(line, " ") > 0, F.substring_index(F.substring_index(line, " ", 2), " ", -1)
+    )
+
+
 def integer_token(tok: Column | str, bits: int = 64) -> Column:
     """The value of an integer token as BIGINT, or null.
 
@@ -69,14 +85,42 @@ def integer_token(tok: Column | str, bits: int = 64) -> Column:
     return F.when(tok.rlike(INTEGER_TOKEN), value)
 
 
+# Digits that always fit: 18 for signed 64-bit, 9 for signed 32-bit.
+_SAFE_DIGITS = {64: 18, 32: 9}
+_INT = r"[+-]?[0-9]"
+_END = r"(?: |\z)"
+
+
+def _line_valid(line: Column, head: str, checks: list[Column], bits: int) -> Column:
+    """A line is valid when ``head`` (a regex of the leading fields) matches.
+
+    Integers of up to the safe number of digits need no range check, so most
+    lines cost one anchored regex. Longer digit runs (large values or many
+    leading zeros) fall back to casting each token.
+    """
+    if bits not in _SAFE_DIGITS:
+        raise ValueError(f"bits must be 64 or 32, got {bits!r}")
+    short = head.format(int=f"{_INT}{{1,{_SAFE_DIGITS[bits]}}}")
+    general = head.format(int=f"{_INT}+")
+    in_range = checks[0]
+    for check in checks[1:]:
+        in_range = in_range & check
+    return line.rlike(short) | (line.rlike(general) & in_range)
+
+
 def name_line_valid(line: Column | str, bits: int = 64) -> Column:
     """A name line needs an integer second token; the first may be any text."""
-    return integer_token(token(line, 1), bits).isNotNull()
+    line = _col(line)
+    head = "^[^ ]* {int}" + _END
+    return _line_valid(line, head, [integer_token(second_token(line), bits).isNotNull()], bits)
 
 
 def price_line_valid(line: Column | str, bits: int = 64) -> Column:
     """A price line needs integer first and second tokens."""
-    return (
-        integer_token(token(line, 0), bits).isNotNull()
-        & integer_token(token(line, 1), bits).isNotNull()
-    )
+    line = _col(line)
+    head = "^{int} {int}" + _END
+    checks = [
+        integer_token(first_token(line), bits).isNotNull(),
+        integer_token(second_token(line), bits).isNotNull(),
+    ]
+    return _line_valid(line, head, checks, bits)

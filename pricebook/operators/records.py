@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from pricebook.functions import (
     NAME_TAG,
-    integer_token,
+    first_token,
     line_kind,
     name_line_valid,
     price_line_valid,
-    token,
+    second_token,
 )
 
 
@@ -67,8 +67,8 @@ def parse_names(validated: DataFrame, bits: int = 64) -> DataFrame:
     return validated.where((F.col("kind") == "name") & F.col(_valid_col(bits))).select(
         "source_path",
         "line_offset",
-        integer_token(token("line", 1), bits).alias("item_id"),
-        token("line", 0).alias("name"),
+        second_token("line").try_cast("bigint").alias("item_id"),
+        first_token("line").alias("name"),
     )
 
 
@@ -80,9 +80,9 @@ def parse_prices(validated: DataFrame, bits: int = 64) -> DataFrame:
     return validated.where((F.col("kind") == "price") & F.col(_valid_col(bits))).select(
         "source_path",
         "line_offset",
-        integer_token(token("line", 0), bits).alias("item_id"),
-        integer_token(token("line", 1), bits).alias("price"),
-        token("line", 1).alias("price_text"),
+        first_token("line").try_cast("bigint").alias("item_id"),
+        second_token("line").try_cast("bigint").alias("price"),
+        second_token("line").alias("price_text"),
     )
 
 
