@@ -73,13 +73,20 @@ def full_price_report(names: DataFrame, prices: DataFrame, shards: int = 2,
     the join and re-created after the final layout, so the shuffles carry one
     row per distinct (item_id, price) and a hot item is spread over tasks.
     """
+    counted = count_rows(priced(prices), ["item_id", "price"])
+    return full_price_report_from_counts(names, counted, shards, layout, chunk_rows, num_partitions)
+
+
+def full_price_report_from_counts(names: DataFrame, counted: DataFrame, shards: int = 2,
+                                  layout: str = "range", chunk_rows: int = DEFAULT_CHUNK_ROWS,
+                                  num_partitions: int | None = None) -> DataFrame:
+    """The full report from price rows already counted as ``(item_id, price, n)``."""
     chosen = resolve_name(named(names))
-    counted = (
-        count_rows(priced(prices), ["item_id", "price"])
-        .join(chosen, "item_id", "inner")
+    joined = (
+        counted.join(chosen, "item_id", "inner")
         .withColumn("shard", modulo_shard("item_id", shards))
     )
-    return _layout(counted, ["item_id", "price"], shards, layout, chunk_rows, num_partitions).select(
+    return _layout(joined, ["item_id", "price"], shards, layout, chunk_rows, num_partitions).select(
         "shard", "item_id", "name", "price"
     )
 
@@ -119,6 +126,14 @@ def labelled_report(tagged: DataFrame, shards: int = 2, layout: str = "range",
     re-state the order.
     """
     counted = count_rows(tagged.select(*RECORD_KEY), RECORD_KEY)
+    return labelled_report_from_counts(counted, shards, layout, chunk_rows, num_partitions, keep_sort_key)
+
+
+def labelled_report_from_counts(counted: DataFrame, shards: int = 2, layout: str = "range",
+                                chunk_rows: int = DEFAULT_CHUNK_ROWS,
+                                num_partitions: int | None = None,
+                                keep_sort_key: bool = False) -> DataFrame:
+    """The exact report from records counted as ``(item_id, sort_key, payload, n)``."""
     labelled = label_counted(counted).withColumn("shard", modulo_shard("item_id", shards))
     cols = ["shard", "item_id", "label", "payload"] + (["sort_key"] if keep_sort_key else [])
     return _layout(labelled, exact_order(), shards, layout, chunk_rows, num_partitions).select(*cols)
