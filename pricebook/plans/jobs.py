@@ -7,6 +7,10 @@ tab-separated text.
 
 ``strict=True`` reproduces a parser that fails on the first bad line: the job
 checks validity in its own action and raises before anything is written.
+
+``dedupe_copies`` collapses rows logged twice under one (source_path,
+line_offset); it must be off for lines read from text folders, which carry
+no byte offsets and hold no logged copies.
 """
 
 from __future__ import annotations
@@ -66,7 +70,7 @@ def write_quarantine(quarantine: DataFrame, path: str) -> None:
 
 def distinct_price_report_job(lines: DataFrame, output: str | None = None,
                               quarantine: str | None = None, strict: bool = False,
-                              marker: str = "price") -> DataFrame:
+                              marker: str = "price", dedupe_copies: bool = True) -> DataFrame:
     """The distinct report from the raw feed, optionally written as one sorted file.
 
     Copies of a line cannot change a distinct price or a greatest name, so the
@@ -76,7 +80,7 @@ def distinct_price_report_job(lines: DataFrame, output: str | None = None,
     records = feed_records(lines, 64, marker, dedupe_copies=False, strict=strict)
     report = distinct_price_report(records.names, records.prices)
     if quarantine:
-        write_quarantine(feed_records(lines, 64, marker).quarantine, quarantine)
+        write_quarantine(feed_records(lines, 64, marker, dedupe_copies).quarantine, quarantine)
     if output:
         write_single_kv_text(report, output, "name", "price")
     return report
@@ -85,13 +89,13 @@ def distinct_price_report_job(lines: DataFrame, output: str | None = None,
 def full_price_report_job(lines: DataFrame, output: str | None = None,
                           quarantine: str | None = None, strict: bool = False,
                           shards: int = 2, layout: str = "one_per_shard",
-                          marker: str = "price") -> DataFrame:
+                          marker: str = "price", dedupe_copies: bool = True) -> DataFrame:
     """The full report from the raw feed, written as one text folder per shard.
 
     With ``layout="one_per_shard"`` each shard is one file; ``"range"`` splits
     every shard into several ordered part files, balanced whatever the skew.
     """
-    records = feed_records(lines, 64, marker, strict=strict)
+    records = feed_records(lines, 64, marker, dedupe_copies, strict)
     report = full_price_report(records.names, records.prices, shards, layout)
     if quarantine:
         write_quarantine(records.quarantine, quarantine)
@@ -103,13 +107,13 @@ def full_price_report_job(lines: DataFrame, output: str | None = None,
 def full_price_report_exact_job(lines: DataFrame, output: str | None = None,
                                 quarantine: str | None = None, strict: bool = False,
                                 shards: int = 2, layout: str = "one_per_shard",
-                                marker: str = "price") -> DataFrame:
+                                marker: str = "price", dedupe_copies: bool = True) -> DataFrame:
     """The exact report from the raw feed, with 32-bit integers.
 
     Lines whose integers exceed 32 bits are refused like any other bad line.
     Each price record's payload is its token as spelt.
     """
-    records = feed_records(lines, 32, marker, strict=strict)
+    records = feed_records(lines, 32, marker, dedupe_copies, strict)
     tagged = tagged_union(records.names, records.prices)
     report = labelled_report(tagged, shards, layout, keep_sort_key=True)
     if quarantine:
