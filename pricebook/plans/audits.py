@@ -144,14 +144,16 @@ def orphan_prices(lines: DataFrame, marker: str = "price") -> DataFrame:
         F.min("price").alias("low"),
         F.max("price").alias("high"),
     )
-    return per_item.join(names.select("item_id"), "item_id", "left_anti")
+    # Distinct ids on both sides: the anti-join never ships an item's raw lines.
+    return per_item.join(names.select("item_id").distinct(), "item_id", "left_anti")
 
 
 def unpriced_items(lines: DataFrame, marker: str = "price") -> DataFrame:
     """Items with a valid name line but no valid price line, with their chosen name."""
     names, prices = _valid_records(lines, marker, dedupe_copies=False)
     chosen = resolve_name(names.select("item_id", "name"))
-    return chosen.join(prices.select("item_id"), "item_id", "left_anti").select("item_id", "name")
+    priced_ids = prices.select("item_id").distinct()
+    return chosen.join(priced_ids, "item_id", "left_anti").select("item_id", "name")
 
 
 def name_conflicts(lines: DataFrame, marker: str = "price") -> DataFrame:
