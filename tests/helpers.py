@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 import decimal
+import os
 from collections import Counter
 
 import duckdb
@@ -42,3 +43,15 @@ def same_rows(a: list[tuple], b: list[tuple]) -> bool:
 def row_diff(a: list[tuple], b: list[tuple], limit: int = 5) -> str:
     ca, cb = Counter(a), Counter(b)
     return f"only left: {list((ca - cb).items())[:limit]}; only right: {list((cb - ca).items())[:limit]}"
+
+
+def read_part_files(folder: str) -> list[str]:
+    """Lines of a text output folder, part files read in name order."""
+    if not os.path.isdir(folder):
+        return []
+    out: list[str] = []
+    for name in sorted(os.listdir(folder)):
+        if name.startswith("part-"):
+            with open(os.path.join(folder, name), encoding="utf-8") as fh:
+                out.extend(fh.read().splitlines())
+    return out

@@ -16,6 +16,7 @@ from pyspark.errors import AnalysisException
 from pricebook.operators.records import InvalidFeedLine
 from pricebook.plans import jobs
 from pricebook.sources.feed import read_text_feed
+from tests.helpers import read_part_files
 
 SAMPLE_NAMES = ["shoes 1", "router 2", "settopbox 3"]
 SAMPLE_PRICES = ["1 125", "2 232", "1 132", "2 200", "3 578", "2 265", "3 610", "1 157", "1 175", "3 582"]
@@ -46,18 +47,6 @@ def write_lines(folder: str, name: str, lines: list[str], compress: bool = False
             fh.write(data)
 
 
-def read_part_files(folder: str) -> list[str]:
-    """Lines of a text output folder, part files read in name order."""
-    if not os.path.isdir(folder):
-        return []
-    out: list[str] = []
-    for name in sorted(os.listdir(folder)):
-        if name.startswith("part-"):
-            with open(os.path.join(folder, name), encoding="utf-8") as fh:
-                out.extend(fh.read().splitlines())
-    return out
-
-
 def read_shards(folder: str, shards: int = 2) -> dict[int, list[str]]:
     return {k: read_part_files(os.path.join(folder, f"shard={k}")) for k in range(shards)}
 
