@@ -1,20 +1,26 @@
 """Total order, per-item order and modulo sharding.
 
 Order is the product of the reports, so these operators decide the physical
-layout of their output:
-
-* A total order is a range partitioning followed by a sort inside each
-  partition. Range partitioning splits by sampled key boundaries, so it only
-  balances when keys are distinct. Repeated rows are therefore counted first
-  and split into numbered chunks of bounded size: a key repeated a billion
-  times becomes many distinct ``(key, chunk)`` rows that the range partitioner
-  can spread over many tasks.
-* Positions in a total order (``pos``) come from per-partition row counts: the
-  partition sizes are a table with one row per partition, whose running sum
-  gives each partition's first position. No operator numbers rows in a single
-  task or collects them to the driver.
-* Positions inside an item come from a running sum over the item's *distinct*
-  prices, never over its raw rows.
+layout of their output. The inputs repeat heavily and one item may hold a
+third of all rows, so a plain ``orderBy`` (whose sampled range bounds cannot
+split equal keys) would leave the hot item in one task. Instead:
+
+1. Repeated rows are counted, ``(key..., n)``, and each count is split into
+   chunks of at most ``chunk_rows`` copies: the *descriptors*.
+2. The descriptors are range-partitioned and sorted (they are few, so this is
+   cheap), and the partitioning is checkpointed so that it cannot change
+   between the steps that read it.
+3. Each descriptor's first position in the total order is the running sum of
+   the copies before it: a running sum inside its partition plus the copies in
+   earlier partitions (a table of one row per partition).
+4. Each descriptor goes to output partition ``floor(start * P / total)``: every
+   output partition receives the same number of rows (to within one chunk),
+   the partitions follow each other in order, and one hot key is spread over
+   as many partitions as its rows fill.
+5. Rows are re-created from the descriptors inside their final partitions, and
+   a row's position is its chunk's start plus its copy number.
+
+No operator numbers rows in a single task or collects them to the driver.
 """
 
 from __future__ import annotations
@@ -35,8 +41,6 @@ from pricebook.operators.multiplicity import (
 from pricebook.session import checkpoint_dir
 from pricebook.sources.tables import priced
 
-_ROW_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
-
 
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the session's checkpoint folder and cut its lineage.
@@ -56,57 +60,78 @@ def range_sorted(df: DataFrame, order: Sequence[str | Column],
                  num_partitions: int | None = None) -> DataFrame:
     """Range-partition on ``order`` and sort each partition: a total order.
 
-    The partition count is fixed rather than left to adaptive coalescing, so
-    the layout (and any position derived from it) does not depend on run-time
-    statistics.
+    Balanced only when the keys are distinct. The partition count is fixed
+    rather than left to adaptive coalescing.
     """
     cols = _cols(order)
     n = num_partitions or shuffle_partitions(df)
     return df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
 
 
+def weighted_order(counted: DataFrame, order: Sequence[str | Column], n: str = "n",
+                   chunk_rows: int = DEFAULT_CHUNK_ROWS,
+                   num_partitions: int | None = None) -> DataFrame:
+    """``n`` copies of each row of ``counted``, in total ``order``, balanced by rows.
+
+    ``counted`` is distinct on ``order``. The result is partitioned so that
+    partition ``k`` holds the ``k``-th slice of the order, all slices of equal
+    size to within one chunk, each sorted. It carries ``_start`` (the position
+    of the row's chunk in the order), ``_chunk`` and ``_copy`` (the copy number
+    inside the chunk): ``_start + _copy`` is the row's 0-based position.
+    """
+    parts_out = num_partitions or shuffle_partitions(counted)
+    key = [*order, "_chunk"]
+    descriptors = reliable_checkpoint(
+        range_sorted(chunked(counted, n, chunk_rows), key, parts_out).withColumn(
+            "_part", F.spark_partition_id()
+        )
+    )
+    before_part = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    everything = Window.partitionBy(F.lit(0))
+    # One row per descriptor partition: a size bounded by the partition count.
+    part_starts = (
+        descriptors.groupBy("_part")
+        .agg(F.sum("_chunk_n").alias("_rows"))
+        .select(
+            "_part",
+            F.coalesce(F.sum("_rows").over(before_part), F.lit(0)).cast("bigint").alias("_part_start"),
+            F.sum("_rows").over(everything).cast("double").alias("_total"),
+        )
+    )
+    before_in_part = Window.partitionBy("_part").orderBy(*_cols(key)).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    target = F.least(
+        F.floor(F.col("_start") / F.col("_total") * parts_out), F.lit(parts_out - 1)
+    ).cast("int")
+    placed = (
+        descriptors.withColumn("_local", F.coalesce(F.sum("_chunk_n").over(before_in_part), F.lit(0)))
+        .join(F.broadcast(part_starts), "_part")
+        .withColumn("_start", (F.col("_part_start") + F.col("_local")).cast("bigint"))
+        .withColumn("_target", target)
+        .drop("_part", "_local", "_part_start", "_total")
+    )
+    laid = placed.repartitionById(parts_out, "_target").sortWithinPartitions(*_cols(key))
+    return unfold(laid, index="_copy", drop=("_target",))
+
+
 def unfold_in_order(counted: DataFrame, order: Sequence[str | Column], n: str = "n",
                     chunk_rows: int = DEFAULT_CHUNK_ROWS,
                     num_partitions: int | None = None) -> DataFrame:
-    """Rows of ``counted`` (distinct on ``order``, multiplicity ``n``) as a total order.
-
-    Returns ``n`` copies of each row, range-partitioned and sorted by
-    ``order``; the copies of one key may span several partitions.
-    """
-    parts = chunked(counted, n, chunk_rows)
-    ranged = range_sorted(parts, [*order, "_chunk"], num_partitions)
-    return unfold(ranged)
+    """Rows of ``counted`` (distinct on ``order``, multiplicity ``n``) in total order."""
+    return weighted_order(counted, order, n, chunk_rows, num_partitions).drop(
+        "_start", "_chunk", "_copy"
+    )
 
 
 def positions_in_order(counted: DataFrame, order: Sequence[str | Column], n: str = "n",
                        pos: str = "pos", chunk_rows: int = DEFAULT_CHUNK_ROWS,
                        num_partitions: int | None = None) -> DataFrame:
-    """As :func:`unfold_in_order`, with ``pos`` the 0-based position in the order.
-
-    The range-partitioned chunks are checkpointed so that the partition sizes
-    and the rows are read from the same partitions. Each partition's first
-    position is the running sum of the sizes before it (a table of one row per
-    partition, broadcast back); within a partition a row's offset is its row
-    number there, which ``monotonically_increasing_id`` yields without a sort.
-    """
-    parts = chunked(counted, n, chunk_rows)
-    ranged = reliable_checkpoint(
-        range_sorted(parts, [*order, "_chunk"], num_partitions).withColumn(
-            "_part", F.spark_partition_id()
-        )
-    )
-    sizes = ranged.groupBy("_part").agg(F.sum("_chunk_n").alias("_rows"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sizes.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start"))
-    rows = unfold(ranged).withColumn(
-        "_local",
-        F.monotonically_increasing_id() - F.shiftleft(F.col("_part").cast("bigint"), _ROW_BITS),
-    )
-    # One row per partition: a size bounded by the partition count.
+    """As :func:`unfold_in_order`, with ``pos`` the 0-based position in the order."""
     return (
-        rows.join(F.broadcast(starts), "_part")
-        .withColumn(pos, F.col("_start") + F.col("_local"))
-        .drop("_part", "_start", "_local")
+        weighted_order(counted, order, n, chunk_rows, num_partitions)
+        .withColumn(pos, F.col("_start") + F.col("_copy"))
+        .drop("_start", "_chunk", "_copy")
     )
 
 
@@ -115,8 +140,8 @@ def global_sort(prices: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS,
     """All non-null prices in ascending (item_id, price) order, with ``pos``.
 
     Repeated rows are kept; ``pos`` is the 0-based position in the total
-    order. The result is range-partitioned and sorted, so reading its
-    partitions in index order (or writing it) gives the total order.
+    order. Partition ``k`` holds the ``k``-th equal slice of the order, so
+    reading (or writing) the partitions in index order gives the total order.
     """
     counted = count_rows(priced(prices), ["item_id", "price"])
     return positions_in_order(
@@ -130,19 +155,15 @@ def secondary_sort(prices: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS,
 
     The position of an item's first copy of a price is the running count of
     its lower prices: a window over the item's distinct prices only. The rows
-    are then laid out by a range partitioning, so a hot item's rows are spread
-    over several partitions, still contiguous and ascending.
+    are laid out in (item_id, price) order in equal slices, so a hot item's
+    rows span several partitions, still contiguous and ascending.
     """
     counted = count_rows(priced(prices), ["item_id", "price"])
     lower = Window.partitionBy("item_id").orderBy("price").rowsBetween(Window.unboundedPreceding, -1)
-    with_start = counted.withColumn("_first", F.coalesce(F.sum("n").over(lower), F.lit(0)))
-    parts = chunked(with_start, "n", chunk_rows).withColumn(
-        "_first", F.col("_first") + F.col("_chunk") * F.lit(chunk_rows)
-    )
-    ranged = range_sorted(parts, ["item_id", "price", "_chunk"], num_partitions)
-    return unfold(ranged, index="_copy").select(
-        "item_id", (F.col("_first") + F.col("_copy")).alias("pos_in_item"), "price"
-    )
+    with_first = counted.withColumn("_first", F.coalesce(F.sum("n").over(lower), F.lit(0)))
+    rows = weighted_order(with_first, ["item_id", "price"], "n", chunk_rows, num_partitions)
+    in_item = F.col("_first") + F.col("_chunk") * F.lit(chunk_rows) + F.col("_copy")
+    return rows.select("item_id", in_item.alias("pos_in_item"), "price")
 
 
 def place_by_id(df: DataFrame, partition: str | Column, num_partitions: int) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pricebook.functions import is_hidden, line_kind, name_line_valid, price_line_valid
 from pricebook.operators.aggregates import item_price_lists, resolve_name
 from pricebook.operators.records import invalid_lines, parse_names, parse_prices
-from pricebook.plans.jobs import validated_feed
+from pricebook.plans.jobs import once_per_line, validated_feed
 
 # Width, in bytes of a file, of the slices that the offset check orders lines
 # in. A slice is the largest group one task sorts; files larger than this are
@@ -24,7 +24,7 @@ OFFSET_SLICE_BYTES = 1 << 26
 
 def feed_quarantine(lines: DataFrame, bits: int = 64, marker: str = "price") -> DataFrame:
     """Every visible line invalid for its kind: ``(source_path, line_offset, kind, line, landed_at)``."""
-    return invalid_lines(validated_feed(lines, marker), bits)
+    return once_per_line(invalid_lines(validated_feed(lines, marker, dedupe_copies=False), bits))
 
 
 def feed_file_summary(lines: DataFrame, marker: str = "price") -> DataFrame:
@@ -118,8 +118,11 @@ def feed_offset_check(lines: DataFrame, slice_bytes: int = OFFSET_SLICE_BYTES) -
 
 
 def _valid_records(lines: DataFrame, marker: str = "price", dedupe_copies: bool = True):
-    validated = validated_feed(lines, marker, dedupe_copies)
-    return parse_names(validated, 64), parse_prices(validated, 64)
+    validated = validated_feed(lines, marker, dedupe_copies=False)
+    return (
+        once_per_line(parse_names(validated, 64), dedupe_copies),
+        once_per_line(parse_prices(validated, 64), dedupe_copies),
+    )
 
 
 def feed_item_price_lists(lines: DataFrame, marker: str = "price") -> DataFrame:

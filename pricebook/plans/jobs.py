@@ -33,13 +33,24 @@ from pricebook.plans.reports import (
     full_price_report,
     labelled_report,
 )
-from pricebook.sources.feed import visible_lines
+from pricebook.sources.feed import unique_lines, visible_lines
 from pricebook.sources.text_sink import write_sharded_kv_text, write_single_kv_text
 
 
 def validated_feed(lines: DataFrame, marker: str = "price", dedupe_copies: bool = True) -> DataFrame:
     """Visible, de-duplicated feed lines with ``kind``, ``valid_64`` and ``valid_32``."""
-    return validate_lines(visible_lines(lines, dedupe_copies), marker)
+    return once_per_line(validate_lines(visible_lines(lines, False), marker), dedupe_copies)
+
+
+def once_per_line(df: DataFrame, dedupe_copies: bool = True) -> DataFrame:
+    """Keep one row per (source_path, line_offset) when copies are to be collapsed.
+
+    Copies of a line are identical, so anything derived from a line row by row
+    (its kind, validity, parsed fields) is identical across copies too. The
+    jobs therefore filter and parse first and collapse copies last: each
+    de-duplication shuffles only the rows and narrow columns its output needs.
+    """
+    return unique_lines(df) if dedupe_copies else df
 
 
 @dataclass(frozen=True)
@@ -53,13 +64,15 @@ class FeedRecords:
 
 def feed_records(lines: DataFrame, bits: int = 64, marker: str = "price",
                  dedupe_copies: bool = True, strict: bool = False) -> FeedRecords:
-    validated = validated_feed(lines, marker, dedupe_copies)
+    validated = validated_feed(lines, marker, dedupe_copies=False)
     if strict:
         require_valid(validated, bits)
     return FeedRecords(
-        names=parse_names(validated, bits).select("item_id", "name"),
-        prices=parse_prices(validated, bits).select("item_id", "price", "price_text"),
-        quarantine=invalid_lines(validated, bits),
+        names=once_per_line(parse_names(validated, bits), dedupe_copies).select("item_id", "name"),
+        prices=once_per_line(parse_prices(validated, bits), dedupe_copies).select(
+            "item_id", "price", "price_text"
+        ),
+        quarantine=once_per_line(invalid_lines(validated, bits), dedupe_copies),
     )
 
 

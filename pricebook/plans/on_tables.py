@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from pricebook.operators import aggregates, joins, ordering, records, windows
 from pricebook.plans import audits, jobs, reports
-from pricebook.plans.jobs import validated_feed
+from pricebook.plans.jobs import once_per_line, validated_feed
 from pricebook.sources.feed import read_feed_lines, visible_lines
 from pricebook.sources.tables import named, priced, read_item_names, read_item_prices, table_path
 from pricebook.session import output_root
@@ -68,12 +68,14 @@ def validate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def parse_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid name lines as typed records."""
-    return records.parse_names(validated_feed(_feed(spark, tables_dir)), 64)
+    validated = validated_feed(_feed(spark, tables_dir), dedupe_copies=False)
+    return once_per_line(records.parse_names(validated, 64))
 
 
 def parse_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid price lines as typed records, with the price as spelt."""
-    return records.parse_prices(validated_feed(_feed(spark, tables_dir)), 64)
+    validated = validated_feed(_feed(spark, tables_dir), dedupe_copies=False)
+    return once_per_line(records.parse_prices(validated, 64))
 
 
 # Operators on the typed tables ------------------------------------------------

@@ -21,14 +21,14 @@ from pyspark.sql import functions as F
 from pricebook.functions import modulo_shard
 from pricebook.operators.aggregates import distinct_prices, resolve_name
 from pricebook.operators.multiplicity import DEFAULT_CHUNK_ROWS, chunked, count_rows, unfold
-from pricebook.operators.ordering import place_by_id, positions_in_order, range_sorted
+from pricebook.operators.ordering import place_by_id, positions_in_order, unfold_in_order
 from pricebook.operators.records import tagged_union
 from pricebook.operators.windows import RECORD_KEY, label_counted
 from pricebook.sources.tables import named, priced
 
 # How the sharded reports lay out their partitions.
-#  "range": a range partitioning on (shard, key...), balanced whatever the skew;
-#           partitions follow each other in shard order, each sorted.
+#  "range": equal slices of the (shard, key...) order, balanced by rows
+#           whatever the skew; partitions follow each other in order, each sorted.
 #  "one_per_shard": output partition k holds all of shard k, sorted; one task
 #           per shard, as a fixed-reducer job would write it.
 LAYOUTS = ("range", "one_per_shard")
@@ -56,11 +56,10 @@ def _layout(counted: DataFrame, order: list, shards: int, layout: str,
     """Unfold counted rows in shard order, according to ``layout``."""
     if layout not in LAYOUTS:
         raise ValueError(f"layout must be one of {LAYOUTS}, got {layout!r}")
-    parts = chunked(counted, "n", chunk_rows)
     if layout == "range":
-        laid = range_sorted(parts, ["shard", *order, "_chunk"], num_partitions)
-    else:
-        laid = place_by_id(parts, "shard", shards).sortWithinPartitions(*order, "_chunk")
+        return unfold_in_order(counted, ["shard", *order], "n", chunk_rows, num_partitions)
+    parts = chunked(counted, "n", chunk_rows)
+    laid = place_by_id(parts, "shard", shards).sortWithinPartitions(*order, "_chunk")
     return unfold(laid)
 
 

@@ -13,9 +13,13 @@ from pricebook.sources.feed import read_feed_lines
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas")
 
-# Jobs whose plans carry a single-partition exchange of a table bounded by the
-# partition or shard count (the running sum of partition sizes).
-POSITIONED = {"global_sort", "write_sharded_kv_text"}
+# Jobs laid out in equal slices of a total order: their plans carry a
+# single-partition window over a table of one row per partition (the running
+# sum of partition sizes), and nothing else in one task.
+WEIGHTED_LAYOUT = {
+    "global_sort", "secondary_sort", "full_price_report", "full_price_report_exact",
+    "write_sharded_kv_text",
+}
 
 PLANNED = [
     "scan_lines", "scan_with_source", "route_by_path", "validate_lines", "parse_names",
@@ -40,12 +44,12 @@ def test_plan_has_no_python_and_no_single_task_stage(spark, sf_small, job):
     text = plan_text(getattr(on_tables, job)(spark, sf_small))
     for node in PYTHON_NODES:
         assert node not in text
-    if job not in POSITIONED:
+    if job not in WEIGHTED_LAYOUT:
         assert "SinglePartition" not in text
 
 
 def test_price_scan_is_pruned_and_filtered(spark, sf_small):
-    text = plan_text(on_tables.full_price_report(spark, sf_small))
+    text = plan_text(on_tables.join_keep_orphans(spark, sf_small))
     assert "PushedFilters: [IsNotNull(price)" in text
     assert "ReadSchema: struct<item_id:bigint,price:bigint>" in text
 
