@@ -30,7 +30,7 @@ from pricebook.sources.tables import named, priced
 #  "range": equal slices of the (shard, key...) order, balanced by rows
 #           whatever the skew; partitions follow each other in order, each sorted.
 #  "one_per_shard": output partition k holds all of shard k, sorted; one task
-#           per shard, as a fixed-reducer job would write it.
+#           per shard, so each shard is written as a single file.
 LAYOUTS = ("range", "one_per_shard")
 
 
