@@ -70,7 +70,8 @@ def range_sorted(df: DataFrame, order: Sequence[str | Column],
 
 def weighted_order(counted: DataFrame, order: Sequence[str | Column], n: str = "n",
                    chunk_rows: int = DEFAULT_CHUNK_ROWS,
-                   num_partitions: int | None = None) -> DataFrame:
+                   num_partitions: int | None = None,
+                   restart_by: str | None = None) -> DataFrame:
     """``n`` copies of each row of ``counted``, in total ``order``, balanced by rows.
 
     ``counted`` is distinct on ``order``. The result is partitioned so that
@@ -78,6 +79,11 @@ def weighted_order(counted: DataFrame, order: Sequence[str | Column], n: str = "
     size to within one chunk, each sorted. It carries ``_start`` (the position
     of the row's chunk in the order), ``_chunk`` and ``_copy`` (the copy number
     inside the chunk): ``_start + _copy`` is the row's 0-based position.
+
+    With ``restart_by`` (the leading column of ``order``), ``_group_start`` is
+    the position of that column's first row, so ``_start - _group_start +
+    _copy`` counts from 0 in each group. It is a minimum over the chunk
+    descriptors, never over rows.
     """
     parts_out = num_partitions or shuffle_partitions(counted)
     key = [*order, "_chunk"]
@@ -111,6 +117,9 @@ def weighted_order(counted: DataFrame, order: Sequence[str | Column], n: str = "
         .withColumn("_target", target)
         .drop("_part", "_local", "_part_start", "_total")
     )
+    if restart_by:
+        firsts = placed.groupBy(restart_by).agg(F.min("_start").alias("_group_start"))
+        placed = placed.join(firsts, restart_by)
     laid = placed.repartitionById(parts_out, "_target").sortWithinPartitions(*_cols(key))
     return unfold(laid, index="_copy", drop=("_target",))
 
@@ -126,13 +135,18 @@ def unfold_in_order(counted: DataFrame, order: Sequence[str | Column], n: str =
 
 def positions_in_order(counted: DataFrame, order: Sequence[str | Column], n: str = "n",
                        pos: str = "pos", chunk_rows: int = DEFAULT_CHUNK_ROWS,
-                       num_partitions: int | None = None) -> DataFrame:
-    """As :func:`unfold_in_order`, with ``pos`` the 0-based position in the order."""
-    return (
-        weighted_order(counted, order, n, chunk_rows, num_partitions)
-        .withColumn(pos, F.col("_start") + F.col("_copy"))
-        .drop("_start", "_chunk", "_copy")
-    )
+                       num_partitions: int | None = None,
+                       restart_by: str | None = None) -> DataFrame:
+    """As :func:`unfold_in_order`, with ``pos`` the 0-based position in the order.
+
+    With ``restart_by``, positions count from 0 within each value of that
+    leading column of ``order``.
+    """
+    rows = weighted_order(counted, order, n, chunk_rows, num_partitions, restart_by)
+    position = F.col("_start") + F.col("_copy")
+    if restart_by:
+        position = position - F.col("_group_start")
+    return rows.withColumn(pos, position).drop("_start", "_chunk", "_copy", "_group_start")
 
 
 def global_sort(prices: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS,
@@ -153,17 +167,15 @@ def secondary_sort(prices: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS,
                    num_partitions: int | None = None) -> DataFrame:
     """Each item's prices contiguous and ascending, with ``pos_in_item``.
 
-    The position of an item's first copy of a price is the running count of
-    its lower prices: a window over the item's distinct prices only. The rows
-    are laid out in (item_id, price) order in equal slices, so a hot item's
-    rows span several partitions, still contiguous and ascending.
+    The rows are laid out in (item_id, price) order in equal slices, so a hot
+    item's rows span several partitions, still contiguous and ascending; an
+    item's first position comes from its chunk descriptors.
     """
     counted = count_rows(priced(prices), ["item_id", "price"])
-    lower = Window.partitionBy("item_id").orderBy("price").rowsBetween(Window.unboundedPreceding, -1)
-    with_first = counted.withColumn("_first", F.coalesce(F.sum("n").over(lower), F.lit(0)))
-    rows = weighted_order(with_first, ["item_id", "price"], "n", chunk_rows, num_partitions)
-    in_item = F.col("_first") + F.col("_chunk") * F.lit(chunk_rows) + F.col("_copy")
-    return rows.select("item_id", in_item.alias("pos_in_item"), "price")
+    return positions_in_order(
+        counted, ["item_id", "price"], pos="pos_in_item", chunk_rows=chunk_rows,
+        num_partitions=num_partitions, restart_by="item_id",
+    ).select("item_id", "pos_in_item", "price")
 
 
 def place_by_id(df: DataFrame, partition: str | Column, num_partitions: int) -> DataFrame:

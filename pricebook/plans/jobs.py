@@ -27,12 +27,7 @@ from pricebook.operators.records import (
     tagged_union,
     validate_lines,
 )
-from pricebook.plans.reports import (
-    exact_order,
-    distinct_price_report,
-    full_price_report,
-    labelled_report,
-)
+from pricebook.plans.reports import distinct_price_report, full_price_report, labelled_report
 from pricebook.sources.feed import unique_lines, visible_lines
 from pricebook.sources.text_sink import write_sharded_kv_text, write_single_kv_text
 
@@ -113,7 +108,7 @@ def full_price_report_job(lines: DataFrame, output: str | None = None,
     if quarantine:
         write_quarantine(records.quarantine, quarantine)
     if output:
-        write_sharded_kv_text(report, output, ["item_id", "price"], "shard", "name", "price")
+        write_sharded_kv_text(report, output, shards, "shard", "name", "price")
     return report
 
 
@@ -128,9 +123,9 @@ def full_price_report_exact_job(lines: DataFrame, output: str | None = None,
     """
     records = feed_records(lines, 32, marker, dedupe_copies, strict)
     tagged = tagged_union(records.names, records.prices)
-    report = labelled_report(tagged, shards, layout, keep_sort_key=True)
+    report = labelled_report(tagged, shards, layout)
     if quarantine:
         write_quarantine(records.quarantine, quarantine)
     if output:
-        write_sharded_kv_text(report, output, exact_order(), "shard", "label", "payload")
-    return report.drop("sort_key")
+        write_sharded_kv_text(report, output, shards, "shard", "label", "payload")
+    return report

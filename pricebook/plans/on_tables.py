@@ -173,7 +173,7 @@ def write_sharded_kv_text(spark: SparkSession, tables_dir: str, shards: int = 2)
     names, prices = _names(spark, tables_dir), _prices(spark, tables_dir)
     positioned = reports.full_price_report_positions(names, prices, shards)
     path = new_output(spark, "sharded-kv-text")
-    text_sink.write_sharded_kv_text(positioned, path, ["pos"], "shard", "name", "price")
+    text_sink.write_sharded_kv_text(positioned, path, shards, "shard", "name", "price")
     return positioned.select("shard", "pos", F.concat_ws("\t", "name", F.col("price").cast("string")).alias("line"))
 
 

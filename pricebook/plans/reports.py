@@ -15,13 +15,18 @@ price_text])``; null names and null prices are ignored.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricebook.functions import modulo_shard
 from pricebook.operators.aggregates import distinct_prices, resolve_name
 from pricebook.operators.multiplicity import DEFAULT_CHUNK_ROWS, chunked, count_rows, unfold
-from pricebook.operators.ordering import place_by_id, positions_in_order, unfold_in_order
+from pricebook.operators.ordering import (
+    place_by_id,
+    positions_in_order,
+    reliable_checkpoint,
+    unfold_in_order,
+)
 from pricebook.operators.records import tagged_union
 from pricebook.operators.windows import RECORD_KEY, label_counted
 from pricebook.sources.tables import named, priced
@@ -59,7 +64,8 @@ def _layout(counted: DataFrame, order: list, shards: int, layout: str,
     if layout == "range":
         return unfold_in_order(counted, ["shard", *order], "n", chunk_rows, num_partitions)
     parts = chunked(counted, "n", chunk_rows)
-    laid = place_by_id(parts, "shard", shards).sortWithinPartitions(*order, "_chunk")
+    # Checkpointed: a sharded write reads each shard's partition separately.
+    laid = reliable_checkpoint(place_by_id(parts, "shard", shards).sortWithinPartitions(*order, "_chunk"))
     return unfold(laid)
 
 
@@ -143,9 +149,8 @@ def full_price_report_positions(names: DataFrame, prices: DataFrame, shards: int
                                 num_partitions: int | None = None) -> DataFrame:
     """The full report with ``pos``, each row's 0-based position inside its shard.
 
-    Rows are numbered in one total (shard, item_id, price) order; a shard's
-    first position is the number of rows in lower shards, from a table of one
-    row per shard.
+    Rows are laid out in one (shard, item_id, price) order in equal slices;
+    positions restart at each shard.
     """
     chosen = resolve_name(named(names))
     counted = (
@@ -153,18 +158,7 @@ def full_price_report_positions(names: DataFrame, prices: DataFrame, shards: int
         .join(chosen, "item_id", "inner")
         .withColumn("shard", modulo_shard("item_id", shards))
     )
-    numbered = positions_in_order(
-        counted, ["shard", "item_id", "price"], pos="_global",
-        chunk_rows=chunk_rows, num_partitions=num_partitions,
-    )
-    lower = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per shard: a size bounded by the shard count.
-    starts = (
-        counted.groupBy("shard")
-        .agg(F.sum("n").alias("_rows"))
-        .select("shard", F.coalesce(F.sum("_rows").over(lower), F.lit(0)).alias("_shard_start"))
-    )
-    return (
-        numbered.join(F.broadcast(starts), "shard")
-        .select("shard", (F.col("_global") - F.col("_shard_start")).alias("pos"), "item_id", "name", "price")
-    )
+    return positions_in_order(
+        counted, ["shard", "item_id", "price"], pos="pos", chunk_rows=chunk_rows,
+        num_partitions=num_partitions, restart_by="shard",
+    ).select("shard", "pos", "item_id", "name", "price")

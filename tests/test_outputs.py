@@ -37,7 +37,7 @@ def test_range_layout_shards_are_ordered_part_files(spark, sf_mid, scratch_dir,
     names, prices = read_item_names(spark, sf_mid), read_item_prices(spark, sf_mid)
     report = reports.full_price_report(names, prices, shards=2, layout="range")
     out = os.path.join(scratch_dir, "sharded")
-    write_sharded_kv_text(report, out, ["item_id", "price"], "shard", "item_id", "price")
+    write_sharded_kv_text(report, out, 2, "shard", "item_id", "price")
     for shard in (0, 1):
         keys = [tuple(int(x) for x in line.split("\t")) for line in read_part_files(os.path.join(out, f"shard={shard}"))]
         assert keys == sorted(keys)

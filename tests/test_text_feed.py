@@ -208,3 +208,14 @@ def test_two_word_name_is_refused(spark, scratch_dir):
     write_lines(inp, "price.txt", ["1 5"])
     with pytest.raises(InvalidFeedLine):
         run_distinct(spark, inp, os.path.join(scratch_dir, "d"), strict=True)
+
+
+def test_sharded_output_into_existing_folder_fails_and_is_left_alone(spark, scratch_dir):
+    inp = os.path.join(scratch_dir, "input")
+    write_lines(inp, "name.txt", SAMPLE_NAMES)
+    write_lines(inp, "price.txt", SAMPLE_PRICES)
+    out = os.path.join(scratch_dir, "out")
+    write_lines(out, "keep.txt", ["untouched"])
+    with pytest.raises(FileExistsError):
+        run_full(spark, inp, out)
+    assert os.listdir(out) == ["keep.txt"]
