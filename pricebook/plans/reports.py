@@ -130,7 +130,10 @@ def labelled_report(tagged: DataFrame, shards: int = 2, layout: str = "range",
     ``keep_sort_key`` keeps the records' sort key, which a writer needs to
     re-state the order.
     """
-    counted = count_rows(tagged.select(*RECORD_KEY), RECORD_KEY)
+    # Labelling reads the counts three times (lowest key, tied records, every
+    # record) and the optimizer plans each read from the input anew; stored
+    # once, the input is read and counted once.
+    counted = reliable_checkpoint(count_rows(tagged.select(*RECORD_KEY), RECORD_KEY))
     return labelled_report_from_counts(counted, shards, layout, chunk_rows, num_partitions, keep_sort_key)
 
 

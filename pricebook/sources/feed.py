@@ -56,10 +56,14 @@ def visible_lines(lines: DataFrame, dedupe_copies: bool = True) -> DataFrame:
 
 
 def unique_lines(lines: DataFrame) -> DataFrame:
-    """One row per (source_path, line_offset), the earliest landing kept."""
-    others = [c for c in lines.columns if c not in ("source_path", "line_offset")]
-    aggs = [
-        F.min(c).alias(c) if c == "landed_at" else F.any_value(c).alias(c)
-        for c in others
-    ]
-    return lines.groupBy("source_path", "line_offset").agg(*aggs).select(*lines.columns)
+    """One row per (source_path, line_offset), the earliest landing kept.
+
+    Copies of a line agree in every column but their landing time, so those
+    columns join the grouping key. The de-duplication then stays a hash
+    aggregate merged map-side; picking one value of a string column per key
+    would instead sort every line.
+    """
+    keys = [c for c in lines.columns if c != "landed_at"]
+    if len(keys) == len(lines.columns):
+        return lines.distinct()
+    return lines.groupBy(*keys).agg(F.min("landed_at").alias("landed_at")).select(*lines.columns)
