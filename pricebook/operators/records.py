@@ -131,6 +131,27 @@ def tagged_union(names: DataFrame, prices: DataFrame) -> DataFrame:
     return name_rows.unionByName(price_rows)
 
 
+def parse_tagged(validated: DataFrame, bits: int = 64) -> DataFrame:
+    """Valid lines of both kinds as tagged records, in one pass over the feed.
+
+    The same records as :func:`tagged_union` over :func:`parse_names` and
+    :func:`parse_prices`, with ``source_path`` and ``line_offset`` kept: a
+    name line gives ``(id, 'name', -1, 'name' + name)`` and a price line
+    ``(id, 'price', price, price as spelt)``. One projection instead of a
+    union of two filtered reads, so the feed is scanned once.
+    """
+    is_name = F.col("kind") == "name"
+    first, second = first_token("line"), second_token("line")
+    return validated.where(F.col(_valid_col(bits))).select(
+        "source_path",
+        "line_offset",
+        F.when(is_name, second).otherwise(first).try_cast("bigint").alias("item_id"),
+        "kind",
+        F.when(is_name, F.lit(-1).cast("bigint")).otherwise(second.try_cast("bigint")).alias("sort_key"),
+        F.when(is_name, F.concat(F.lit(NAME_TAG), first)).otherwise(second).alias("payload"),
+    )
+
+
 def split_tagged(tagged: DataFrame) -> DataFrame:
     """Back from tagged records to ``(item_id, name, price)``.
 

@@ -23,8 +23,8 @@ from pricebook.operators.records import (
     invalid_lines,
     parse_names,
     parse_prices,
+    parse_tagged,
     require_valid,
-    tagged_union,
     validate_lines,
 )
 from pricebook.plans.reports import distinct_price_report, full_price_report, labelled_report
@@ -122,7 +122,8 @@ def full_price_report_exact_job(lines: DataFrame, output: str | None = None,
     Each price record's payload is its token as spelt.
     """
     records = feed_records(lines, 32, marker, dedupe_copies, strict)
-    tagged = tagged_union(records.names, records.prices)
+    validated = validated_feed(lines, marker, dedupe_copies=False)
+    tagged = once_per_line(parse_tagged(validated, 32), dedupe_copies)
     report = labelled_report(tagged, shards, layout)
     if quarantine:
         write_quarantine(records.quarantine, quarantine)
