@@ -13,6 +13,7 @@ from pricebook.functions.feed import (
     is_hidden,
     line_kind,
     name_line_valid,
+    path_of_kind,
     price_line_valid,
     second_token,
     token,
@@ -30,6 +31,7 @@ __all__ = [
     "line_kind",
     "modulo_shard",
     "name_line_valid",
+    "path_of_kind",
     "price_line_valid",
     "second_token",
     "token",

@@ -45,6 +45,21 @@ def line_kind(path: Column | str, marker: str = "price") -> Column:
     return F.when(_col(path).contains(marker), F.lit("price")).otherwise(F.lit("name"))
 
 
+def path_of_kind(path: Column | str, kind: str, marker: str = "price") -> Column:
+    """True for paths that :func:`line_kind` routes to ``kind``.
+
+    A plain ``contains`` (or its negation) on the path, which a Parquet scan
+    takes as a pushed filter and can use to skip row groups holding only the
+    other kind.
+    """
+    has_marker = _col(path).contains(marker)
+    if kind == "price":
+        return has_marker
+    if kind == "name":
+        return ~has_marker
+    raise ValueError(f"kind must be 'name' or 'price', got {kind!r}")
+
+
 def tokens(line: Column | str) -> Column:
     """Split a line at every single space, keeping empty tokens."""
     return F.split(_col(line), " ", -1)

@@ -14,6 +14,7 @@ from pricebook.functions import (
     first_token,
     line_kind,
     name_line_valid,
+    path_of_kind,
     price_line_valid,
     second_token,
 )
@@ -57,14 +58,21 @@ def _valid_col(bits: int) -> str:
     return f"valid_{bits}"
 
 
-def parse_names(validated: DataFrame, bits: int = 64) -> DataFrame:
+def _of_kind(validated: DataFrame, kind: str, bits: int, marker: str | None) -> DataFrame:
+    """Valid lines of one kind; with the routing ``marker``, also a path filter the scan takes."""
+    rows = validated.where((F.col("kind") == kind) & F.col(_valid_col(bits)))
+    return rows if marker is None else rows.where(path_of_kind("source_path", kind, marker))
+
+
+def parse_names(validated: DataFrame, bits: int = 64, marker: str | None = None) -> DataFrame:
     """Valid name lines as ``(source_path, line_offset, item_id, name)``.
 
     The id is the value of the second token (``000123`` and ``+123`` are 123);
     the name is the first token exactly as written, possibly empty. Later
-    tokens are ignored.
+    tokens are ignored. ``marker``, when given, must be the one the lines were
+    routed with; it lets the scan skip files of prices.
     """
-    return validated.where((F.col("kind") == "name") & F.col(_valid_col(bits))).select(
+    return _of_kind(validated, "name", bits, marker).select(
         "source_path",
         "line_offset",
         second_token("line").try_cast("bigint").alias("item_id"),
@@ -72,12 +80,13 @@ def parse_names(validated: DataFrame, bits: int = 64) -> DataFrame:
     )
 
 
-def parse_prices(validated: DataFrame, bits: int = 64) -> DataFrame:
+def parse_prices(validated: DataFrame, bits: int = 64, marker: str | None = None) -> DataFrame:
     """Valid price lines as ``(source_path, line_offset, item_id, price, price_text)``.
 
     ``price_text`` keeps the second token as spelt (``007``, ``+8``, ``-1``).
+    ``marker`` works as in :func:`parse_names`.
     """
-    return validated.where((F.col("kind") == "price") & F.col(_valid_col(bits))).select(
+    return _of_kind(validated, "price", bits, marker).select(
         "source_path",
         "line_offset",
         first_token("line").try_cast("bigint").alias("item_id"),

@@ -120,8 +120,8 @@ def feed_offset_check(lines: DataFrame, slice_bytes: int = OFFSET_SLICE_BYTES) -
 def _valid_records(lines: DataFrame, marker: str = "price", dedupe_copies: bool = True):
     validated = validated_feed(lines, marker, dedupe_copies=False)
     return (
-        once_per_line(parse_names(validated, 64), dedupe_copies),
-        once_per_line(parse_prices(validated, 64), dedupe_copies),
+        once_per_line(parse_names(validated, 64, marker), dedupe_copies),
+        once_per_line(parse_prices(validated, 64, marker), dedupe_copies),
     )
 
 

@@ -63,8 +63,8 @@ def feed_records(lines: DataFrame, bits: int = 64, marker: str = "price",
     if strict:
         require_valid(validated, bits)
     return FeedRecords(
-        names=once_per_line(parse_names(validated, bits), dedupe_copies).select("item_id", "name"),
-        prices=once_per_line(parse_prices(validated, bits), dedupe_copies).select(
+        names=once_per_line(parse_names(validated, bits, marker), dedupe_copies).select("item_id", "name"),
+        prices=once_per_line(parse_prices(validated, bits, marker), dedupe_copies).select(
             "item_id", "price", "price_text"
         ),
         quarantine=once_per_line(invalid_lines(validated, bits), dedupe_copies),

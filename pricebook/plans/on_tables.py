@@ -69,13 +69,13 @@ def validate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def parse_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid name lines as typed records."""
     validated = validated_feed(_feed(spark, tables_dir), dedupe_copies=False)
-    return once_per_line(records.parse_names(validated, 64))
+    return once_per_line(records.parse_names(validated, 64, "price"))
 
 
 def parse_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid price lines as typed records, with the price as spelt."""
     validated = validated_feed(_feed(spark, tables_dir), dedupe_copies=False)
-    return once_per_line(records.parse_prices(validated, 64))
+    return once_per_line(records.parse_prices(validated, 64, "price"))
 
 
 # Operators on the typed tables ------------------------------------------------

@@ -5,9 +5,11 @@ from __future__ import annotations
 import contextlib
 import io
 import os
+import re
 
 import pytest
 
+from pricebook.operators import records
 from pricebook.plans import jobs, on_tables
 from pricebook.sources.feed import read_feed_lines
 
@@ -63,3 +65,30 @@ def test_distinct_report_job_skips_the_copy_shuffle(spark, sf_small):
     lines = read_feed_lines(spark, os.path.join(sf_small, "feed_lines.parquet"))
     text = plan_text(jobs.distinct_price_report_job(lines))
     assert "line_offset" not in text
+
+
+def test_feed_scans_take_the_routing_filter(spark, sf_small):
+    prices = plan_text(on_tables.parse_prices(spark, sf_small))
+    names = plan_text(on_tables.parse_names(spark, sf_small))
+    assert "StringContains(source_path,price)" in prices.split("PushedFilters:")[1].split("\n")[0]
+    assert "Not(StringContains(source_path,price))" in names.split("PushedFilters:")[1].split("\n")[0]
+
+
+def test_routing_filter_changes_no_record(spark, sf_small):
+    validated = jobs.validated_feed(
+        read_feed_lines(spark, os.path.join(sf_small, "feed_lines.parquet")), "price", dedupe_copies=False
+    )
+    for parse in (records.parse_names, records.parse_prices):
+        with_filter = parse(validated, 64, "price")
+        without = parse(validated, 64)
+        assert with_filter.exceptAll(without).count() == 0
+        assert without.exceptAll(with_filter).count() == 0
+
+
+def test_exact_job_scans_the_feed_once(spark, sf_small):
+    lines = read_feed_lines(spark, os.path.join(sf_small, "feed_lines.parquet"))
+    tagged = jobs.once_per_line(
+        records.parse_tagged(jobs.validated_feed(lines, dedupe_copies=False), 32)
+    )
+    scans = [line for line in plan_text(tagged).splitlines() if re.match(r"\(\d+\) Scan parquet", line)]
+    assert len(scans) == 1
