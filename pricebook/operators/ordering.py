@@ -68,59 +68,82 @@ def range_sorted(df: DataFrame, order: Sequence[str | Column],
     return df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
 
 
-def weighted_order(counted: DataFrame, order: Sequence[str | Column], n: str = "n",
-                   chunk_rows: int = DEFAULT_CHUNK_ROWS,
+def running_starts(rows: DataFrame, order: Sequence[str | Column], weight: str,
                    num_partitions: int | None = None,
                    restart_by: str | None = None) -> DataFrame:
-    """``n`` copies of each row of ``counted``, in total ``order``, balanced by rows.
+    """``rows`` with ``_start``, the sum of ``weight`` over every row before it in ``order``.
 
-    ``counted`` is distinct on ``order``. The result is partitioned so that
-    partition ``k`` holds the ``k``-th slice of the order, all slices of equal
-    size to within one chunk, each sorted. It carries ``_start`` (the position
-    of the row's chunk in the order), ``_chunk`` and ``_copy`` (the copy number
-    inside the chunk): ``_start + _copy`` is the row's 0-based position.
+    ``rows`` is distinct on ``order``, so a range partitioning of it is
+    balanced. The partitioning is checkpointed, a running sum runs inside each
+    partition, and a table of one row per partition supplies the sums of the
+    partitions before it; ``_total`` is the sum over all rows. No step holds
+    more than one partition's rows or orders rows in a single task.
 
     With ``restart_by`` (the leading column of ``order``), ``_group_start`` is
-    the position of that column's first row, so ``_start - _group_start +
-    _copy`` counts from 0 in each group. It is a minimum over the chunk
-    descriptors, never over rows.
+    the ``_start`` of that column's first row, so ``_start - _group_start``
+    restarts from 0 in each group.
     """
-    parts_out = num_partitions or shuffle_partitions(counted)
-    key = [*order, "_chunk"]
-    descriptors = reliable_checkpoint(
-        range_sorted(chunked(counted, n, chunk_rows), key, parts_out).withColumn(
-            "_part", F.spark_partition_id()
-        )
+    parts_out = num_partitions or shuffle_partitions(rows)
+    key = _cols(order)
+    ranged = reliable_checkpoint(
+        range_sorted(rows, key, parts_out).withColumn("_part", F.spark_partition_id())
     )
     before_part = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.partitionBy(F.lit(0))
-    # One row per descriptor partition: a size bounded by the partition count.
+    # One row per partition: a size bounded by the partition count.
     part_starts = (
-        descriptors.groupBy("_part")
-        .agg(F.sum("_chunk_n").alias("_rows"))
+        ranged.groupBy("_part")
+        .agg(F.sum(weight).alias("_rows"))
         .select(
             "_part",
             F.coalesce(F.sum("_rows").over(before_part), F.lit(0)).cast("bigint").alias("_part_start"),
             F.sum("_rows").over(everything).cast("double").alias("_total"),
         )
     )
-    before_in_part = Window.partitionBy("_part").orderBy(*_cols(key)).rowsBetween(
+    before_in_part = Window.partitionBy("_part").orderBy(*key).rowsBetween(
         Window.unboundedPreceding, -1
     )
-    target = F.least(
-        F.floor(F.col("_start") / F.col("_total") * parts_out), F.lit(parts_out - 1)
-    ).cast("int")
     placed = (
-        descriptors.withColumn("_local", F.coalesce(F.sum("_chunk_n").over(before_in_part), F.lit(0)))
+        ranged.withColumn("_local", F.coalesce(F.sum(weight).over(before_in_part), F.lit(0)))
         .join(F.broadcast(part_starts), "_part")
         .withColumn("_start", (F.col("_part_start") + F.col("_local")).cast("bigint"))
-        .withColumn("_target", target)
-        .drop("_part", "_local", "_part_start", "_total")
+        .drop("_part", "_local", "_part_start")
     )
     if restart_by:
         firsts = placed.groupBy(restart_by).agg(F.min("_start").alias("_group_start"))
         placed = placed.join(firsts, restart_by)
-    laid = placed.repartitionById(parts_out, "_target").sortWithinPartitions(*_cols(key))
+    return placed
+
+
+def weighted_order(counted: DataFrame, order: Sequence[str | Column], n: str = "n",
+                   chunk_rows: int = DEFAULT_CHUNK_ROWS,
+                   num_partitions: int | None = None,
+                   restart_by: str | None = None) -> DataFrame:
+    """``n`` copies of each row of ``counted``, in total ``order``, balanced by rows.
+
+    ``counted`` is distinct on ``order``. The result is partitioned so that
+    partition ``k`` holds the ``k``-th slice of the order, all slices of equal
+    size to within one chunk, each sorted. It carries ``_start`` (the position
+    of the row's chunk in the order), ``_chunk`` and ``_copy`` (the copy number
+    inside the chunk): ``_start + _copy`` is the row's 0-based position.
+
+    With ``restart_by`` (the leading column of ``order``), ``_group_start`` is
+    the position of that column's first row, so ``_start - _group_start +
+    _copy`` counts from 0 in each group. It is a minimum over the chunk
+    descriptors, never over rows.
+    """
+    parts_out = num_partitions or shuffle_partitions(counted)
+    key = [*order, "_chunk"]
+    placed = running_starts(chunked(counted, n, chunk_rows), key, "_chunk_n", parts_out, restart_by)
+    target = F.least(
+        F.floor(F.col("_start") / F.col("_total") * parts_out), F.lit(parts_out - 1)
+    ).cast("int")
+    laid = (
+        placed.withColumn("_target", target)
+        .drop("_total")
+        .repartitionById(parts_out, "_target")
+        .sortWithinPartitions(*_cols(key))
+    )
     return unfold(laid, index="_copy", drop=("_target",))
 
 

@@ -6,6 +6,8 @@ with no shuffle of their own.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -80,11 +82,13 @@ def parse_names(validated: DataFrame, bits: int = 64, marker: str | None = None)
     )
 
 
-def parse_prices(validated: DataFrame, bits: int = 64, marker: str | None = None) -> DataFrame:
+def parse_prices(validated: DataFrame, bits: int = 64, marker: str | None = None,
+                 keep: Sequence[str] = ()) -> DataFrame:
     """Valid price lines as ``(source_path, line_offset, item_id, price, price_text)``.
 
     ``price_text`` keeps the second token as spelt (``007``, ``+8``, ``-1``).
-    ``marker`` works as in :func:`parse_names`.
+    ``marker`` works as in :func:`parse_names`; ``keep`` names further columns
+    of the lines to carry along, such as ``landed_at``.
     """
     return _of_kind(validated, "price", bits, marker).select(
         "source_path",
@@ -92,6 +96,7 @@ def parse_prices(validated: DataFrame, bits: int = 64, marker: str | None = None
         first_token("line").try_cast("bigint").alias("item_id"),
         second_token("line").try_cast("bigint").alias("price"),
         second_token("line").alias("price_text"),
+        *keep,
     )
 
 

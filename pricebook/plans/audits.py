@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pricebook.functions import is_hidden, line_kind, name_line_valid, price_line_valid
 from pricebook.operators.aggregates import item_price_lists, resolve_name
+from pricebook.operators.ordering import running_starts
 from pricebook.operators.records import invalid_lines, parse_names, parse_prices
 from pricebook.plans.jobs import once_per_line, validated_feed
 
@@ -187,3 +188,39 @@ def shared_names(lines: DataFrame, marker: str = "price") -> DataFrame:
         .where(F.col("_n") >= 2)
         .select("name", "item_ids")
     )
+
+
+def item_price_history(lines: DataFrame, marker: str = "price",
+                       num_partitions: int | None = None) -> DataFrame:
+    """When each distinct price of an item first appeared, and how the item's price set grew.
+
+    ``(item_id, price, first_landed_at, prices_known)``: one row per distinct
+    (item_id, price) of the valid price lines, with the earliest landing time
+    of a line quoting it and the number of the item's distinct prices known
+    once that landing was in (prices first seen at the same moment count
+    together). An item whose set keeps growing is one that reprices; a late
+    first appearance points at a late file.
+
+    First sightings are a map-side ``min``; the growth is a running sum of new
+    prices per landing, taken over a balanced order of (item, landing) rows
+    rather than a window per item, so a hot item that reprices in every file
+    is spread over tasks. Copies of a line cannot move a first sighting, so
+    lines are not de-duplicated.
+    """
+    validated = validated_feed(lines, marker, dedupe_copies=False)
+    seen = (
+        parse_prices(validated, 64, marker, keep=["landed_at"])
+        .groupBy("item_id", "price")
+        .agg(F.min("landed_at").alias("first_landed_at"))
+    )
+    growth = seen.groupBy("item_id", "first_landed_at").agg(F.count(F.lit(1)).alias("_new"))
+    known = running_starts(
+        growth, ["item_id", "first_landed_at"], "_new", num_partitions, restart_by="item_id"
+    ).select(
+        "item_id",
+        "first_landed_at",
+        (F.col("_start") - F.col("_group_start") + F.col("_new")).alias("prices_known"),
+    )
+    return seen.join(known, ["item_id", "first_landed_at"]).select(
+        "item_id", "price", "first_landed_at", "prices_known"
+    )

@@ -236,3 +236,14 @@ SELECT shard, row_number() OVER (PARTITION BY shard ORDER BY item_id, price) - 1
        concat_ws(chr(9), name, CAST(price AS VARCHAR)) AS line
 FROM (SELECT CAST(((p.item_id % 2) + 2) % 2 AS INTEGER) AS shard, p.item_id, c.name, p.price
       FROM p JOIN chosen c USING (item_id))"""
+
+ITEM_PRICE_HISTORY_SQL = FEED_CTES + """,
+seen AS (
+  SELECT CAST(t[1] AS BIGINT) AS item_id, CAST(t[2] AS BIGINT) AS price,
+         min(landed_at) AS first_landed_at
+  FROM validated WHERE kind = 'price' AND valid_64
+  GROUP BY 1, 2)
+SELECT item_id, price, first_landed_at,
+       count(*) OVER (PARTITION BY item_id ORDER BY first_landed_at
+                      RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS prices_known
+FROM seen"""

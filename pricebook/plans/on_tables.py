@@ -223,6 +223,10 @@ def feed_item_price_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.feed_item_price_lists(_feed(spark, tables_dir))
 
 
+def item_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.item_price_history(_feed(spark, tables_dir))
+
+
 def orphan_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.orphan_prices(_feed(spark, tables_dir))
 

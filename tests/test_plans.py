@@ -20,7 +20,7 @@ PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas"
 # sum of partition sizes), and nothing else in one task.
 WEIGHTED_LAYOUT = {
     "global_sort", "secondary_sort", "full_price_report", "full_price_report_exact",
-    "write_sharded_kv_text",
+    "write_sharded_kv_text", "item_price_history",
 }
 
 PLANNED = [
@@ -30,7 +30,7 @@ PLANNED = [
     "label_by_first_row", "global_sort", "secondary_sort", "shard_by_modulo", "item_price_lists",
     "distinct_price_report", "full_price_report", "full_price_report_exact",
     "feed_file_summary", "feed_item_price_lists", "orphan_prices", "unpriced_items",
-    "name_conflicts", "shared_names", "routing_audit", "feed_offset_check",
+    "name_conflicts", "shared_names", "routing_audit", "feed_offset_check", "item_price_history",
 ]
 
 

@@ -20,7 +20,7 @@ JOBS = [
     "write_sharded_kv_text", "distinct_price_report_job", "full_price_report_job",
     "full_price_report_exact_job", "feed_quarantine", "feed_file_summary",
     "feed_item_price_lists", "orphan_prices", "unpriced_items", "name_conflicts",
-    "shared_names", "routing_audit", "feed_offset_check",
+    "shared_names", "routing_audit", "feed_offset_check", "item_price_history",
 ]
 
 
