@@ -16,6 +16,7 @@ from pricebook.operators.aggregates import item_price_lists, resolve_name
 from pricebook.operators.ordering import running_starts
 from pricebook.operators.records import invalid_lines, parse_names, parse_prices
 from pricebook.plans.jobs import once_per_line, validated_feed
+from pricebook.sources.feed import visible_lines
 
 # Width, in bytes of a file, of the slices that the offset check orders lines
 # in. A slice is the largest group one task sorts; files larger than this are
@@ -224,3 +225,46 @@ def item_price_history(lines: DataFrame, marker: str = "price",
     return seen.join(known, ["item_id", "first_landed_at"]).select(
         "item_id", "price", "first_landed_at", "prices_known"
     )
+
+
+# The batch a file belongs to: the value of its ``batch=`` folder.
+BATCH_FOLDER = r"batch=([^/]*)"
+
+
+def late_files(lines: DataFrame, marker: str = "price", late_after_hours: int = 24) -> DataFrame:
+    """Visible files that landed more than ``late_after_hours`` after their batch began.
+
+    ``(source_path, batch, kind, landed_at, batch_first_landed_at, late_by,
+    lines)``: a file's batch is the value of the ``batch=`` folder in its path,
+    a batch begins when its first visible file lands, ``late_by`` is the
+    interval between the two and ``lines`` counts the file's distinct offsets.
+    A report run when the batch began would have missed these files' lines.
+    Files outside any ``batch=`` folder have no batch to be late for.
+
+    Per-file and per-batch figures are map-side merged aggregates; the batch
+    table (one row per batch) is joined back to the file table.
+    """
+    visible = visible_lines(lines, dedupe_copies=False)
+    files = (
+        visible.groupBy("source_path", "line_offset")
+        .agg(F.min("landed_at").alias("landed_at"))
+        .groupBy("source_path")
+        .agg(F.min("landed_at").alias("landed_at"), F.count(F.lit(1)).alias("lines"))
+        .withColumn("batch", F.regexp_extract("source_path", BATCH_FOLDER, 1))
+        .where(F.col("batch") != "")
+    )
+    batches = files.groupBy("batch").agg(F.min("landed_at").alias("batch_first_landed_at"))
+    late_by = F.col("landed_at") - F.col("batch_first_landed_at")
+    return (
+        files.join(batches, "batch")
+        .where(late_by > F.make_dt_interval(hours=F.lit(late_after_hours)))
+        .select(
+            "source_path",
+            "batch",
+            line_kind("source_path", marker).alias("kind"),
+            "landed_at",
+            "batch_first_landed_at",
+            late_by.alias("late_by"),
+            "lines",
+        )
+    )

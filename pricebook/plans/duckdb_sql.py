@@ -247,3 +247,18 @@ SELECT item_id, price, first_landed_at,
        count(*) OVER (PARTITION BY item_id ORDER BY first_landed_at
                       RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS prices_known
 FROM seen"""
+
+LATE_FILES_SQL = """
+WITH files AS (
+  SELECT source_path, regexp_extract(source_path, 'batch=([^/]*)', 1) AS batch,
+         min(landed_at) AS landed_at, count(DISTINCT line_offset) AS lines
+  FROM feed_lines
+  WHERE left(string_split(source_path, '/')[-1], 1) NOT IN ('_', '.')
+  GROUP BY source_path),
+batches AS (
+  SELECT batch, min(landed_at) AS batch_first_landed_at FROM files WHERE batch <> '' GROUP BY batch)
+SELECT f.source_path, f.batch,
+       CASE WHEN contains(f.source_path, 'price') THEN 'price' ELSE 'name' END AS kind,
+       f.landed_at, b.batch_first_landed_at, f.landed_at - b.batch_first_landed_at AS late_by, f.lines
+FROM files f JOIN batches b ON f.batch = b.batch
+WHERE f.landed_at - b.batch_first_landed_at > INTERVAL 24 HOUR"""

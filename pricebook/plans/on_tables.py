@@ -227,6 +227,10 @@ def item_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.item_price_history(_feed(spark, tables_dir))
 
 
+def late_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.late_files(_feed(spark, tables_dir))
+
+
 def orphan_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.orphan_prices(_feed(spark, tables_dir))
 

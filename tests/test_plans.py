@@ -31,6 +31,7 @@ PLANNED = [
     "distinct_price_report", "full_price_report", "full_price_report_exact",
     "feed_file_summary", "feed_item_price_lists", "orphan_prices", "unpriced_items",
     "name_conflicts", "shared_names", "routing_audit", "feed_offset_check", "item_price_history",
+    "late_files",
 ]
 
 

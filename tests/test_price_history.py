@@ -1,4 +1,4 @@
-"""Price history of items against a brute-force count over made-up feed lines.
+"""Price history and late files against brute-force answers over made-up feed lines.
 
 The feed rows are made up for the test: one hot item reprices in every file
 over 40 landings and repeats old prices, two prices first appear at the same
@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections import defaultdict
 
-from pricebook.plans.audits import item_price_history
+from pricebook.plans.audits import item_price_history, late_files
 
 HOT = 7
 T0 = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
@@ -75,3 +75,26 @@ def test_history_matches_brute_force(spark):
     hot = sorted((a, k) for i, _, a, k in got if i == HOT)
     assert [k for _, k in hot] == sorted(k for _, k in hot)
     assert hot[-1][1] == len({p for i, p, _, _ in got if i == HOT})
+
+
+def test_late_files_edges(spark):
+    day = dt.timedelta(hours=24)
+    # Made up for the test: one batch with files at the start, exactly a day
+    # later, a microsecond past a day, a hidden late copy and a file outside
+    # any batch folder.
+    rows = [
+        ("/feed/batch=7/prices/part-0", 0, "1 5", T0),
+        ("/feed/batch=7/prices/part-0", 4, "1 6", T0),
+        ("/feed/batch=7/names/part-1", 0, "a 1", T0 + day),
+        ("/feed/batch=7/prices/part-2", 0, "1 7", T0 + day + dt.timedelta(microseconds=1)),
+        ("/feed/batch=7/prices/part-2", 0, "1 7", T0 + day + dt.timedelta(microseconds=1)),
+        ("/feed/batch=7/prices/part-2", 4, "1 8", T0 + day + dt.timedelta(microseconds=1)),
+        ("/feed/batch=7/prices/_part-3._COPYING_", 0, "1 9", T0 + 3 * day),
+        ("/feed/loose/prices/part-4", 0, "1 9", T0 + 3 * day),
+    ]
+    lines = spark.createDataFrame(rows, "source_path STRING, line_offset BIGINT, line STRING, landed_at TIMESTAMP")
+    got = late_files(lines).collect()
+    assert [(r.source_path, r.batch, r.kind, r.lines) for r in got] == [
+        ("/feed/batch=7/prices/part-2", "7", "price", 2)
+    ]
+    assert got[0].late_by == day + dt.timedelta(microseconds=1)
