@@ -39,6 +39,10 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
         help="one file per shard, or balanced ordered part files per shard",
     )
     parser.add_argument("--recursive", action="store_true", help="read text sub-folders too")
+    parser.add_argument(
+        "--part-files", action="store_true",
+        help="write the distinct report as ordered part files instead of one file",
+    )
     return parser.parse_args(argv)
 
 
@@ -55,7 +59,9 @@ def main(argv: list[str] | None = None) -> int:
         output=args.output, quarantine=args.quarantine, strict=args.strict,
         marker=args.marker, dedupe_copies=dedupe,
     )
-    if args.report != "distinct":
+    if args.report == "distinct":
+        options.update(single_file=not args.part_files)
+    else:
         options.update(shards=args.shards, layout=args.layout)
     JOBS[args.report](lines, **options)
     return 0

@@ -29,7 +29,7 @@ from pricebook.operators.records import (
 )
 from pricebook.plans.reports import distinct_price_report, full_price_report, labelled_report
 from pricebook.sources.feed import unique_lines, visible_lines
-from pricebook.sources.text_sink import write_sharded_kv_text, write_single_kv_text
+from pricebook.sources.text_sink import write_kv_text, write_sharded_kv_text, write_single_kv_text
 
 
 def validated_feed(lines: DataFrame, marker: str = "price", dedupe_copies: bool = True) -> DataFrame:
@@ -78,19 +78,25 @@ def write_quarantine(quarantine: DataFrame, path: str) -> None:
 
 def distinct_price_report_job(lines: DataFrame, output: str | None = None,
                               quarantine: str | None = None, strict: bool = False,
-                              marker: str = "price", dedupe_copies: bool = True) -> DataFrame:
+                              marker: str = "price", dedupe_copies: bool = True,
+                              single_file: bool = True) -> DataFrame:
     """The distinct report from the raw feed, optionally written as one sorted file.
 
     Copies of a line cannot change a distinct price or a greatest name, so the
     report skips the copy de-duplication (a shuffle of every line); the
     quarantine, which lists lines, still counts each line once.
+
+    One file is written by one task. With ``single_file=False`` the report is
+    written as the ordered part files of its range partitioning instead, one
+    task each; read in name order they give the same total order.
     """
     records = feed_records(lines, 64, marker, dedupe_copies=False, strict=strict)
     report = distinct_price_report(records.names, records.prices)
     if quarantine:
         write_quarantine(feed_records(lines, 64, marker, dedupe_copies).quarantine, quarantine)
     if output:
-        write_single_kv_text(report, output, "name", "price")
+        write = write_single_kv_text if single_file else write_kv_text
+        write(report, output, "name", "price")
     return report
 
 

@@ -19,3 +19,12 @@ def test_cli_writes_the_distinct_and_exact_reports(spark, scratch_dir):
     out = os.path.join(scratch_dir, "exact")
     assert main(["exact", os.path.join(inp, "*"), out, "--quarantine", os.path.join(scratch_dir, "q")]) == 0
     assert {k: read_part_files(os.path.join(out, f"shard={k}")) for k in (0, 1)} == EXACT_GOLDEN
+
+
+def test_cli_writes_the_distinct_report_as_part_files(spark, scratch_dir):
+    inp = os.path.join(scratch_dir, "input")
+    write_lines(inp, "name.txt", SAMPLE_NAMES)
+    write_lines(inp, "price.txt", SAMPLE_PRICES)
+    out = os.path.join(scratch_dir, "distinct")
+    assert main(["distinct", os.path.join(inp, "*"), out, "--part-files"]) == 0
+    assert read_part_files(out) == DISTINCT_GOLDEN
