@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pricebook.functions import is_hidden, line_kind, name_line_valid, price_line_valid
 from pricebook.operators.aggregates import item_price_lists, resolve_name
-from pricebook.operators.ordering import running_starts
+from pricebook.operators.ordering import reliable_checkpoint, running_starts
 from pricebook.operators.records import invalid_lines, parse_names, parse_prices
 from pricebook.plans.jobs import once_per_line, validated_feed
 from pricebook.sources.feed import visible_lines
@@ -206,10 +206,13 @@ def item_price_history(lines: DataFrame, marker: str = "price",
     prices per landing, taken over a balanced order of (item, landing) rows
     rather than a window per item, so a hot item that reprices in every file
     is spread over tasks. Copies of a line cannot move a first sighting, so
-    lines are not de-duplicated.
+    lines are not de-duplicated. The first sightings, far fewer than the
+    lines, are stored in the checkpoint folder and read from there.
     """
     validated = validated_feed(lines, marker, dedupe_copies=False)
-    seen = (
+    # Read twice (growth per landing, then each price's row): stored once so
+    # the feed is scanned once.
+    seen = reliable_checkpoint(
         parse_prices(validated, 64, marker, keep=["landed_at"])
         .groupBy("item_id", "price")
         .agg(F.min("landed_at").alias("first_landed_at"))
@@ -241,8 +244,9 @@ def late_files(lines: DataFrame, marker: str = "price", late_after_hours: int =
     A report run when the batch began would have missed these files' lines.
     Files outside any ``batch=`` folder have no batch to be late for.
 
-    Per-file and per-batch figures are map-side merged aggregates; the batch
-    table (one row per batch) is joined back to the file table.
+    Per-file figures are map-side merged aggregates; a batch's start is a
+    ``min`` over its files' rows (one row per file, never per line), so the
+    feed is scanned once.
     """
     visible = visible_lines(lines, dedupe_copies=False)
     files = (
@@ -253,10 +257,10 @@ def late_files(lines: DataFrame, marker: str = "price", late_after_hours: int =
         .withColumn("batch", F.regexp_extract("source_path", BATCH_FOLDER, 1))
         .where(F.col("batch") != "")
     )
-    batches = files.groupBy("batch").agg(F.min("landed_at").alias("batch_first_landed_at"))
+    in_batch = Window.partitionBy("batch")
     late_by = F.col("landed_at") - F.col("batch_first_landed_at")
     return (
-        files.join(batches, "batch")
+        files.withColumn("batch_first_landed_at", F.min("landed_at").over(in_batch))
         .where(late_by > F.make_dt_interval(hours=F.lit(late_after_hours)))
         .select(
             "source_path",

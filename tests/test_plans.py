@@ -93,3 +93,8 @@ def test_exact_job_scans_the_feed_once(spark, sf_small):
     )
     scans = [line for line in plan_text(tagged).splitlines() if re.match(r"\(\d+\) Scan parquet", line)]
     assert len(scans) == 1
+
+
+def test_late_files_scans_the_feed_once(spark, sf_small):
+    text = plan_text(on_tables.late_files(spark, sf_small))
+    assert len([line for line in text.splitlines() if re.match(r"\(\d+\) Scan parquet", line)]) == 1
