@@ -15,9 +15,10 @@ from pricebook.sources.feed import read_feed_lines
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas")
 
-# Jobs laid out in equal slices of a total order: their plans carry a
-# single-partition window over a table of one row per partition (the running
-# sum of partition sizes), and nothing else in one task.
+# Jobs built on running sums over a balanced total order (ordered layouts,
+# positions, price history): their plans carry a single-partition window over
+# a table of one row per partition (the sums of the partitions before each),
+# and nothing else in one task.
 WEIGHTED_LAYOUT = {
     "global_sort", "secondary_sort", "full_price_report", "full_price_report_exact",
     "write_sharded_kv_text", "item_price_history",
