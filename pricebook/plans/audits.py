@@ -240,7 +240,8 @@ def late_files(lines: DataFrame, marker: str = "price", late_after_hours: int =
     ``(source_path, batch, kind, landed_at, batch_first_landed_at, late_by,
     lines)``: a file's batch is the value of the ``batch=`` folder in its path,
     a batch begins when its first visible file lands, ``late_by`` is the
-    interval between the two and ``lines`` counts the file's distinct offsets.
+    interval between the two and ``lines`` counts the file's distinct offsets
+    (its rows, for lines read from text without offsets).
     A report run when the batch began would have missed these files' lines.
     Files outside any ``batch=`` folder have no batch to be late for.
 
@@ -249,11 +250,15 @@ def late_files(lines: DataFrame, marker: str = "price", late_after_hours: int =
     feed is scanned once.
     """
     visible = visible_lines(lines, dedupe_copies=False)
+    # Lines read from text folders carry no offset: each of their rows is a line.
     files = (
         visible.groupBy("source_path", "line_offset")
-        .agg(F.min("landed_at").alias("landed_at"))
+        .agg(F.min("landed_at").alias("landed_at"), F.count(F.lit(1)).alias("_rows"))
         .groupBy("source_path")
-        .agg(F.min("landed_at").alias("landed_at"), F.count(F.lit(1)).alias("lines"))
+        .agg(
+            F.min("landed_at").alias("landed_at"),
+            F.sum(F.when(F.col("line_offset").isNull(), F.col("_rows")).otherwise(1)).alias("lines"),
+        )
         .withColumn("batch", F.regexp_extract("source_path", BATCH_FOLDER, 1))
         .where(F.col("batch") != "")
     )

@@ -98,3 +98,17 @@ def test_late_files_edges(spark):
         ("/feed/batch=7/prices/part-2", "7", "price", 2)
     ]
     assert got[0].late_by == day + dt.timedelta(microseconds=1)
+
+
+def test_late_files_counts_lines_without_offsets(spark):
+    day = dt.timedelta(hours=24)
+    # Made up for the test: lines as a text reader gives them, with no offsets.
+    rows = [
+        ("/feed/batch=1/prices/part-0", None, "1 5", T0),
+        ("/feed/batch=1/prices/part-9", None, "1 6", T0 + 2 * day),
+        ("/feed/batch=1/prices/part-9", None, "1 7", T0 + 2 * day),
+        ("/feed/batch=1/prices/part-9", None, "1 7", T0 + 2 * day),
+    ]
+    lines = spark.createDataFrame(rows, "source_path STRING, line_offset BIGINT, line STRING, landed_at TIMESTAMP")
+    got = late_files(lines).collect()
+    assert [(r.source_path, r.lines) for r in got] == [("/feed/batch=1/prices/part-9", 3)]
