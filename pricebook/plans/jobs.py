@@ -127,6 +127,8 @@ def full_price_report_exact_job(lines: DataFrame, output: str | None = None,
     Lines whose integers exceed 32 bits are refused like any other bad line.
     Each price record's payload is its token as spelt.
     """
+    # The strict check and the quarantine; the report itself parses both kinds
+    # of line in one pass, so the feed is scanned once for it.
     records = feed_records(lines, 32, marker, dedupe_copies, strict)
     validated = validated_feed(lines, marker, dedupe_copies=False)
     tagged = once_per_line(parse_tagged(validated, 32), dedupe_copies)
