@@ -175,3 +175,26 @@ def test_modulo_shards_land_in_their_partitions(spark):
         assert Counter(row for _, row in placed) == want
 
     check()
+
+
+def test_running_starts_match_brute_force(spark):
+    @SETTINGS
+    @given(st.dictionaries(st.tuples(IDS, st.integers(min_value=-5, max_value=5)),
+                           st.integers(min_value=0, max_value=9), min_size=1, max_size=40))
+    def check(weights):
+        rows = spark.createDataFrame(
+            [(g, k, w) for (g, k), w in weights.items()], "g BIGINT, k BIGINT, w BIGINT"
+        )
+        got = {
+            (r.g, r.k): (r._start, r._group_start)
+            for r in ordering.running_starts(rows, ["g", "k"], "w", 4, restart_by="g").collect()
+        }
+        order = sorted(weights)
+        want = {}
+        for key in order:
+            before = sum(weights[o] for o in order if o < key)
+            group_before = sum(weights[o] for o in order if o < (key[0], -10**9))
+            want[key] = (before, group_before)
+        assert got == want
+
+    check()
