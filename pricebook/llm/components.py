@@ -1,0 +1,34 @@
+"""Connected components of a table of links, by repeated star contraction."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from pricebook.session import checkpoint_dir
+
+
+def _stars(links: DataFrame, larger: bool) -> DataFrame:
+    """Hang each node's larger (or smaller) neighbours on the smallest node around it."""
+    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))) if larger else links
+    least = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
+    around = both.join(least, "a")
+    moved = around.where("b > a") if larger else around.where("b <> low")
+    out = moved.select(F.col("b").alias("a"), F.col("low").alias("b"))
+    return out if larger else out.unionByName(least.select("a", F.col("low").alias("b")))
+
+
+def connected(links: DataFrame) -> DataFrame:
+    """``node, component`` for every node of ``links (a, b)``; a component is named by its smallest node."""
+    checkpoint_dir(links.sparkSession)
+    now = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    state = None
+    while True:
+        # Both steps keep a > b, so every pass lowers the links until each node hangs on its component's smallest.
+        now = _stars(_stars(now, True), False).where("a > b").distinct().checkpoint()
+        seen = now.agg(F.count("*"), F.expr("bit_xor(xxhash64(a, b))")).first()
+        if seen == state:
+            break
+        state = seen
+    return now.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
+        now.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
