@@ -49,7 +49,7 @@ def _unique(hashes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 def _lists(values: np.ndarray, rows: np.ndarray, n: int) -> pa.Array:
     ends = np.concatenate(([0], np.cumsum(np.bincount(rows, minlength=n))))
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values.view(np.int64)))
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))
 
 
 def _summaries(width: int, runs: int):
@@ -66,7 +66,7 @@ def _summaries(width: int, runs: int):
             at, paths = (np.concatenate(x) for x in zip(*found))
             order = np.argsort(at, kind="stable")
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), *(pa.array(t.view(np.int64)) for t in totals), _lists(paths[order], at[order], n)],
+                [batch.column("doc_id"), pa.array(sizes, pa.int64()), *(pa.array(t.view(np.int64)) for t in totals), _lists(paths[order].view(np.int64), at[order], n)],
                 names=["doc_id", "size", "mark1", "mark2", "paths"])
     return of
 
@@ -75,8 +75,9 @@ def _sets(width: int):
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
             hashes, first = shingles(words(batch.column("text")), width)
-            sets, rows = _unique(hashes, np.repeat(np.arange(batch.num_rows), np.diff(first)))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), _lists(sets, rows, batch.num_rows)], names=["doc_id", "shingles"])
+            # Half a hash tells the shingles of two texts apart well enough to count the common ones.
+            sets, rows = _unique((hashes >> np.uint64(32)).astype(np.uint32), np.repeat(np.arange(batch.num_rows), np.diff(first)))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), _lists(sets.view(np.int32), rows, batch.num_rows)], names=["doc_id", "shingles"])
     return of
 
 
@@ -85,9 +86,10 @@ def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lists = batch.column("shingles")
         sizes = np.diff(lists.offsets.to_numpy())
         path = batch.column("path").to_numpy().view(np.uint64)
-        rows, paths = _sampled(lists.flatten().to_numpy().view(np.uint64), np.repeat(np.arange(len(path)), sizes), sizes, path)
+        rows, paths = _sampled(lists.flatten().to_numpy().view(np.uint32).astype(np.uint64), np.repeat(np.arange(len(path)), sizes), sizes, path)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(paths.view(np.int64)), batch.column("doc_id").take(pa.array(rows))], names=["path", "doc_id"])
+            [pa.array(paths.view(np.int64)), batch.column("doc_id").take(pa.array(rows)), pa.array(sizes[rows].astype(np.int64))],
+            names=["path", "doc_id", "size"])
 
 
 def _compared(threshold: float):
@@ -154,6 +156,20 @@ def _forest(similar: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return a, group[a]
 
 
+LARGE = f"count > {SMALL_BUCKET}"
+
+
+def _small_groups(buckets: DataFrame, threshold: float) -> DataFrame:
+    """``ids`` of each small bucket, without sets that no other in it comes near in size; equal lists once.
+
+    Similar sets meet in many buckets, which then list the same members.
+    """
+    by_size = buckets.where(f"NOT ({LARGE})").groupBy("path").agg(F.sort_array(F.collect_list(F.struct("size", "doc_id"))).alias("m"))
+    near = (f"filter(m, (x, i) -> (i > 0 AND m[greatest(i - 1, 0)].size >= {threshold} * x.size)"
+            f" OR (i < size(m) - 1 AND x.size >= {threshold} * m[least(i + 1, size(m) - 1)].size))")
+    return by_size.select(F.expr(f"array_sort(transform({near}, x -> x.doc_id))").alias("ids")).where("size(ids) > 1").distinct()
+
+
 def _in_parts(groups: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """Compare all sets of each group of ``groups (grp, doc_id, copies, members)``, large groups in pairs of blocks."""
     blocks = f"CAST(ceil(members / {BLOCK_SETS}) AS INT)"
@@ -178,32 +194,23 @@ def similar_texts(docs: DataFrame, threshold: float = 0.8, width: int = 5, runs:
     heads = base.mapInArrow(_summaries(width, runs), "doc_id bigint, size bigint, mark1 bigint, mark2 bigint, paths array<bigint>").checkpoint()
     worded = heads.where("size > 0")
     classes = worded.groupBy("mark1", "mark2", "size").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
-    members = worded.join(classes, ["mark1", "mark2", "size"]).select("doc_id", "first", "copies", "paths").checkpoint()
+    members = worded.join(classes, ["mark1", "mark2", "size"]).select("doc_id", "first", "copies", "size", "paths").checkpoint()
     firsts = members.where("doc_id = first")
 
-    paths = firsts.select("doc_id", F.explode("paths").alias("path"))
-    met = paths.groupBy("path").count().where("count > 1")
-    buckets = paths.join(met, "path").checkpoint()
-    texts = base.join(buckets.select("doc_id").distinct(), "doc_id")
-    sets = texts.mapInArrow(_sets(width), "doc_id bigint, shingles array<bigint>").checkpoint()
-
-    small = f"count <= {SMALL_BUCKET}"
-    ready = [buckets.where(small)]
+    met = lambda paths: paths.join(paths.groupBy("path").count().where("count > 1"), "path").checkpoint()
+    buckets = met(firsts.select(F.explode("paths").alias("path"), "doc_id", "size"))
+    once = _small_groups(buckets, threshold)
+    needed = once.select(F.explode("ids").alias("doc_id")).unionByName(buckets.where(LARGE).select("doc_id")).distinct()
+    sets = base.join(needed, "doc_id").mapInArrow(_sets(width), "doc_id bigint, shingles array<int>").checkpoint()
     for _ in range(SPLITS):
-        large = buckets.where(f"NOT {small}")
+        large = buckets.where(LARGE)
         if large.isEmpty():
             break
-        longer = large.join(sets, "doc_id").select("path", "doc_id", "shingles").mapInArrow(_split, "path bigint, doc_id bigint").distinct()
-        buckets = longer.join(longer.groupBy("path").count().where("count > 1"), "path").checkpoint()
-        ready.append(buckets.where(small))
-    ready.append(buckets.where(f"NOT {small}"))
-    # Similar sets meet in many buckets: equal lists of members are compared once.
-    lists = ready[0]
-    for more in ready[1:-1]:
-        lists = lists.unionByName(more)
-    once = lists.groupBy("path").agg(F.array_sort(F.collect_set("doc_id")).alias("ids")).select("ids").distinct()
-    groups = once.selectExpr("xxhash64(ids) AS grp", "explode(ids) AS doc_id", "1L AS copies", "size(ids) AS members").unionByName(
-        ready[-1].selectExpr("path AS grp", "doc_id", "1L AS copies", "count AS members"))
+        buckets = met(large.join(sets, "doc_id").select("path", "doc_id", "shingles").mapInArrow(
+            _split, "path bigint, doc_id bigint, size bigint").distinct())
+        once = once.unionByName(_small_groups(buckets, threshold))
+    groups = once.distinct().selectExpr("xxhash64(ids) AS grp", "explode(ids) AS doc_id", "1L AS copies", "size(ids) AS members").unionByName(
+        buckets.where(LARGE).selectExpr("path AS grp", "doc_id", "1L AS copies", "count AS members"))
     links = _in_parts(groups, sets, threshold)
     joined = connected(links.select(F.col("doc_id").alias("a"), F.col("partner").alias("b")))
 
