@@ -35,8 +35,7 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     parser.add_argument("--strict", action="store_true", help="fail on the first invalid line")
     parser.add_argument("--shards", type=int, default=2, help="shards of the full reports")
     parser.add_argument(
-        "--layout", choices=("one_per_shard", "range"), default="one_per_shard",
-        help="one file per shard, or balanced ordered part files per shard",
+        "--spread", type=int, default=1, help="ordered files that each shard is split into",
     )
     parser.add_argument("--recursive", action="store_true", help="read text sub-folders too")
     parser.add_argument(
@@ -51,18 +50,16 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"pricebook-{args.report}").getOrCreate()
     if args.input_format == "text":
         lines = read_text_feed(spark, args.input, recursive=args.recursive)
-        dedupe = False
     else:
         lines = read_feed_lines(spark, args.input)
-        dedupe = True
     options = dict(
         output=args.output, quarantine=args.quarantine, strict=args.strict,
-        marker=args.marker, dedupe_copies=dedupe,
+        marker=args.marker,
     )
     if args.report == "distinct":
         options.update(single_file=not args.part_files)
     else:
-        options.update(shards=args.shards, layout=args.layout)
+        options.update(shards=args.shards, spread=args.spread)
     JOBS[args.report](lines, **options)
     return 0
 

@@ -110,7 +110,7 @@ def running_starts(rows: DataFrame, order: Sequence[str | Column], weight: str,
         .drop("_part", "_local", "_part_start")
     )
     if restart_by:
-        firsts = placed.groupBy(restart_by).agg(F.min("_start").alias("_group_start"))
+        firsts = placed.groupBy(restart_by).agg(F.min("_start").alias("_group_start"), F.sum(weight).alias("_group_rows"))
         placed = placed.join(firsts, restart_by)
     return placed
 
@@ -118,7 +118,7 @@ def running_starts(rows: DataFrame, order: Sequence[str | Column], weight: str,
 def weighted_order(counted: DataFrame, order: Sequence[str | Column], n: str = "n",
                    chunk_rows: int = DEFAULT_CHUNK_ROWS,
                    num_partitions: int | None = None,
-                   restart_by: str | None = None) -> DataFrame:
+                   restart_by: str | None = None, spread: int | None = None) -> DataFrame:
     """``n`` copies of each row of ``counted``, in total ``order``, balanced by rows.
 
     ``counted`` is distinct on ``order``. The result is partitioned so that
@@ -131,6 +131,10 @@ def weighted_order(counted: DataFrame, order: Sequence[str | Column], n: str = "
     the position of that column's first row, so ``_start - _group_start +
     _copy`` counts from 0 in each group. It is a minimum over the chunk
     descriptors, never over rows.
+
+    With ``spread`` as well, ``restart_by`` holds whole numbers from 0 and group
+    ``k`` fills partitions ``k * spread`` to ``k * spread + spread - 1`` alone,
+    in equal slices; ``num_partitions`` is then the number of groups times ``spread``.
     """
     parts_out = num_partitions or shuffle_partitions(counted)
     key = [*order, "_chunk"]
@@ -138,9 +142,12 @@ def weighted_order(counted: DataFrame, order: Sequence[str | Column], n: str = "
     target = F.least(
         F.floor(F.col("_start") / F.col("_total") * parts_out), F.lit(parts_out - 1)
     ).cast("int")
+    if spread:
+        share = F.floor((F.col("_start") - F.col("_group_start")) / F.col("_group_rows") * spread)
+        target = (F.col(restart_by) * spread + F.least(share, F.lit(spread - 1))).cast("int")
     laid = (
         placed.withColumn("_target", target)
-        .drop("_total")
+        .drop("_total", "_group_rows")
         .repartitionById(parts_out, "_target")
         .sortWithinPartitions(*_cols(key))
     )
@@ -159,13 +166,13 @@ def unfold_in_order(counted: DataFrame, order: Sequence[str | Column], n: str =
 def positions_in_order(counted: DataFrame, order: Sequence[str | Column], n: str = "n",
                        pos: str = "pos", chunk_rows: int = DEFAULT_CHUNK_ROWS,
                        num_partitions: int | None = None,
-                       restart_by: str | None = None) -> DataFrame:
+                       restart_by: str | None = None, spread: int | None = None) -> DataFrame:
     """As :func:`unfold_in_order`, with ``pos`` the 0-based position in the order.
 
     With ``restart_by``, positions count from 0 within each value of that
     leading column of ``order``.
     """
-    rows = weighted_order(counted, order, n, chunk_rows, num_partitions, restart_by)
+    rows = weighted_order(counted, order, n, chunk_rows, num_partitions, restart_by, spread)
     position = F.col("_start") + F.col("_copy")
     if restart_by:
         position = position - F.col("_group_start")

@@ -16,7 +16,7 @@ from pricebook.operators.aggregates import item_price_lists, resolve_name
 from pricebook.operators.ordering import reliable_checkpoint, running_starts
 from pricebook.operators.records import invalid_lines, parse_names, parse_prices
 from pricebook.plans.jobs import once_per_line, validated_feed
-from pricebook.sources.feed import visible_lines
+from pricebook.sources.feed import line_number, visible_lines
 
 # Width, in bytes of a file, of the slices that the offset check orders lines
 # in. A slice is the largest group one task sorts; files larger than this are
@@ -37,7 +37,7 @@ def feed_file_summary(lines: DataFrame, marker: str = "price") -> DataFrame:
     """
     kind = line_kind("source_path", marker)
     valid = F.when(kind == "price", price_line_valid("line")).otherwise(name_line_valid("line"))
-    per_line = lines.groupBy("source_path", "line_offset").agg(
+    per_line = lines.withColumn("_number", line_number()).groupBy("source_path", "line_offset", "_number").agg(
         F.count(F.lit(1)).alias("copies"),
         F.max(valid.cast("int")).alias("valid"),
         F.min("landed_at").alias("first_landed_at"),
@@ -69,7 +69,8 @@ def routing_audit(lines: DataFrame, marker: str = "price") -> DataFrame:
     """
     per_line = (
         lines.where(~is_hidden("source_path"))
-        .groupBy("source_path", "line_offset")
+        .withColumn("_number", line_number())
+        .groupBy("source_path", "line_offset", "_number")
         .agg(
             F.max(name_line_valid("line").cast("int")).alias("as_name"),
             F.max(price_line_valid("line").cast("int")).alias("as_price"),
@@ -104,7 +105,7 @@ def feed_offset_check(lines: DataFrame, slice_bytes: int = OFFSET_SLICE_BYTES) -
     in_slice = Window.partitionBy("source_path", "_slice").orderBy("line_offset", "line")
     with_prev = distinct.withColumn("_prev_end", F.lag("_end").over(in_slice))
     slice_ends = distinct.groupBy("source_path", "_slice").agg(
-        F.max(F.struct("line_offset", "line", "_end"))["_end"].alias("_slice_end")
+        F.max_by("_end", "line_offset").alias("_slice_end")
     )
     earlier = Window.partitionBy("source_path").orderBy("_slice")
     carried = slice_ends.select(

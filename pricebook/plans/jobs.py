@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from pricebook.operators.records import (
     invalid_lines,
@@ -29,7 +29,7 @@ from pricebook.operators.records import (
 )
 from pricebook.plans.reports import distinct_price_report, full_price_report, labelled_report
 from pricebook.sources.feed import unique_lines, visible_lines
-from pricebook.sources.text_sink import write_kv_text, write_sharded_kv_text, write_single_kv_text
+from pricebook.sources.text_sink import path_exists, write_kv_text, write_sharded_kv_text, write_single_kv_text
 
 
 def validated_feed(lines: DataFrame, marker: str = "price", dedupe_copies: bool = True) -> DataFrame:
@@ -71,6 +71,13 @@ def feed_records(lines: DataFrame, bits: int = 64, marker: str = "price",
     )
 
 
+def require_new(spark: SparkSession, *paths: str | None) -> None:
+    """Refuse outputs that exist, before any work is done."""
+    for path in paths:
+        if path and path_exists(spark, path):
+            raise FileExistsError(f"output folder already exists: {path}")
+
+
 def write_quarantine(quarantine: DataFrame, path: str) -> None:
     """Keep refused lines, with where they came from, as their own table."""
     quarantine.write.mode("errorifexists").parquet(path)
@@ -90,51 +97,56 @@ def distinct_price_report_job(lines: DataFrame, output: str | None = None,
     written as the ordered part files of its range partitioning instead, one
     task each; read in name order they give the same total order.
     """
+    require_new(lines.sparkSession, output, quarantine)
     records = feed_records(lines, 64, marker, dedupe_copies=False, strict=strict)
     report = distinct_price_report(records.names, records.prices)
     if quarantine:
         write_quarantine(feed_records(lines, 64, marker, dedupe_copies).quarantine, quarantine)
     if output:
-        write = write_single_kv_text if single_file else write_kv_text
-        write(report, output, "name", "price")
+        if single_file:
+            write_single_kv_text(report, output, ["item_id", "price"], "name", "price")
+        else:
+            write_kv_text(report, output, "name", "price")
     return report
 
 
 def full_price_report_job(lines: DataFrame, output: str | None = None,
                           quarantine: str | None = None, strict: bool = False,
-                          shards: int = 2, layout: str = "one_per_shard",
+                          shards: int = 2, spread: int = 1,
                           marker: str = "price", dedupe_copies: bool = True) -> DataFrame:
-    """The full report from the raw feed, written as one text folder per shard.
+    """The full report from the raw feed, written as one text file per shard.
 
-    With ``layout="one_per_shard"`` each shard is one file; ``"range"`` splits
-    every shard into several ordered part files, balanced whatever the skew.
+    File ``part-<k>`` holds shard ``k``. A larger ``spread`` splits every shard
+    into so many ordered files, balanced whatever the skew.
     """
+    require_new(lines.sparkSession, output, quarantine)
     records = feed_records(lines, 64, marker, dedupe_copies, strict)
-    report = full_price_report(records.names, records.prices, shards, layout)
+    report = full_price_report(records.names, records.prices, shards, spread)
     if quarantine:
         write_quarantine(records.quarantine, quarantine)
     if output:
-        write_sharded_kv_text(report, output, shards, "shard", "name", "price")
+        write_sharded_kv_text(report, output, "name", "price")
     return report
 
 
 def full_price_report_exact_job(lines: DataFrame, output: str | None = None,
                                 quarantine: str | None = None, strict: bool = False,
-                                shards: int = 2, layout: str = "one_per_shard",
+                                shards: int = 2, spread: int = 1,
                                 marker: str = "price", dedupe_copies: bool = True) -> DataFrame:
     """The exact report from the raw feed, with 32-bit integers.
 
     Lines whose integers exceed 32 bits are refused like any other bad line.
     Each price record's payload is its token as spelt.
     """
+    require_new(lines.sparkSession, output, quarantine)
     # The strict check and the quarantine; the report itself parses both kinds
     # of line in one pass, so the feed is scanned once for it.
     records = feed_records(lines, 32, marker, dedupe_copies, strict)
     validated = validated_feed(lines, marker, dedupe_copies=False)
     tagged = once_per_line(parse_tagged(validated, 32), dedupe_copies)
-    report = labelled_report(tagged, shards, layout)
+    report = labelled_report(tagged, shards, spread)
     if quarantine:
         write_quarantine(records.quarantine, quarantine)
     if output:
-        write_sharded_kv_text(report, output, shards, "shard", "label", "payload")
+        write_sharded_kv_text(report, output, "label", "payload")
     return report

@@ -165,15 +165,15 @@ def write_kv_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_sharded_kv_text(spark: SparkSession, tables_dir: str, shards: int = 2) -> DataFrame:
-    """Write the full report as one ordered text folder per shard.
+    """Write the full report as one ordered text file per shard, ``part-<shard>``.
 
     Returns ``(shard, pos, line)``: each record with its 0-based position in
-    its shard's output, the part files of a shard taken in name order.
+    its shard's file, from the layout that was written.
     """
     names, prices = _names(spark, tables_dir), _prices(spark, tables_dir)
     positioned = reports.full_price_report_positions(names, prices, shards)
     path = new_output(spark, "sharded-kv-text")
-    text_sink.write_sharded_kv_text(positioned, path, shards, "shard", "name", "price")
+    text_sink.write_sharded_kv_text(positioned, path, "name", "price")
     return positioned.select("shard", "pos", F.concat_ws("\t", "name", F.col("price").cast("string")).alias("line"))
 
 

@@ -25,19 +25,12 @@ from pricebook.operators.ordering import (
     place_by_id,
     positions_in_order,
     reliable_checkpoint,
-    unfold_in_order,
+    weighted_order,
 )
 from pricebook.operators.records import tagged_union
 from pricebook.operators.windows import RECORD_KEY, label_counted
 from pricebook.sources.tables import named, priced
 
-# How the sharded reports lay out their partitions.
-#  "range": equal slices of the (shard, key...) order, balanced by rows
-#           whatever the skew; partitions follow each other in order, each sorted.
-#  "one_per_shard": output partition k holds all of shard k, sorted; one task
-#           per shard, so each shard is written as a single file.
-LAYOUTS = ("range", "one_per_shard")
-
 
 def distinct_price_report(names: DataFrame, prices: DataFrame) -> DataFrame:
     """``(item_id, name, price)``: one row per distinct price, in total order.
@@ -56,22 +49,17 @@ def distinct_price_report(names: DataFrame, prices: DataFrame) -> DataFrame:
     )
 
 
-def _layout(counted: DataFrame, order: list, shards: int, layout: str,
-            chunk_rows: int, num_partitions: int | None) -> DataFrame:
-    """Unfold counted rows in shard order, according to ``layout``."""
-    if layout not in LAYOUTS:
-        raise ValueError(f"layout must be one of {LAYOUTS}, got {layout!r}")
-    if layout == "range":
-        return unfold_in_order(counted, ["shard", *order], "n", chunk_rows, num_partitions)
-    parts = chunked(counted, "n", chunk_rows)
-    # Checkpointed: a sharded write reads each shard's partition separately.
-    laid = reliable_checkpoint(place_by_id(parts, "shard", shards).sortWithinPartitions(*order, "_chunk"))
-    return unfold(laid)
+def _layout(counted: DataFrame, order: list, shards: int, spread: int, chunk_rows: int) -> DataFrame:
+    """Unfold counted rows so that shard ``k`` alone fills ``spread`` partitions from ``k * spread`` on, in order."""
+    if spread < 1:
+        raise ValueError(f"spread must be positive, got {spread!r}")
+    if spread > 1:
+        return weighted_order(counted, ["shard", *order], "n", chunk_rows, shards * spread, "shard", spread)
+    return unfold(place_by_id(chunked(counted, "n", chunk_rows), "shard", shards).sortWithinPartitions(*order, "_chunk"))
 
 
 def full_price_report(names: DataFrame, prices: DataFrame, shards: int = 2,
-                      layout: str = "range", chunk_rows: int = DEFAULT_CHUNK_ROWS,
-                      num_partitions: int | None = None) -> DataFrame:
+                      spread: int = 1, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """``(shard, item_id, name, price)``: every price row of a named item.
 
     Repeated price rows give repeated output rows. Repeats are counted before
@@ -79,19 +67,18 @@ def full_price_report(names: DataFrame, prices: DataFrame, shards: int = 2,
     row per distinct (item_id, price) and a hot item is spread over tasks.
     """
     counted = count_rows(priced(prices), ["item_id", "price"])
-    return full_price_report_from_counts(names, counted, shards, layout, chunk_rows, num_partitions)
+    return full_price_report_from_counts(names, counted, shards, spread, chunk_rows)
 
 
 def full_price_report_from_counts(names: DataFrame, counted: DataFrame, shards: int = 2,
-                                  layout: str = "range", chunk_rows: int = DEFAULT_CHUNK_ROWS,
-                                  num_partitions: int | None = None) -> DataFrame:
+                                  spread: int = 1, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """The full report from price rows already counted as ``(item_id, price, n)``."""
     chosen = resolve_name(named(names))
     joined = (
         counted.join(chosen, "item_id", "inner")
         .withColumn("shard", modulo_shard("item_id", shards))
     )
-    return _layout(joined, ["item_id", "price"], shards, layout, chunk_rows, num_partitions).select(
+    return _layout(joined, ["item_id", "price"], shards, spread, chunk_rows).select(
         "shard", "item_id", "name", "price"
     )
 
@@ -103,8 +90,7 @@ def exact_records(names: DataFrame, prices: DataFrame) -> DataFrame:
 
 
 def full_price_report_exact(names: DataFrame, prices: DataFrame, shards: int = 2,
-                            layout: str = "range", chunk_rows: int = DEFAULT_CHUNK_ROWS,
-                            num_partitions: int | None = None) -> DataFrame:
+                            spread: int = 1, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """``(shard, item_id, label, payload)`` as the tagged-record algorithm prints it.
 
     Per item the records are ordered by sort key ascending, then payload
@@ -114,7 +100,7 @@ def full_price_report_exact(names: DataFrame, prices: DataFrame, shards: int = 2
     printed as a payload. Rows ascend by item_id, then sort key, inside each
     shard.
     """
-    return labelled_report(exact_records(names, prices), shards, layout, chunk_rows, num_partitions)
+    return labelled_report(exact_records(names, prices), shards, spread, chunk_rows)
 
 
 def exact_order() -> list:
@@ -122,38 +108,27 @@ def exact_order() -> list:
     return ["item_id", "sort_key", F.col("payload").desc()]
 
 
-def labelled_report(tagged: DataFrame, shards: int = 2, layout: str = "range",
-                    chunk_rows: int = DEFAULT_CHUNK_ROWS, num_partitions: int | None = None,
-                    keep_sort_key: bool = False) -> DataFrame:
+def labelled_report(tagged: DataFrame, shards: int = 2, spread: int = 1, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """The exact report over an already tagged record stream.
-
-    ``keep_sort_key`` keeps the records' sort key, which a writer needs to
-    re-state the order.
     """
     # Labelling reads the counts three times (lowest key, tied records, every
     # record) and the optimizer plans each read from the input anew; stored
     # once, the input is read and counted once.
     counted = reliable_checkpoint(count_rows(tagged.select(*RECORD_KEY), RECORD_KEY))
-    return labelled_report_from_counts(counted, shards, layout, chunk_rows, num_partitions, keep_sort_key)
+    return labelled_report_from_counts(counted, shards, spread, chunk_rows)
 
 
-def labelled_report_from_counts(counted: DataFrame, shards: int = 2, layout: str = "range",
-                                chunk_rows: int = DEFAULT_CHUNK_ROWS,
-                                num_partitions: int | None = None,
-                                keep_sort_key: bool = False) -> DataFrame:
+def labelled_report_from_counts(counted: DataFrame, shards: int = 2, spread: int = 1, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """The exact report from records counted as ``(item_id, sort_key, payload, n)``."""
     labelled = label_counted(counted).withColumn("shard", modulo_shard("item_id", shards))
-    cols = ["shard", "item_id", "label", "payload"] + (["sort_key"] if keep_sort_key else [])
-    return _layout(labelled, exact_order(), shards, layout, chunk_rows, num_partitions).select(*cols)
+    return _layout(labelled, exact_order(), shards, spread, chunk_rows).select("shard", "item_id", "label", "payload")
 
 
-def full_price_report_positions(names: DataFrame, prices: DataFrame, shards: int = 2,
-                                chunk_rows: int = DEFAULT_CHUNK_ROWS,
-                                num_partitions: int | None = None) -> DataFrame:
+def full_price_report_positions(names: DataFrame, prices: DataFrame, shards: int = 2, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """The full report with ``pos``, each row's 0-based position inside its shard.
 
-    Rows are laid out in one (shard, item_id, price) order in equal slices;
-    positions restart at each shard.
+    Partition ``k`` holds shard ``k`` in (item_id, price) order, so a row's
+    position is also its place in the shard's file.
     """
     chosen = resolve_name(named(names))
     counted = (
@@ -163,5 +138,5 @@ def full_price_report_positions(names: DataFrame, prices: DataFrame, shards: int
     )
     return positions_in_order(
         counted, ["shard", "item_id", "price"], pos="pos", chunk_rows=chunk_rows,
-        num_partitions=num_partitions, restart_by="shard",
+        num_partitions=shards, restart_by="shard", spread=1,
     ).select("shard", "pos", "item_id", "name", "price")

@@ -9,7 +9,7 @@ space-separated text files. Both readers return the same *lines* shape:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricebook.functions import is_hidden
@@ -22,6 +22,20 @@ def read_feed_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*LINE_COLUMNS)
 
 
+def plain_path(encoded: Column) -> Column:
+    """A file path as people write it: the scan reports it URL-encoded, with ``+`` standing for itself."""
+    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+
+
+def line_number(offset: str = "line_offset") -> Column:
+    """A number of its own for each line that has no offset, else null.
+
+    Copies of a line are told by its offset. Text readers give none, so there
+    every line stands for itself, equal ones too.
+    """
+    return F.when(F.col(offset).isNull(), F.monotonically_increasing_id())
+
+
 def read_text_feed(spark: SparkSession, path: str, recursive: bool = False) -> DataFrame:
     """Read a file, folder or glob of text feed files as lines.
 
@@ -35,7 +49,7 @@ def read_text_feed(spark: SparkSession, path: str, recursive: bool = False) -> D
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
     return reader.text(path).select(
-        F.col("_metadata.file_path").alias("source_path"),
+        plain_path(F.col("_metadata.file_path")).alias("source_path"),
         F.lit(None).cast("bigint").alias("line_offset"),
         F.col("value").alias("line"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
@@ -61,9 +75,10 @@ def unique_lines(lines: DataFrame) -> DataFrame:
     Copies of a line agree in every column but their landing time, so those
     columns join the grouping key. The de-duplication then stays a hash
     aggregate merged map-side; picking one value of a string column per key
-    would instead sort every line.
+    would instead sort every line. A line without an offset is never a copy.
     """
     keys = [c for c in lines.columns if c != "landed_at"]
+    numbered = lines.withColumn("_number", line_number())
     if len(keys) == len(lines.columns):
-        return lines.distinct()
-    return lines.groupBy(*keys).agg(F.min("landed_at").alias("landed_at")).select(*lines.columns)
+        return numbered.distinct().drop("_number")
+    return numbered.groupBy(*keys, "_number").agg(F.min("landed_at").alias("landed_at")).select(*lines.columns)

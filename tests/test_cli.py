@@ -6,7 +6,7 @@ import os
 
 from pricebook.__main__ import main
 from tests.helpers import read_part_files
-from tests.test_text_feed import DISTINCT_GOLDEN, EXACT_GOLDEN, SAMPLE_NAMES, SAMPLE_PRICES, write_lines
+from tests.test_text_feed import DISTINCT_GOLDEN, EXACT_GOLDEN, SAMPLE_NAMES, SAMPLE_PRICES, read_shards, write_lines
 
 
 def test_cli_writes_the_distinct_and_exact_reports(spark, scratch_dir):
@@ -18,7 +18,7 @@ def test_cli_writes_the_distinct_and_exact_reports(spark, scratch_dir):
     assert read_part_files(out) == DISTINCT_GOLDEN
     out = os.path.join(scratch_dir, "exact")
     assert main(["exact", os.path.join(inp, "*"), out, "--quarantine", os.path.join(scratch_dir, "q")]) == 0
-    assert {k: read_part_files(os.path.join(out, f"shard={k}")) for k in (0, 1)} == EXACT_GOLDEN
+    assert read_shards(out) == EXACT_GOLDEN
 
 
 def test_cli_writes_the_distinct_report_as_part_files(spark, scratch_dir):

@@ -26,7 +26,7 @@ def many_partitions(spark):
 def test_single_file_keeps_the_total_order(spark, sf_mid, scratch_dir, many_partitions):
     report = on_tables.distinct_price_report(spark, sf_mid)
     out = os.path.join(scratch_dir, "single")
-    write_single_kv_text(report, out, "item_id", "price")
+    write_single_kv_text(report, out, ["item_id", "price"], "item_id", "price")
     parts = [f for f in os.listdir(out) if f.startswith("part-")]
     assert len(parts) == 1
     keys = [tuple(int(x) for x in line.split("\t")) for line in read_part_files(out)]
@@ -34,13 +34,16 @@ def test_single_file_keeps_the_total_order(spark, sf_mid, scratch_dir, many_part
     assert len(keys) == report.count()
 
 
-def test_range_layout_shards_are_ordered_part_files(spark, sf_mid, scratch_dir, many_partitions):
+@pytest.mark.parametrize("spread", [1, 3])
+def test_each_shard_has_its_own_numbered_files(spark, sf_mid, scratch_dir, many_partitions, spread):
     names, prices = read_item_names(spark, sf_mid), read_item_prices(spark, sf_mid)
-    report = reports.full_price_report(names, prices, shards=2, layout="range")
+    report = reports.full_price_report(names, prices, shards=2, spread=spread)
     out = os.path.join(scratch_dir, "sharded")
-    write_sharded_kv_text(report, out, 2, "shard", "item_id", "price")
+    write_sharded_kv_text(report, out, "item_id", "price")
     for shard in (0, 1):
-        keys = [tuple(int(x) for x in line.split("\t")) for line in read_part_files(os.path.join(out, f"shard={shard}"))]
+        files = [f for f in os.listdir(out) if f.startswith("part-") and int(f.split("-")[1]) // spread == shard]
+        assert len(files) == spread
+        keys = [tuple(int(x) for x in line.split("\t")) for f in sorted(files) for line in open(os.path.join(out, f))]
         assert keys == sorted(keys)
         assert all(item % 2 == shard for item, _ in keys)
         assert len(keys) == report.where(f"shard = {shard}").count()
@@ -48,7 +51,7 @@ def test_range_layout_shards_are_ordered_part_files(spark, sf_mid, scratch_dir,
 
 def test_positions_match_the_files_written(spark, sf_small, many_partitions):
     positioned = reports.full_price_report_positions(
-        read_item_names(spark, sf_small), read_item_prices(spark, sf_small), num_partitions=5
+        read_item_names(spark, sf_small), read_item_prices(spark, sf_small)
     )
     rows = positioned.collect()
     for shard in (0, 1):

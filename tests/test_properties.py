@@ -57,12 +57,12 @@ def test_distinct_report_matches_brute_force(spark):
     check()
 
 
-def test_full_report_matches_brute_force_in_both_layouts(spark):
+def test_full_report_matches_brute_force_in_both_spreads(spark):
     @SETTINGS
-    @given(NAME_ROWS, PRICE_ROWS, st.sampled_from(["range", "one_per_shard"]), st.integers(2, 3))
-    def check(name_rows, price_rows, layout, shards):
+    @given(NAME_ROWS, PRICE_ROWS, st.sampled_from([1, 3]), st.integers(2, 3))
+    def check(name_rows, price_rows, spread, shards):
         names, prices = frames(spark, name_rows, price_rows)
-        df = reports.full_price_report(names, prices, shards, layout, chunk_rows=2, num_partitions=4)
+        df = reports.full_price_report(names, prices, shards, spread, chunk_rows=2, num_partitions=4)
         got = [tuple(r) for r in df.collect()]
         best = chosen_names(name_rows)
         want = sorted(

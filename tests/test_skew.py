@@ -40,9 +40,9 @@ def assert_balanced(df, total):
     assert max(sizes) < total / 4
 
 
-def test_full_report_range_layout_splits_the_hot_item(spark, skewed):
+def test_full_report_spread_splits_the_hot_item(spark, skewed):
     names, prices = skewed
-    report = reports.full_price_report(names, prices, layout="range", chunk_rows=500, num_partitions=PARTS)
+    report = reports.full_price_report(names, prices, spread=PARTS // 2, chunk_rows=500)
     assert_balanced(report, 30_000)
 
 

@@ -11,10 +11,9 @@ import gzip
 import os
 
 import pytest
-from pyspark.errors import AnalysisException
 
 from pricebook.operators.records import InvalidFeedLine
-from pricebook.plans import jobs
+from pricebook.plans import audits, jobs
 from pricebook.sources.feed import read_text_feed
 from tests.helpers import read_part_files
 
@@ -47,8 +46,13 @@ def write_lines(folder: str, name: str, lines: list[str], compress: bool = False
             fh.write(data)
 
 
-def read_shards(folder: str, shards: int = 2) -> dict[int, list[str]]:
-    return {k: read_part_files(os.path.join(folder, f"shard={k}")) for k in range(shards)}
+def read_shards(folder: str, shards: int = 2, spread: int = 1) -> dict[int, list[str]]:
+    out: dict[int, list[str]] = {k: [] for k in range(shards)}
+    files = sorted(f for f in os.listdir(folder) if f.startswith("part-")) if os.path.isdir(folder) else []
+    for name in files:
+        with open(os.path.join(folder, name), encoding="utf-8") as fh:
+            out[int(name.split("-")[1]) // spread].extend(fh.read().splitlines())
+    return out
 
 
 def feed(spark, folder):
@@ -56,18 +60,18 @@ def feed(spark, folder):
 
 
 def run_distinct(spark, folder, out, **kw):
-    jobs.distinct_price_report_job(feed(spark, folder), output=out, dedupe_copies=False, **kw)
+    jobs.distinct_price_report_job(feed(spark, folder), output=out, **kw)
     return read_part_files(out)
 
 
 def run_exact(spark, folder, out, **kw):
-    jobs.full_price_report_exact_job(feed(spark, folder), output=out, dedupe_copies=False, **kw)
+    jobs.full_price_report_exact_job(feed(spark, folder), output=out, **kw)
     return read_shards(out)
 
 
 def run_full(spark, folder, out, **kw):
-    jobs.full_price_report_job(feed(spark, folder), output=out, dedupe_copies=False, **kw)
-    return read_shards(out)
+    jobs.full_price_report_job(feed(spark, folder), output=out, **kw)
+    return read_shards(out, spread=kw.get("spread", 1))
 
 
 def test_sample_distinct_report(spark, scratch_dir):
@@ -84,12 +88,12 @@ def test_sample_exact_report(spark, scratch_dir):
     assert run_exact(spark, inp, os.path.join(scratch_dir, "out")) == EXACT_GOLDEN
 
 
-@pytest.mark.parametrize("layout", ["one_per_shard", "range"])
-def test_sample_full_report_has_no_tag(spark, scratch_dir, layout):
+@pytest.mark.parametrize("spread", [1, 3])
+def test_sample_full_report_has_no_tag(spark, scratch_dir, spread):
     inp = os.path.join(scratch_dir, "input")
     write_lines(inp, "name.txt", SAMPLE_NAMES)
     write_lines(inp, "price.txt", SAMPLE_PRICES)
-    got = run_full(spark, inp, os.path.join(scratch_dir, "out"), layout=layout)
+    got = run_full(spark, inp, os.path.join(scratch_dir, "out"), spread=spread)
     assert got == {k: [line[len("name"):] for line in v] for k, v in EXACT_GOLDEN.items()}
 
 
@@ -125,7 +129,7 @@ def test_existing_output_folder_fails_and_is_left_alone(spark, scratch_dir):
     write_lines(inp, "price.txt", SAMPLE_PRICES)
     out = os.path.join(scratch_dir, "out")
     write_lines(out, "keep.txt", ["untouched"])
-    with pytest.raises(AnalysisException):
+    with pytest.raises(FileExistsError):
         run_distinct(spark, inp, out)
     assert os.listdir(out) == ["keep.txt"]
 
@@ -219,3 +223,27 @@ def test_sharded_output_into_existing_folder_fails_and_is_left_alone(spark, scra
     with pytest.raises(FileExistsError):
         run_full(spark, inp, out)
     assert os.listdir(out) == ["keep.txt"]
+
+
+def test_equal_lines_of_a_text_file_all_count(spark, scratch_dir):
+    inp = os.path.join(scratch_dir, "list price é+1")
+    write_lines(inp, "names.txt", ["x pen"])
+    write_lines(inp, "a.txt", ["1 5", "1 5", "1 3", "bad", "bad"])
+    lines = feed(spark, inp)
+    assert {r.source_path.split("/")[-2] for r in lines.select("source_path").distinct().collect()} == {"list price é+1"}
+    summary = {r.source_path.split("/")[-1]: (r.lines, r.valid_lines) for r in audits.feed_file_summary(lines, "list price").collect()}
+    assert summary == {"a.txt": (5, 3), "names.txt": (1, 0)}
+    assert [r.lines for r in audits.routing_audit(lines, "list price").orderBy("lines").collect()] == [1, 5]
+    assert audits.feed_quarantine(lines, marker="list price").count() == 3
+    prices = jobs.feed_records(lines, marker="list price").prices
+    assert sorted(r.price for r in prices.collect()) == [3, 5, 5]
+
+
+def test_a_refused_output_leaves_nothing_behind(spark, scratch_dir):
+    inp, out, refused = (os.path.join(scratch_dir, n) for n in ("in", "out", "refused"))
+    write_lines(inp, "price.txt", ["1 5"])
+    write_lines(out, "there.txt", ["x"])
+    for job in (jobs.distinct_price_report_job, jobs.full_price_report_job, jobs.full_price_report_exact_job):
+        with pytest.raises(FileExistsError):
+            job(feed(spark, inp), output=out, quarantine=refused)
+    assert not os.path.exists(refused) and os.listdir(out) == ["there.txt"]
