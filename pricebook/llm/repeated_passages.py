@@ -4,8 +4,8 @@ A byte goes if it lies in a string of ``width`` (50) bytes that also starts in a
 document with a smaller id. Three steps keep the work near the repeats:
 
 1. Every such string has an anchor: the smallest hash of sixteen bytes in it.
-   Equal strings have equal anchors, so only anchors that two different texts
-   share matter.
+   Equal strings have equal anchors, so only anchors that two documents share
+   matter.
 2. Around each shared anchor, the stretch of text whose strings have it goes to
    the anchor's task. Equal stretches collapse to one with its smallest document.
 3. Different stretches with one anchor are compared by merging their shards'
@@ -13,13 +13,12 @@ document with a smaller id. Three steps keep the work near the repeats:
 
 What a batch of documents can settle among its own is settled there, so a passage
 that a third of all documents share sends few rows to its task. Copies of whole
-texts are found by their hash. Null texts are empty; texts under ``width`` bytes
+texts are found by their hash first and take no part in this. Null texts are empty; texts under ``width`` bytes
 never change.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -35,14 +34,13 @@ from pricebook.llm.text_batches import _powers, mix, pieces, text_bytes
 WIDTH = 50
 GRAM = 16
 MERGE_BYTES = 1 << 20
-_ENTRY = np.dtype([("gram", "<u8"), ("text", "<u4"), ("doc", "<i8"), ("start", "<u4"), ("known", "u1")])
 
 
 def _anchors(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
-    """Runs of places whose strings share an anchor: row, first place, last place, hash, anchor's place."""
+    """Runs of places whose strings share an anchor: row, first place, last place, hash."""
     n = len(data) - width + 1
     if n <= 0:
-        return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64), np.zeros(0, np.int64))
+        return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),)
     up, down = _powers(len(data) + 1)
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[: len(data)], out=sums[1:])
@@ -62,7 +60,7 @@ def _anchors(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndar
     first = np.flatnonzero(new & inside)
     last = np.append(np.flatnonzero(new[1:] | ~inside[1:]), n - 1)
     last = last[inside[last]]
-    return np.searchsorted(offsets, first, "right") - 1, first, last, grams[at[first]], at[first]
+    return np.searchsorted(offsets, first, "right") - 1, first, last, grams[at[first]]
 
 
 def _packed(bucket: np.ndarray, *values: np.ndarray) -> Iterator[tuple[int, list[np.ndarray]]]:
@@ -76,27 +74,45 @@ def _send_anchors(width: int, buckets: int):
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
             data, offsets = text_bytes(batch.column("text"))
-            row, first, _, gram, _ = _anchors(data, offsets, width)
-            marks = np.array([int.from_bytes(hashlib.blake2b(data[a:b], digest_size=4).digest(), "little")
-                              for a, b in zip(offsets[:-1], offsets[1:])], dtype=np.uint32)
-            entries = np.zeros(len(row), dtype=_ENTRY)
-            entries["gram"], entries["text"], entries["start"] = gram, marks[row], first - offsets[row]
-            entries["doc"] = batch.column("doc_id").to_numpy()[row]
-            entries = entries[np.lexsort((entries["text"], gram))]
-            new = np.concatenate(([True], entries["gram"][1:] != entries["gram"][:-1])) if len(entries) else np.zeros(0, bool)
-            group = np.cumsum(new) - 1
-            starts = np.flatnonzero(new)
-            ends = np.append(starts[1:], len(entries)) - 1
-            shared = (entries["text"][starts] != entries["text"][ends])[group] if len(entries) else new
+            row, first, _, gram = _anchors(data, offsets, width)
+            doc, start = batch.column("doc_id").to_numpy()[row], first - offsets[row]
+            order = np.lexsort((doc, gram))
+            gram, doc, start = gram[order], doc[order], start[order]
+            group, shared = _shared(gram, doc)
             # Known to be shared: 1 for the one that tells the others, 2 for those that only pass through.
-            entries["known"] = np.where(shared, np.where(new, 1, 2), 0)
-            spread = np.where(entries["known"] == 2, mix(entries["doc"].view(np.uint64)), entries["gram"])
-            parts = list(_packed((spread % np.uint64(buckets)).astype(np.int32), entries))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([b for b, _ in parts], pa.int32()), pa.array([v[0].tobytes() for _, v in parts], pa.binary())], names=["bucket", "entries"])
+            known = np.where(shared, np.where(np.diff(group, prepend=-1) > 0, 1, 2), 0).astype(np.uint8)
+            spread = np.where(known == 2, mix(doc.astype(np.int64).view(np.uint64)), gram)
+            parts = list(_packed((spread % np.uint64(buckets)).astype(np.int32), gram >> np.uint64(32), doc, start, known))
+            columns = [pa.array([b for b, _ in parts], pa.int32())]
+            columns += [pa.array([_planes(v[k], kind) for _, v in parts], pa.binary()) for k, kind in enumerate(_KINDS)]
+            yield pa.RecordBatch.from_arrays(columns, names=["bucket", *_FIELDS])
     return of
 
 
+#: Anchors on their way to their bucket: half the hash (the bucket tells some more), document, place and what is known.
+_FIELDS, _KINDS = ("gram", "doc", "start", "known"), ("<u4", "<i8", "<u4", "u1")
+
+
+def _planes(values: np.ndarray, kind: str) -> bytes:
+    """All first bytes, then all second bytes, and so on: the upper ones are mostly 0 and compress to nothing."""
+    width = np.dtype(kind).itemsize
+    return values.astype(kind).view(np.uint8).reshape(-1, width).T.tobytes()
+
+
+def _from_planes(data: bytes, kind: str) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(width, -1).T).view(kind).ravel()
+
+
+def _shared(gram: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Groups of equal hashes in rows sorted by hash and document, and whether a row's group has two documents."""
+    new = np.ones(len(gram), dtype=bool)
+    new[1:] = gram[1:] != gram[:-1]
+    group, starts = np.cumsum(new) - 1, np.flatnonzero(new)
+    ends = np.append(starts[1:], len(gram)) - 1
+    return group, (doc[starts] != doc[ends])[group] if len(gram) else new
+
+
 def _by_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[dict]]]:
     name, rows = None, []
     for batch in batches:
@@ -112,28 +128,25 @@ def _by_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[di
 
 def _shared_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for _, rows in _by_bucket(batches):
-        entries = np.frombuffer(b"".join(r["entries"] for r in rows), _ENTRY)
-        through = entries["known"] == 2
-        rest = entries[~through]
-        rest = rest[np.lexsort((rest["text"], rest["gram"]))]
-        if len(rest):
-            starts = np.flatnonzero(np.concatenate(([True], rest["gram"][1:] != rest["gram"][:-1])))
-            ends = np.append(starts[1:], len(rest)) - 1
-            shared = (rest["text"][starts] != rest["text"][ends]) | (np.maximum.reduceat(rest["known"], starts) > 0)
-            rest = rest[np.repeat(shared, ends - starts + 1)]
-        kept = np.concatenate((entries[through], rest))
-        yield pa.RecordBatch.from_arrays([pa.array(kept["doc"]), pa.array(kept["start"].astype(np.int32))], names=["doc_id", "start"])
+        gram, doc, start, known = (np.concatenate([_from_planes(r[f], k) for r in rows]) for f, k in zip(_FIELDS, _KINDS))
+        order = np.lexsort((doc, np.where(known == 2, 0, gram), known == 2))
+        gram, doc, start, known = gram[order], doc[order], start[order], known[order]
+        n = int((known < 2).sum())
+        group, shared = _shared(gram[:n], doc[:n])
+        told = np.bincount(group, known[:n]) > 0 if n else np.zeros(0, bool)
+        kept = np.concatenate((np.flatnonzero(shared | told[group]), np.arange(n, len(gram))))
+        yield pa.RecordBatch.from_arrays([pa.array(doc[kept]), pa.array(start[kept].astype(np.int32))], names=["doc_id", "start"])
 
 
-STRETCH = "bucket int, gram bigint, doc_id bigint, start int, windows int, anchor int, bytes binary"
-_STRETCH = ["bucket", "gram", "doc_id", "start", "windows", "anchor", "bytes"]
+STRETCH = "bucket int, gram bigint, doc_id bigint, start int, windows int, bytes binary"
+_STRETCH = ["bucket", "gram", "doc_id", "start", "windows", "bytes"]
 
 
 def _send_stretches(width: int, buckets: int):
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
             data, offsets = text_bytes(batch.column("text"))
-            row, first, last, gram, at = _anchors(data, offsets, width)
+            row, first, last, gram = _anchors(data, offsets, width)
             wanted = batch.column("starts")
             span = np.int64(1 << 40)
             listed = np.repeat(np.arange(batch.num_rows), np.diff(wanted.offsets.to_numpy())) * span + wanted.flatten().to_numpy()
@@ -153,51 +166,72 @@ def _send_stretches(width: int, buckets: int):
             yield pa.RecordBatch.from_arrays([
                 pa.array(spread.astype(np.int32)), pa.array(gram[chosen].view(np.int64)), pa.array(doc, pa.int64()),
                 pa.array((first - offsets[row])[chosen].astype(np.int32)), pa.array((last - first + 1)[chosen].astype(np.int32)),
-                pa.array((at - first)[chosen].astype(np.int32)),
                 pa.array([t if o else None for t, o in zip(texts, onward.tolist())], pa.binary())], names=_STRETCH)
     return of
 
 
+def _runs(flags: np.ndarray) -> Iterator[tuple[int, int]]:
+    """First and last place of each run of true flags."""
+    edges = np.flatnonzero(np.diff(np.concatenate(([False], flags, [False])).astype(np.int8)))
+    return zip(edges[::2].tolist(), (edges[1::2] - 1).tolist())
+
+
 def _covered(width: int):
     """Spans of each document that an earlier one has, from the stretches of whole buckets."""
 
-    def merge(strings: list[tuple[bytes, int, list[int]]], out: list[tuple[int, int, int]]) -> None:
-        found = repeated_stretches([s for s, _, _ in strings], np.array([d for _, d, _ in strings]), width)
-        for (_, doc, starts), owners in zip(strings, found):
-            for at in np.flatnonzero(owners < doc).tolist():
-                out.extend((doc, start + at, start + at + width) for start in starts)
+    def spans(doc: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (doc, start, end)], names=["doc_id", "a", "b"])
+
+    def settle(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        """All stretches of one bucket."""
+        gram, doc, start, windows = (batch.column(c).to_numpy() for c in ("gram", "doc_id", "start", "windows"))
+        codes: dict[bytes, int] = {}
+        which = np.array([codes.setdefault(t, len(codes)) for t in batch.column("bytes").to_pylist()], dtype=np.int64)
+        texts = list(codes)
+        order = np.lexsort((doc, which))
+        first = order[np.flatnonzero(np.diff(which[order], prepend=-1))]  # each stretch in its smallest document
+        least = doc[first]
+        later = doc > least[which]
+        yield spans(doc[later], start[later], start[later] + windows[later] + width - 1)
+        # Stretches that share their anchor with another one are compared, whole anchors at a time.
+        _, anchor, uses = np.unique(gram[first], return_inverse=True, return_counts=True)
+        compared = np.flatnonzero(uses[anchor] > 1)
+        compared = compared[np.argsort(anchor[compared], kind="stable")]
+        if not len(compared):
+            return
+        places: dict[int, list[int]] = defaultdict(list)
+        for at in np.flatnonzero(~later).tolist():
+            places[int(which[at])].append(int(start[at]))
+        load = np.cumsum([len(texts[i]) for i in compared]) // MERGE_BYTES
+        load = np.maximum.accumulate(load[np.searchsorted(anchor[compared], anchor[compared])])
+        for part in np.split(compared, np.flatnonzero(np.diff(load)) + 1):
+            out: list[tuple[int, int, int]] = []
+            for i, owners in zip(part.tolist(), repeated_stretches([texts[i] for i in part], least[part], width)):
+                for a, b in _runs(owners < least[i]):
+                    out.extend((int(least[i]), at + a, at + b + width) for at in places[i])
+            if out:
+                yield spans(*(np.array(c) for c in zip(*out)))
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, rows in _by_bucket(batches):
-            out: list[tuple[int, int, int]] = []
-            # Each stretch's smallest document, and the places where that document has it.
-            least: dict[int, dict[bytes, tuple[int, list[int]]]] = defaultdict(dict)
-            for r in rows:
-                span = (r["doc_id"], r["start"], r["start"] + r["windows"] + width - 1)
-                if r["bytes"] is None:
-                    out.append(span)
+        waiting: list[pa.RecordBatch] = []
+        name = None
+        for batch in batches:
+            known = batch.filter(batch.column("bytes").is_null())
+            start = known.column("start").to_numpy().astype(np.int64)
+            yield spans(known.column("doc_id").to_numpy(), start, start + known.column("windows").to_numpy() + width - 1)
+            rest = batch.filter(batch.column("bytes").is_valid())
+            bucket = rest.column("bucket").to_numpy()
+            cuts = [0, *(np.flatnonzero(np.diff(bucket)) + 1).tolist(), len(bucket)]
+            for a, b in zip(cuts[:-1], cuts[1:]):
+                if a == b:
                     continue
-                first = least[r["gram"]].get(r["bytes"])
-                if first is None or r["doc_id"] < first[0]:
-                    least[r["gram"]][r["bytes"]] = (r["doc_id"], [r["start"]])
-                elif r["doc_id"] == first[0]:
-                    first[1].append(r["start"])
-            for r in rows:
-                if r["bytes"] is not None and r["doc_id"] > least[r["gram"]][r["bytes"]][0]:
-                    out.append((r["doc_id"], r["start"], r["start"] + r["windows"] + width - 1))
-            waiting: list[tuple[bytes, int, list[int]]] = []
-            size = 0
-            for texts in least.values():
-                if len(texts) > 1:
-                    waiting.extend((t, doc, starts) for t, (doc, starts) in texts.items())
-                    size += sum(map(len, texts))
-                if size > MERGE_BYTES:
-                    merge(waiting, out)
-                    waiting, size = [], 0
-            if waiting:
-                merge(waiting, out)
-            if out:
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*out)], names=["doc_id", "a", "b"])
+                if waiting and bucket[a] != name:
+                    yield from settle(pa.concat_batches(waiting))
+                    waiting = []
+                name = bucket[a]
+                waiting.append(rest.slice(a, b - a))
+        if waiting:
+            yield from settle(pa.concat_batches(waiting))
     return of
 
 
@@ -225,22 +259,29 @@ def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def remove_repeated_passages(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     """``doc_id, n_bytes, removed, kept, text`` for ``docs (doc_id, text)`` with unique ids.
 
+    Rows without an id come back whole.
+
     ``removed`` lists the longest runs of removed bytes, ``kept`` holds the other
     bytes and ``text`` their whole characters: a cut may fall inside one.
     """
     spark = docs.sparkSession
     buckets = 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    base = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    every = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    base = every.where("doc_id IS NOT NULL")
     grouped = lambda df, to, schema: df.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(to, schema)
 
     marked = base.select("doc_id", F.md5(F.col("text").cast("binary")).alias("mark"), F.octet_length("text").alias("b")).where(F.col("b") >= width)
     first = marked.groupBy("mark").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
     copies = marked.join(first, "mark").where("doc_id > first").select("doc_id", F.lit(0).cast("long").alias("a"), F.col("b").cast("long").alias("b"))
 
-    shared = grouped(base.mapInArrow(_send_anchors(width, buckets), "bucket int, entries binary"), _shared_anchors, "doc_id bigint, start int")
-    starts = shared.groupBy("doc_id").agg(F.collect_list("start").alias("starts")).join(copies, "doc_id", "left_anti")
+    # Each join below reads the texts from one and the same exchange by id.
+    single = base.join(copies.select("doc_id"), "doc_id", "left_anti")
+    sent = "bucket int, gram binary, doc binary, start binary, known binary"
+    shared = grouped(single.mapInArrow(_send_anchors(width, buckets), sent), _shared_anchors, "doc_id bigint, start int")
+    starts = shared.groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
     stretches = base.join(starts, "doc_id").mapInArrow(_send_stretches(width, buckets), STRETCH)
     covered = grouped(stretches, _covered(width), "doc_id bigint, a bigint, b bigint").unionByName(copies)
     spans = covered.groupBy("doc_id").agg(F.collect_list(F.struct("a", "b")).alias("spans"))
-    return base.join(spans, "doc_id", "left").mapInPandas(
+    nameless = every.where("doc_id IS NULL").join(spans.limit(0), "doc_id", "left")  # in no order: left as they are
+    return base.join(spans, "doc_id", "left").unionByName(nameless).mapInPandas(
         _cut, "doc_id bigint, n_bytes bigint, removed array<struct<start:bigint,end:bigint>>, kept binary, text string")

@@ -27,15 +27,15 @@ def test_simple8b_round_trip(values):
 
 
 @settings(max_examples=60, deadline=None)
-@given(st.lists(st.text("ab", max_size=30), min_size=1, max_size=12), st.integers(1, 6), st.integers(1, 5))
-def test_repeated_stretches_name_their_smallest_owner(texts, width, shards):
+@given(st.lists(st.text("ab", max_size=30), min_size=1, max_size=12), st.integers(1, 6))
+def test_repeated_stretches_name_their_smallest_owner(texts, width):
     strings = [t.encode() for t in texts]
     owners = np.array([(7 * i) % 5 for i in range(len(strings))])
     least: dict[bytes, int] = {}
     for s, o in zip(strings, owners.tolist()):
         for i in range(len(s) - width + 1):
             least[s[i : i + width]] = min(o, least.get(s[i : i + width], o))
-    found = repeated_stretches(strings, owners, width, shards)
+    found = repeated_stretches(strings, owners, width)
     assert [f.tolist() for f in found] == [[least[s[i : i + width]] for i in range(len(s) - width + 1)] for s in strings]
 
 
