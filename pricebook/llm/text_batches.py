@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 19
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
@@ -49,8 +49,7 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 def pieces(batches: Iterator[pa.RecordBatch], column: str, limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that each holds about ``limit`` bytes of text, rows kept whole."""
     for batch in batches:
-        ends = np.cumsum(batch.column(column).binary_length().fill_null(0).to_numpy(zero_copy_only=False)) \
-            if hasattr(pa.Array, "binary_length") else _ends(batch.column(column))
+        ends = text_bytes(batch.column(column))[1][1:]
         at = 0
         while at < batch.num_rows:
             done = int(ends[at - 1]) if at else 0
@@ -59,10 +58,6 @@ def pieces(batches: Iterator[pa.RecordBatch], column: str, limit: int = CHUNK_BY
             at = to
 
 
-def _ends(texts: pa.Array) -> np.ndarray:
-    return text_bytes(texts)[1][1:]
-
-
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a text column and each text's start (one more entry than rows)."""
     if texts.null_count:
