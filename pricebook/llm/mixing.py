@@ -90,8 +90,14 @@ def mix_sources(docs: DataFrame, targets: dict[str, dict[str, float]] | None = N
     means = rows.groupBy("lang").agg(F.array(*(F.avg(F.col("p")[i]) for i in range(PROFILE))).alias("mean"))
     apart = rows.join(means.withColumnRenamed("lang", "_lang"), F.col("lang").eqNullSafe(F.col("_lang"))).select(
         "doc_id", "source", "lang", "n_tokens", array_to_vector(F.zip_with("p", "mean", lambda a, b: a - b)).alias("features"))
-    model = KMeans(k=topics, initMode="random", maxIter=6, seed=seed, predictionCol="topic").fit(apart)
-    placed = model.transform(apart).drop("features").withColumn("_cell", F.to_json(F.struct(*DIMENSIONS)))
+    # Copies count once, and there are no more topics than different profiles.
+    points = apart.select("features").distinct().checkpoint()
+    k = min(topics, points.count())
+    if k > 1:
+        placed = KMeans(k=k, initMode="random", maxIter=6, seed=seed, predictionCol="topic").fit(points).transform(apart)
+    else:
+        placed = apart.withColumn("topic", F.lit(0))
+    placed = placed.drop("features").withColumn("_cell", F.to_json(F.struct(*DIMENSIONS)))
     cells = placed.groupBy("_cell", *DIMENSIONS).agg(F.sum("n_tokens").alias("tokens"))
     weighed = rake(cells, targets or {}, temper).withColumn("need", F.col("weight") / F.greatest("tokens", F.lit(1)))
     level = weighed.agg(F.expr(f"percentile(need, {1 - whole}, greatest(tokens, 1))")).first()[0] or 1.0
