@@ -9,8 +9,8 @@ tab-separated text.
 checks validity in its own action and raises before anything is written.
 
 ``dedupe_copies`` collapses rows logged twice under one (source_path,
-line_offset); it must be off for lines read from text folders, which carry
-no byte offsets and hold no logged copies.
+line_offset). Lines read from text folders carry no byte offsets, so each of
+them counts; switching it off there only saves a shuffle.
 """
 
 from __future__ import annotations
