@@ -62,7 +62,7 @@ def test_full_report_matches_brute_force_in_both_spreads(spark):
     @given(NAME_ROWS, PRICE_ROWS, st.sampled_from([1, 3]), st.integers(2, 3))
     def check(name_rows, price_rows, spread, shards):
         names, prices = frames(spark, name_rows, price_rows)
-        df = reports.full_price_report(names, prices, shards, spread, chunk_rows=2, num_partitions=4)
+        df = reports.full_price_report(names, prices, shards, spread, chunk_rows=2)
         got = [tuple(r) for r in df.collect()]
         best = chosen_names(name_rows)
         want = sorted(
@@ -95,7 +95,7 @@ def test_exact_report_matches_brute_force(spark):
     @given(NAME_ROWS, PRICE_ROWS)
     def check(name_rows, price_rows):
         names, prices = frames(spark, name_rows, price_rows)
-        df = reports.full_price_report_exact(names, prices, chunk_rows=2, num_partitions=4)
+        df = reports.full_price_report_exact(names, prices, chunk_rows=2)
         got = [tuple(r) for r in df.collect()]
         want = exact_rows(name_rows, price_rows)
         assert Counter(got) == Counter((s, i, lab, pay) for s, i, lab, _, pay in want)
