@@ -175,6 +175,6 @@ def split_tagged(tagged: DataFrame) -> DataFrame:
     is_name = F.col("kind") == "name"
     return tagged.select(
         "item_id",
-        F.when(is_name, F.substring(F.col("payload"), len(NAME_TAG) + 1, 1 << 30)).alias("name"),
+        F.when(is_name, F.substr("payload", F.lit(len(NAME_TAG) + 1))).alias("name"),
         F.when(F.col("kind") == "price", F.col("sort_key")).alias("price"),
     )

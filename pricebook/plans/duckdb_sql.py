@@ -262,3 +262,33 @@ SELECT f.source_path, f.batch,
        f.landed_at, b.batch_first_landed_at, f.landed_at - b.batch_first_landed_at AS late_by, f.lines
 FROM files f JOIN batches b ON f.batch = b.batch
 WHERE f.landed_at - b.batch_first_landed_at > INTERVAL 24 HOUR"""
+
+
+FEED_COPY_AUDIT_SQL = """
+WITH per_line AS (
+  SELECT source_path, line_offset, count(*) AS copies, count(DISTINCT line) AS texts
+  FROM feed_lines GROUP BY ALL),
+per_file AS (SELECT source_path, max(copies) AS deliveries FROM per_line GROUP BY source_path)
+SELECT source_path, deliveries, count(*) AS lines,
+       count(*) FILTER (copies < deliveries OR texts > 1) AS differing_lines,
+       count(*) FILTER (copies < deliveries OR texts > 1) = 0 AS identical
+FROM per_line JOIN per_file USING (source_path) WHERE deliveries >= 2
+GROUP BY source_path, deliveries
+"""
+
+ITEM_PRICE_SUMMARY_SQL = TABLE_CTES + """,
+frequent AS (
+  SELECT item_id, price AS usual FROM p GROUP BY item_id, price
+  QUALIFY row_number() OVER (PARTITION BY item_id ORDER BY count(*) DESC, price) = 1)
+SELECT item_id, any_value(name) AS name, count(*) AS quotes, count(DISTINCT price) AS distinct_prices,
+       min(price) AS low, median(price) AS median, max(price) AS high, any_value(usual) AS usual
+FROM p JOIN frequent USING (item_id) LEFT JOIN chosen USING (item_id) GROUP BY item_id
+"""
+
+CATALOG_LOAD_JOB_SQL = FEED_CTES + """
+SELECT DISTINCT 'name' AS kind, item_id, name, CAST(NULL AS BIGINT) AS price FROM names n
+WHERE NOT EXISTS (FROM item_names t WHERE t.item_id = n.item_id AND t.name = n.name)
+UNION ALL
+SELECT DISTINCT 'price', item_id, NULL, price FROM prices p
+WHERE NOT EXISTS (FROM item_prices t WHERE t.item_id = p.item_id AND t.price = p.price)
+"""

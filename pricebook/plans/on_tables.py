@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricebook.operators import aggregates, joins, ordering, records, windows
-from pricebook.plans import audits, jobs, reports
+from pricebook.plans import audits, catalogue_jobs, jobs, reports, rerun_checks
 from pricebook.plans.jobs import once_per_line, validated_feed
 from pricebook.sources.feed import read_feed_lines, visible_lines
-from pricebook.sources.tables import named, priced, read_item_names, read_item_prices, table_path
+from pricebook.sources.tables import named, priced, read_item_names, read_item_prices, read_table, table_path
 from pricebook.session import output_root
 from pricebook.sources import text_sink
 
@@ -153,6 +153,10 @@ def full_price_report_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.full_price_report_exact(_names(spark, tables_dir), _prices(spark, tables_dir))
 
 
+def item_price_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.item_price_summary(_names(spark, tables_dir), _prices(spark, tables_dir))
+
+
 # Text output ----------------------------------------------------------------------
 
 
@@ -205,6 +209,21 @@ def full_price_report_exact_job(spark: SparkSession, tables_dir: str) -> DataFra
     )
 
 
+def catalog_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feed's names and prices that the typed tables lack, added to new copies of the tables."""
+    path = new_output(spark, "catalogue-load")
+    return catalogue_jobs.catalog_load_job(
+        _feed(spark, tables_dir), read_table(spark, tables_dir, "item_names"), read_table(spark, tables_dir, "item_prices"),
+        output=path + "/tables", quarantine=path + "/quarantine",
+    )
+
+
+def feed_repair_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feed's lines, mended where possible, written as text that strict reports accept."""
+    path = new_output(spark, "feed-repair")
+    return catalogue_jobs.feed_repair_job(_feed(spark, tables_dir), output=path + "/feed", quarantine=path + "/quarantine")
+
+
 # Feed audits -------------------------------------------------------------------------
 
 
@@ -253,3 +272,15 @@ def routing_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feed_offset_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.feed_offset_check(_feed(spark, tables_dir))
+
+
+def feed_copy_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rerun_checks.feed_copy_audit(_feed(spark, tables_dir))
+
+
+def report_upgrade_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rerun_checks.report_upgrade_check(_feed(spark, tables_dir))
+
+
+def late_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rerun_checks.late_file_report(_feed(spark, tables_dir))

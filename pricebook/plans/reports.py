@@ -15,7 +15,7 @@ price_text])``; null names and null prices are ignored.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricebook.functions import modulo_shard
@@ -25,6 +25,7 @@ from pricebook.operators.ordering import (
     place_by_id,
     positions_in_order,
     reliable_checkpoint,
+    running_starts,
     weighted_order,
 )
 from pricebook.operators.records import tagged_union
@@ -140,3 +141,34 @@ def full_price_report_positions(names: DataFrame, prices: DataFrame, shards: int
         counted, ["shard", "item_id", "price"], pos="pos", chunk_rows=chunk_rows,
         num_partitions=shards, restart_by="shard", spread=1,
     ).select("shard", "pos", "item_id", "name", "price")
+
+
+def item_price_summary(names: DataFrame, prices: DataFrame) -> DataFrame:
+    """Per priced item: its name, quotes, and lowest, median, highest and usual price.
+
+    ``quotes`` counts price rows, repeats included. ``median`` is the middle
+    price, or the mean of the two middle ones; ``usual`` the most frequent
+    price, the least of equally frequent ones.
+
+    Medians are exact and no task holds an item's prices: the middle price is
+    the one whose running count in (item_id, price) order passes half.
+    """
+    counted = count_rows(priced(prices), ["item_id", "price"])
+    placed = running_starts(counted, ["item_id", "price"], "n", restart_by="item_id")
+    most = placed.groupBy("item_id").agg(F.max("n").alias("_most"))
+    start = F.col("_start") - F.col("_group_start")
+
+    def price_at(position: str) -> Column:
+        at = F.expr(position)
+        return F.max(F.when((start <= at) & (at < start + F.col("n")), F.col("price"))).cast("double")
+
+    summary = placed.join(most, "item_id").groupBy("item_id").agg(
+        F.sum("n").alias("quotes"),
+        F.count(F.lit(1)).alias("distinct_prices"),
+        F.min("price").alias("low"),
+        ((price_at("(_group_rows - 1) div 2") + price_at("_group_rows div 2")) / 2).alias("median"),
+        F.max("price").alias("high"),
+        F.min(F.when(F.col("n") == F.col("_most"), F.col("price"))).alias("usual"),
+    )
+    return summary.join(resolve_name(named(names)), "item_id", "left").select(
+        "item_id", "name", "quotes", "distinct_prices", "low", "median", "high", "usual")

@@ -31,7 +31,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
                 f"set {CHECKPOINT_DIR_CONF} to a shared folder: jobs cut lineage and "
                 "write outputs there"
             )
-        folder = tempfile.mkdtemp(prefix="pricebook-")
+        folder = tempfile.mkdtemp(prefix="catalogue-")
         spark.conf.set(CHECKPOINT_DIR_CONF, folder)
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(folder)
@@ -39,8 +39,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def output_root(spark: SparkSession) -> str:
-    """Folder under which jobs create their output folders."""
+    """Folder under which jobs create their output folders.
+
+    Its own name does not hold the word ``price``, which would mark all files in it as price files.
+    """
     folder = spark.conf.get(OUTPUT_DIR_CONF, None)
     if folder:
         return folder
-    return os.path.join(checkpoint_dir(spark).rstrip("/"), "pricebook-output")
+    return os.path.join(checkpoint_dir(spark).rstrip("/"), "catalogue-output")

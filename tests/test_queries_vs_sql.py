@@ -21,7 +21,7 @@ JOBS = [
     "full_price_report_exact_job", "feed_quarantine", "feed_file_summary",
     "feed_item_price_lists", "orphan_prices", "unpriced_items", "name_conflicts",
     "shared_names", "routing_audit", "feed_offset_check", "item_price_history",
-    "late_files",
+    "late_files", "feed_copy_audit", "item_price_summary", "catalog_load_job",
 ]
 
 
