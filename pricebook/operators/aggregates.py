@@ -39,13 +39,6 @@ def sorted_price_set(prices: DataFrame) -> DataFrame:
     )
 
 
-def explode_prices(sets: DataFrame) -> DataFrame:
-    """One row per member of each price set with its 0-based position."""
-    return sets.select(
-        "item_id", F.posexplode("prices").alias("pos", "price")
-    ).select("item_id", F.col("pos").cast("bigint").alias("pos"), "price")
-
-
 def item_price_lists(names: DataFrame, prices: DataFrame) -> DataFrame:
     """Per priced item: its chosen name and its ascending set of distinct prices."""
     chosen = resolve_name(named(names))

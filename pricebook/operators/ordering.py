@@ -208,6 +208,17 @@ def secondary_sort(prices: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS,
     ).select("item_id", "pos_in_item", "price")
 
 
+def price_positions(prices: DataFrame) -> DataFrame:
+    """Each item's distinct prices with ``pos``, their 0-based place in the item's ascending set.
+
+    The same rows as exploding the sorted sets, but no set is ever put
+    together: a place is a running count in (item_id, price) order.
+    """
+    placed = running_starts(
+        priced(prices).distinct().withColumn("_one", F.lit(1)), ["item_id", "price"], "_one", restart_by="item_id")
+    return placed.select("item_id", (F.col("_start") - F.col("_group_start")).alias("pos"), "price")
+
+
 def place_by_id(df: DataFrame, partition: str | Column, num_partitions: int) -> DataFrame:
     """Send each row to the output partition named by an integer column."""
     return df.repartitionById(num_partitions, partition)

@@ -115,7 +115,7 @@ def sorted_price_set(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def explode_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return aggregates.explode_prices(aggregates.sorted_price_set(_prices(spark, tables_dir)))
+    return ordering.price_positions(_prices(spark, tables_dir))
 
 
 def label_by_first_row(spark: SparkSession, tables_dir: str) -> DataFrame:
