@@ -15,14 +15,11 @@ from pricebook.sources.feed import read_feed_lines
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas")
 
-# Jobs built on running sums over a balanced total order (ordered layouts,
-# positions, price history): their plans carry a single-partition window over
-# a table of one row per partition (the sums of the partitions before each),
-# and nothing else in one task.
-WEIGHTED_LAYOUT = {
-    "global_sort", "secondary_sort", "full_price_report", "full_price_report_exact",
-    "write_sharded_kv_text", "item_price_history",
-}
+# Running sums over a balanced total order (ordered layouts, positions, price
+# history) put a table of one row per partition through a single task: the
+# sums of the partitions before each. Nothing else may go there.
+PARTITION_TABLE = {"_part", "_rows"}
+SINGLE_TASK = re.compile(r"Input \[\d+\]: \[([^\]]*)\]\nArguments: SinglePartition")
 
 PLANNED = [
     "scan_lines", "scan_with_source", "route_by_path", "validate_lines", "parse_names",
@@ -32,7 +29,7 @@ PLANNED = [
     "distinct_price_report", "full_price_report", "full_price_report_exact",
     "feed_file_summary", "feed_item_price_lists", "orphan_prices", "unpriced_items",
     "name_conflicts", "shared_names", "routing_audit", "feed_offset_check", "item_price_history",
-    "late_files",
+    "late_files", "feed_copy_audit", "item_price_summary",
 ]
 
 
@@ -48,8 +45,10 @@ def test_plan_has_no_python_and_no_single_task_stage(spark, sf_small, job):
     text = plan_text(getattr(on_tables, job)(spark, sf_small))
     for node in PYTHON_NODES:
         assert node not in text
-    if job not in WEIGHTED_LAYOUT:
-        assert "SinglePartition" not in text
+    inputs = SINGLE_TASK.findall(text)
+    assert len(inputs) == text.count("Arguments: SinglePartition")
+    for columns in inputs:
+        assert set(re.findall(r"(\w+)#", columns)) == PARTITION_TABLE
 
 
 def test_price_scan_is_pruned_and_filtered(spark, sf_small):
