@@ -39,9 +39,11 @@ def _sampled(sets: np.ndarray, rows: np.ndarray, sizes: np.ndarray, path: np.nda
     return rows[taken], mix(h[taken] + path[rows][taken])
 
 
-def _unique(hashes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.lexsort((hashes, rows))
-    hashes, rows = hashes[order], rows[order]
+def _unique(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's different shingles in order, and the text of each; ``first`` has the texts' first shingles."""
+    for start, end in zip(first[:-1].tolist(), first[1:].tolist()):
+        hashes[start:end].sort()
+    rows = np.repeat(np.arange(len(first) - 1), np.diff(first))
     keep = np.ones(len(rows), dtype=bool)
     keep[1:] = (rows[1:] != rows[:-1]) | (hashes[1:] != hashes[:-1])
     return hashes[keep], rows[keep]
@@ -57,11 +59,11 @@ def _summaries(width: int, runs: int):
         for batch in pieces(batches, "text"):
             n = batch.num_rows
             hashes, first = shingles(words(batch.column("text")), width)
-            sets, rows = _unique(hashes, np.repeat(np.arange(n), np.diff(first)))
+            sets, rows = _unique(hashes, first)
             sizes = np.bincount(rows, minlength=n)
-            totals = [np.zeros(n, dtype=np.uint64) for _ in range(2)]
-            for k, total in enumerate(totals):
-                np.add.at(total, rows, mix(sets + np.uint64(k)))
+            ends = np.concatenate(([0], np.cumsum(sizes)))
+            sums = [np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(sets + np.uint64(k))))) for k in range(2)]
+            totals = [np.diff(s[ends]) for s in sums]
             found = [_sampled(sets, rows, sizes, np.full(n, mix(np.array([r + 1], dtype=np.uint64))[0])) for r in range(runs)]
             at, paths = (np.concatenate(x) for x in zip(*found))
             order = np.argsort(at, kind="stable")
@@ -76,7 +78,7 @@ def _sets(width: int):
         for batch in pieces(batches, "text"):
             hashes, first = shingles(words(batch.column("text")), width)
             # Half a hash tells the shingles of two texts apart well enough to count the common ones.
-            sets, rows = _unique((hashes >> np.uint64(32)).astype(np.uint32), np.repeat(np.arange(batch.num_rows), np.diff(first)))
+            sets, rows = _unique((hashes >> np.uint64(32)).astype(np.uint32), first)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), _lists(sets.view(np.int32), rows, batch.num_rows)], names=["doc_id", "shingles"])
     return of
 
@@ -100,12 +102,16 @@ def _compared(threshold: float):
         copies = np.array([p[1] for p in part], dtype=np.int64)
         side = np.array([p[2] for p in part], dtype=np.int64)
         sizes = np.array([len(p[3]) for p in part], dtype=np.int64)
-        _, known = np.unique(np.concatenate([p[3] for p in part]), return_inverse=True)
-        rows = np.repeat(np.arange(len(part)), sizes)
+        _, known, uses = np.unique(np.concatenate([p[3] for p in part]), return_inverse=True, return_counts=True)
+        # A shingle that only one set has adds nothing to what two sets share.
+        common = uses > 1
+        n_common, in_two = int(common.sum()), common[known]
+        rows = np.repeat(np.arange(len(part)), sizes)[in_two]
+        known = (np.cumsum(common) - 1)[known[in_two]]
         shared = np.zeros((len(part), len(part)), dtype=np.float32)
-        for at in range(0, int(known.max()) + 1, 1 << 15):  # a bounded slice of shingles at a time
+        for at in range(0, n_common, 1 << 15):  # a bounded slice of shingles at a time
             in_slice = (known >= at) & (known < at + (1 << 15))
-            there = np.zeros((len(part), min(1 << 15, int(known.max()) + 1 - at)), dtype=np.float32)
+            there = np.zeros((len(part), min(1 << 15, n_common - at)), dtype=np.float32)
             there[rows[in_slice], known[in_slice] - at] = 1
             shared += there @ there.T
         similar = shared >= threshold * (sizes[:, None] + sizes[None, :] - shared) - 1e-3
