@@ -2,8 +2,10 @@
 
 In every run each set of shingles samples a few of its own, by a hash that all
 sets share, and goes into one bucket for each. Similar sets share most shingles,
-so they nearly always meet. Small buckets are compared pair by pair; the sets of
-a large one sample again, with the path so far in the hash, and split further.
+so they nearly always meet. Small buckets are compared pair by pair. In a large one
+every set is first compared with one pivot. Sets similar to the pivot are joined
+through it, so if few others are left, only those still meet all the rest.
+Otherwise the sets sample again, with the path so far in the hash, and split further.
 Five runs miss a pair at the threshold less than once in a thousand.
 
 Texts with equal shingle sets are one class from the start and travel as one set.
@@ -15,6 +17,7 @@ similar to nothing; a text of under five words has one shingle, all its words.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -184,11 +187,38 @@ def _in_parts(groups: DataFrame, sets: DataFrame, threshold: float) -> DataFrame
         "grp", "doc_id", "copies", "own", "explode(sequence(0, blocks - 1)) AS other")
     keyed = dealt.selectExpr(
         "xxhash64(grp, least(own, other), greatest(own, other)) AS part", "doc_id", "copies", "CAST(own > other AS INT) AS side")
+    return _compare(keyed, sets, threshold)
+
+
+def _compare(keyed: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     # Ordering by part brings its sets together without holding more than one part.
     together = keyed.join(sets, "doc_id").repartition("part").sortWithinPartitions("part")
     return together.mapInArrow(_compared(threshold), "doc_id bigint, links bigint, partner bigint")
 
 
+def _around_pivots(large: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Large buckets with their ``pivot``, whether each member is ``near`` it, and how many are not (``apart``)."""
+    pivots = large.groupBy("path").agg(F.min("doc_id").alias("pivot"))
+    asked = large.join(pivots, "path")
+    # Buckets of near copies have mostly the same members and pivot: each pair is compared once.
+    pairs = asked.select("doc_id", "pivot").distinct().join(sets, "doc_id").join(
+        sets.select(F.col("doc_id").alias("pivot"), F.col("shingles").alias("others")), "pivot")
+    shared = "size(array_intersect(shingles, others))"
+    near = pairs.selectExpr(
+        "doc_id", "pivot", f"{shared} >= {threshold} * (size(shingles) + size(others) - {shared}) - 1e-3 AS near").checkpoint()
+    judged = asked.join(near, ["doc_id", "pivot"])
+    return judged.join(judged.groupBy("path").agg(F.count_if(~F.col("near")).alias("apart")), "path").checkpoint()
+
+
+def _few_apart(judged: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Compare the few members that are not near their bucket's pivot with all others of the bucket."""
+    few = judged.where(f"apart BETWEEN 1 AND {SMALL_BUCKET}").withColumn("blocks", F.expr(f"CAST(ceil(count / {BLOCK_SETS}) AS INT)"))
+    everyone = few.selectExpr("path", "CAST(pmod(xxhash64(doc_id, 3), blocks) AS INT) AS block", "doc_id", "1 AS side")
+    apart = few.where("NOT near").selectExpr("path", "explode(sequence(0, blocks - 1)) AS block", "doc_id", "0 AS side")
+    keyed = everyone.unionByName(apart).selectExpr("xxhash64(path, block) AS part", "doc_id", "1L AS copies", "side")
+    return _compare(keyed, sets, threshold)
+
+
 def similar_texts(docs: DataFrame, threshold: float = 0.8, width: int = 5, runs: int = RUNS) -> DataFrame:
     """One row per row of ``docs (doc_id, text)``: ``doc_id, class_id, n_links``.
 
@@ -208,17 +238,22 @@ def similar_texts(docs: DataFrame, threshold: float = 0.8, width: int = 5, runs:
     once = _small_groups(buckets, threshold)
     needed = once.select(F.explode("ids").alias("doc_id")).unionByName(buckets.where(LARGE).select("doc_id")).distinct()
     sets = base.join(needed, "doc_id").mapInArrow(_sets(width), "doc_id bigint, shingles array<int>").checkpoint()
-    for _ in range(SPLITS):
+    pairs = lambda links: links.select(F.col("doc_id").alias("a"), F.col("partner").alias("b"))
+    links = []
+    for level in range(SPLITS + 1):
         large = buckets.where(LARGE)
         if large.isEmpty():
             break
-        buckets = met(large.join(sets, "doc_id").select("path", "doc_id", "shingles").mapInArrow(
-            _split, "path bigint, doc_id bigint, size bigint").distinct())
-        once = once.unionByName(_small_groups(buckets, threshold))
+        judged = _around_pivots(large, sets, threshold)
+        links += [judged.where("near").select(F.col("doc_id").alias("a"), F.col("pivot").alias("b")), pairs(_few_apart(judged, sets, threshold))]
+        buckets = judged.where(F.col("apart") > SMALL_BUCKET).select("path", "doc_id", "size", "count")
+        if level < SPLITS:
+            buckets = met(buckets.join(sets, "doc_id").select("path", "doc_id", "shingles").mapInArrow(
+                _split, "path bigint, doc_id bigint, size bigint").distinct())
+            once = once.unionByName(_small_groups(buckets, threshold))
     groups = once.distinct().selectExpr("xxhash64(ids) AS grp", "explode(ids) AS doc_id", "1L AS copies", "size(ids) AS members").unionByName(
         buckets.where(LARGE).selectExpr("path AS grp", "doc_id", "1L AS copies", "count AS members"))
-    links = _in_parts(groups, sets, threshold)
-    joined = connected(links.select(F.col("doc_id").alias("a"), F.col("partner").alias("b")))
+    joined = connected(reduce(DataFrame.unionByName, links, pairs(_in_parts(groups, sets, threshold))))
 
     inside = joined.join(firsts, joined.node == firsts.doc_id).select("component", "doc_id", "copies")
     sizes = inside.groupBy("component").agg(F.count("*").alias("members"))

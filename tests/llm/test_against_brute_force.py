@@ -103,8 +103,24 @@ def edited(spark):
     return dict(enumerate(out)), spark.createDataFrame(list(enumerate(out)), "doc_id bigint, text string")
 
 
-def test_similar_texts_lose_no_link(edited):
-    texts, docs = edited
+@pytest.fixture(scope="module")
+def crowd(spark):
+    """Made-up texts: hundreds of edits of one text, each ninth with another second half."""
+    rng = random.Random(3)
+    out: list[str] = []
+    for i in range(400):
+        words = [f"w{k}" for k in range(120)]
+        for _ in range(rng.randrange(5)):
+            words[rng.randrange(120)] = f"x{rng.randrange(10**6)}"
+        if i % 9 == 0:
+            words[60:] = [f"y{rng.randrange(10**6)}" for _ in range(60)]
+        out.append(" ".join(words))
+    return dict(enumerate(out)), spark.createDataFrame(list(enumerate(out)), "doc_id bigint, text string")
+
+
+@pytest.mark.parametrize("group", ["edited", "crowd"])
+def test_similar_texts_lose_no_link(request, group):
+    texts, docs = request.getfixturevalue(group)
     sets = {}
     for doc, text in texts.items():
         words = text.split()
