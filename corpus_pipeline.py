@@ -40,7 +40,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def sample_to_targets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    drawn = mix_sources(docs).where("kept").select("doc_id")
+    """Each document as often as the mix asks for."""
+    drawn = mix_sources(docs).where("kept").select("doc_id", F.expr("explode(sequence(1L, copies))"))
     return docs.join(drawn, "doc_id").select(*docs.columns)
 
 

@@ -2,12 +2,13 @@
 
 Tokens are summed by source, language and topic. The table of sums is raked:
 each pass scales it to the target shares of one dimension after another, until
-all three agree. A document is then sampled with the probability that its cell's
-weight asks for, by a hash of its id, so a rerun keeps the same documents.
+all three agree. A document then comes as often as its cell's weight asks for: the
+whole part of that number for certain, the rest by a hash of its id, so a rerun
+draws the same documents.
 
 Topics come from k-means over all documents' word profiles. Null sources and
-languages count as values of their own; null texts have no tokens and are kept
-with their cell's probability.
+languages count as values of their own; null texts have no tokens and are drawn
+as often as the others of their cell.
 """
 
 from __future__ import annotations
@@ -61,31 +62,38 @@ def rake(cells: DataFrame, targets: dict[str, dict[str, float]], temper: float =
     """``cells (source, lang, topic, tokens)`` with ``weight``, whose sums follow the targets of every dimension.
 
     ``targets`` gives weights by dimension and value; values that a given dimension leaves out get none.
+    The other dimensions are evened out first, and then all is scaled to the given ones: held together,
+    a source with topics of its own would put a whole topic's weight on a few stray documents.
     """
+    given = [d for d in DIMENSIONS if d in targets]
+    evened = [d for d in DIMENSIONS if d not in targets]
+    passes = [dims for dims in (evened, given) if dims for _ in range(rounds)]
     for d in DIMENSIONS:
         cells = cells.withColumn(f"_{d}", _shares(d, targets.get(d), temper))
     cells = cells.withColumn("weight", F.col("tokens").cast("double")).checkpoint()
-    for step in range(rounds):
-        for d in DIMENSIONS:
+    for step, dims in enumerate(passes):
+        for d in dims:
             total = F.expr(f"sum(weight) OVER (PARTITION BY {d})")
             cells = cells.withColumn("weight", F.when(total > 0, F.col("weight") * F.col(f"_{d}") / total).otherwise(0.0))
-        if step % 4 == 3 or step == rounds - 1:
+        if step % 4 == 3 or step == len(passes) - 1:
             cells = cells.checkpoint()
     return cells.drop(*(f"_{d}" for d in DIMENSIONS))
 
 
 def mix_sources(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, temper: float = TEMPER, topics: int = TOPICS, whole: float = 0.25, seed: int = 1) -> DataFrame:
-    """``doc_id, source, lang, topic, n_tokens, probability, kept`` for ``docs (doc_id, text, source, lang)``.
+    """``doc_id, source, lang, topic, n_tokens, probability, kept, copies`` for ``docs (doc_id, text, source, lang)``.
 
     Without ``targets``, each dimension's shares are evened out: tokens to the
-    power ``temper``. Cells of greatest need keep all their documents: the ones
-    that hold ``whole`` of all tokens, and so may stay short of their target.
+    power ``temper``. ``copies`` says how often a document comes in the mix, on
+    average in proportion to its cell's need. The cells of greatest need that hold
+    ``whole`` of the tokens asked for keep all their documents and repeat them as
+    needed; with 0, none is repeated and the others are thinned out instead.
     """
     checkpoint_dir(docs.sparkSession)
     rows = docs.select("doc_id", "source", "lang", profile(F.coalesce("text", F.lit(""))).alias("p")).selectExpr(
         "doc_id", "source", "lang", "CAST(p[0] AS BIGINT) AS n_tokens", f"slice(p, 2, {PROFILE}) AS p").checkpoint()
     if rows.isEmpty():
-        return rows.selectExpr("doc_id", "source", "lang", "0 AS topic", "n_tokens", "1.0D AS probability", "true AS kept")
+        return rows.selectExpr("doc_id", "source", "lang", "0 AS topic", "n_tokens", "1.0D AS probability", "true AS kept", "1L AS copies")
     # A topic is what sets a text apart from others in its language.
     means = rows.groupBy("lang").agg(F.array(*(F.avg(F.col("p")[i]) for i in range(PROFILE))).alias("mean"))
     apart = rows.join(means.withColumnRenamed("lang", "_lang"), F.col("lang").eqNullSafe(F.col("_lang"))).select(
@@ -100,7 +108,9 @@ def mix_sources(docs: DataFrame, targets: dict[str, dict[str, float]] | None = N
     placed = placed.drop("features").withColumn("_cell", F.to_json(F.struct(*DIMENSIONS)))
     cells = placed.groupBy("_cell", *DIMENSIONS).agg(F.sum("n_tokens").alias("tokens"))
     weighed = rake(cells, targets or {}, temper).withColumn("need", F.col("weight") / F.greatest("tokens", F.lit(1)))
-    level = weighed.agg(F.expr(f"percentile(need, {1 - whole}, greatest(tokens, 1))")).first()[0] or 1.0
+    level = weighed.where("need > 0").agg(F.expr(f"percentile(need, {1 - whole}, tokens)")).first()[0] or 1.0
     drawn = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 32)) / float(1 << 32)
-    return placed.join(weighed.select("_cell", F.least(F.lit(1.0), F.col("need") / level).alias("probability")), "_cell").select(
-        "doc_id", "source", "lang", "topic", "n_tokens", "probability", (drawn < F.col("probability")).alias("kept"))
+    return placed.join(weighed.select("_cell", (F.col("need") / level).alias("_times")), "_cell").withColumn(
+        "copies", F.ceil(F.col("_times") - drawn)).select(
+        "doc_id", "source", "lang", "topic", "n_tokens", F.least(F.lit(1.0), "_times").alias("probability"),
+        (F.col("copies") > 0).alias("kept"), "copies")

@@ -108,5 +108,5 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's sampling probability after raking sources, languages and topics, and whether it is drawn."""
+    """Every document's sampling probability after raking sources, languages and topics, and how often it is drawn."""
     return mix_sources(read_table(spark, tables_dir, "documents"))
