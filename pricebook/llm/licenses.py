@@ -67,7 +67,7 @@ def _searcher(notices: tuple[str, ...]):
     for seed, uses in seeds.items():
         automaton.add_word(seed, (len(seed), uses))
     automaton.make_automaton()
-    exact = [regex.compile(f"(?b)(?<![^ ])(?:{regex.escape(n, literal_spaces=True)}){{e<={allowed_edits(n)}}}(?![^ ])") for n in notices]
+    exact = [regex.compile(f"(?b)(?<![^ \\n])(?:{regex.escape(n, literal_spaces=True)}){{e<={allowed_edits(n)}}}(?![^ \\n])") for n in notices]
     return automaton, exact
 
 
