@@ -8,7 +8,8 @@ draws the same documents.
 
 Topics come from k-means over all documents' word profiles. Null sources and
 languages count as values of their own; null texts have no tokens and are drawn
-as often as the others of their cell.
+as often as the others of their cell. A cell without tokens shifts no share, so all
+its documents stay, unless the targets leave out its source, language or topic.
 """
 
 from __future__ import annotations
@@ -59,7 +60,7 @@ def _shares(dimension: str, targets: dict[str, float] | None, temper: float) ->
 
 
 def rake(cells: DataFrame, targets: dict[str, dict[str, float]], temper: float = TEMPER, rounds: int = ROUNDS) -> DataFrame:
-    """``cells (source, lang, topic, tokens)`` with ``weight``, whose sums follow the targets of every dimension.
+    """``cells (source, lang, topic, tokens)`` with ``wanted`` and ``weight``, whose sums follow the targets of every dimension.
 
     ``targets`` gives weights by dimension and value; values that a given dimension leaves out get none.
     The other dimensions are evened out first, and then all is scaled to the given ones: held together,
@@ -77,7 +78,8 @@ def rake(cells: DataFrame, targets: dict[str, dict[str, float]], temper: float =
             cells = cells.withColumn("weight", F.when(total > 0, F.col("weight") * F.col(f"_{d}") / total).otherwise(0.0))
         if step % 4 == 3 or step == len(passes) - 1:
             cells = cells.checkpoint()
-    return cells.drop(*(f"_{d}" for d in DIMENSIONS))
+    shares = [f"_{d}" for d in DIMENSIONS]
+    return cells.withColumn("wanted", F.least(*shares) > 0).drop(*shares)
 
 
 def mix_sources(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, temper: float = TEMPER, topics: int = TOPICS, whole: float = 0.25, seed: int = 1) -> DataFrame:
@@ -110,7 +112,8 @@ def mix_sources(docs: DataFrame, targets: dict[str, dict[str, float]] | None = N
     weighed = rake(cells, targets or {}, temper).withColumn("need", F.col("weight") / F.greatest("tokens", F.lit(1)))
     level = weighed.where("need > 0").agg(F.expr(f"percentile(need, {1 - whole}, tokens)")).first()[0] or 1.0
     drawn = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 32)) / float(1 << 32)
-    return placed.join(weighed.select("_cell", (F.col("need") / level).alias("_times")), "_cell").withColumn(
+    times = F.when(F.col("tokens") == 0, F.col("wanted").cast("double")).otherwise(F.col("need") / level)
+    return placed.join(weighed.select("_cell", times.alias("_times")), "_cell").withColumn(
         "copies", F.ceil(F.col("_times") - drawn)).select(
         "doc_id", "source", "lang", "topic", "n_tokens", F.least(F.lit(1.0), "_times").alias("probability"),
         (F.col("copies") > 0).alias("kept"), "copies")

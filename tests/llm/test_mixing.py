@@ -23,3 +23,11 @@ def test_drawn_tokens_follow_skewed_targets(spark, whole):
     assert tokens["b"] / sum(tokens.values()) == pytest.approx(TARGETS["b"], abs=0.04)
     most = mixed.agg(F.max("copies")).first()[0]
     assert 1 < most < 30 if whole else most == 1
+
+
+def test_cells_without_tokens_stay(spark):
+    """Unless the targets leave out their source."""
+    rows = [(i, f"one two three {i}", "en", "a") for i in range(20)] + [(20, None, "en", "b"), (21, "", None, "a"), (22, "!", "en", "c")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string")
+    copies = {r.doc_id: r.copies for r in mix_sources(docs, {"source": TARGETS}).collect()}
+    assert [copies[i] for i in (20, 21, 22)] == [1, 1, 0]
