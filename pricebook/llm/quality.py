@@ -17,17 +17,20 @@ from pyspark.sql import functions as F
 
 from pricebook.session import checkpoint_dir
 
-#: Chi-square of five degrees of freedom at one in a million.
-CUTOFF = 35.9
+#: Rejects marked-up, run-together and capitalised texts, and hardly more clean ones than a far higher cutoff.
+CUTOFF = 50.0
 CORE_SHARE = 0.75
 #: Makes the core's covariance that of all rows, for five normal dimensions.
 CORE_SCALE = 1.48
 LEAST_GROUP = 50
 STEPS = 3
 SPACES = " \t\n\x0b\f\r"
-#: Smallest spread a statistic may have: below it, differences mean nothing.
-LEAST_SPREAD = {"f0": 0.05, "f1": 0.08, "f2": 0.05, "f3": 0.05, "f4": 0.08}
-NAMES = tuple(LEAST_SPREAD)
+#: Variance that each statistic has by chance in a text of this length: no group's spread counts as less.
+#: A repeat is at least six words at once, which makes its share vary six times as much.
+NOISE = {"f0": "0.25D / greatest(word_chars, 1)", "f1": "1.5D / greatest(n_words, 1)", "f2": "0.25D / greatest(n_words, 1)",
+         "f3": "0.25D / greatest(word_chars, 1)", "f4": "0.25D / greatest(word_chars, 1)"}
+NAMES = tuple(NOISE)
+LENGTHS = ("n_words", "word_chars")
 CENTRE = [f"m_{a}" for a in NAMES]
 FACTORS = [f"w_{i}_{j}" for i in range(len(NAMES)) for j in range(i + 1)]
 
@@ -73,7 +76,8 @@ def _estimates(rows: DataFrame) -> DataFrame:
     """Centre ``m_*`` and whitening factors ``w_*`` of each group: the inverse of the covariance's Cholesky factor."""
     table = rows.groupBy("_group").agg(
         F.count("*").alias("n"), *(F.avg(a).alias(f"m_{a}") for a in NAMES),
-        *(F.covar_pop(a, b).alias(f"c_{a}_{b}") for i, a in enumerate(NAMES) for b in NAMES[: i + 1]))
+        *(F.avg(F.expr(e)).alias(f"e_{a}") for a, e in NOISE.items()),
+        *((CORE_SCALE * F.covar_pop(a, b)).alias(f"c_{a}_{b}") for i, a in enumerate(NAMES) for b in NAMES[: i + 1]))
     for i, a in enumerate(NAMES):
         row = {}
         for j, b in enumerate(NAMES[:i]):
@@ -81,7 +85,7 @@ def _estimates(rows: DataFrame) -> DataFrame:
             table = table.withColumn(f"l_{i}_{j}", rest * F.col(f"w_{j}_{j}"))
             row[j] = F.col(f"l_{i}_{j}")
         left = F.col(f"c_{a}_{a}") - sum((v * v for v in row.values()), F.lit(0.0))
-        table = table.withColumn(f"w_{i}_{i}", 1 / F.sqrt(F.greatest(left, F.lit(0.0)) + LEAST_SPREAD[a] ** 2))
+        table = table.withColumn(f"w_{i}_{i}", 1 / F.sqrt(F.greatest(left, f"e_{a}")))
         table = table.withColumns({
             f"w_{i}_{j}": -F.col(f"w_{i}_{i}") * sum((row[k] * F.col(f"w_{k}_{j}") for k in range(j, i)), F.lit(0.0))
             for j in range(i)})
@@ -107,15 +111,18 @@ def reject_outliers(docs: DataFrame, judged: Column | None = None, cutoff: float
     group = F.to_json(F.struct("lang", "source")).alias("_group")
     vectors = base.select(*kept, group, judged.alias("_judged"), *_vector()).checkpoint()
 
-    core = vectors.where("_judged").select("_group", *NAMES)
+    core = vectors.where("_judged").select("_group", *LENGTHS, *NAMES)
     # One more copy of each row under a group of all rows serves small groups.
     spread = core.withColumn("_group", F.explode(F.array("_group", F.lit("*"))))
     middle = spread.groupBy("_group").agg(
-        F.count("*").alias("n"), *(F.percentile_approx(a, 0.5, 1000).alias(f"m_{a}") for a in NAMES))
-    estimates = middle.withColumns({
-        w: F.lit(1 / (2 * LEAST_SPREAD[NAMES[int(w[2])]]) if w[2] == w[4] else 0.0) for w in FACTORS})
+        F.count("*").alias("n"), *(F.percentile_approx(a, [0.25, 0.5, 0.75], 1000).alias(f"q_{a}") for a in NAMES),
+        *(F.avg(F.expr(e)).alias(f"e_{a}") for a, e in NOISE.items()))
+    # Half of a normal distribution lies within 1.35 standard deviations around its middle.
+    width = {a: F.greatest((F.col(f"q_{a}")[2] - F.col(f"q_{a}")[0]) / 1.35, F.sqrt(f"e_{a}")) for a in NAMES}
+    estimates = middle.select("_group", "n", *(F.col(f"q_{a}")[1].alias(f"m_{a}") for a in NAMES), *(
+        (1 / width[NAMES[int(w[2])]] if w[2] == w[4] else F.lit(0.0)).alias(w) for w in FACTORS))
     for _ in range(STEPS):
-        far = spread.join(estimates, "_group").select("_group", *NAMES, _distance().alias("d"))
+        far = spread.join(estimates, "_group").select("_group", *LENGTHS, *NAMES, _distance().alias("d"))
         limits = far.groupBy("_group").agg(F.percentile_approx("d", CORE_SHARE, 1000).alias("limit"))
         estimates = _estimates(far.join(limits, "_group").where("d <= limit"))
     own = estimates.where((F.col("n") >= CORE_SHARE * LEAST_GROUP) & (F.col("_group") != "*"))
@@ -124,5 +131,5 @@ def reject_outliers(docs: DataFrame, judged: Column | None = None, cutoff: float
     groups = vectors.select("_group").distinct().join(own.drop("n"), "_group", "left").join(
         whole.select(*(F.col(c).alias(f"_{c}") for c in CENTRE + FACTORS)), F.lit(True), "left")
     chosen = groups.select("_group", *(F.coalesce(c, f"_{c}").alias(c) for c in CENTRE + FACTORS))
-    measured = vectors.join(chosen, "_group", "left").withColumn("d", _distance() / CORE_SCALE)
+    measured = vectors.join(chosen, "_group", "left").withColumn("d", _distance())
     return measured.select(*kept, F.sqrt("d").alias("distance"), F.coalesce(F.col("d") > cutoff, F.lit(False)).alias("outlier"))
