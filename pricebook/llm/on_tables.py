@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from pricebook.llm.licenses import find_licenses
 from pricebook.llm.mixing import mix_sources
 from pricebook.llm.packing import pack_documents
+from pricebook.llm.phrases import collocations
 from pricebook.llm.quality import reject_outliers
 from pricebook.llm.repeated_passages import remove_repeated_passages
 from pricebook.llm.similar_texts import similar_texts
 from pricebook.llm.token_files import read_token_files, write_token_files
+from pricebook.llm.top_scores import top_scores
 from pricebook.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from pricebook.llm.web_archive import all_captures, base32_sha1, read_captures, write_archives, write_index
 from pricebook.session import output_root
@@ -110,3 +112,13 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's sampling probability after raking sources, languages and topics, and how often it is drawn."""
     return mix_sources(read_table(spark, tables_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 other vectors with the greatest inner product, for every twentieth vector."""
+    return top_scores(read_table(spark, tables_dir, "embeddings"), F.col("id") % 20 == 0)
+
+
+def fixed_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of two to four words in every language."""
+    return collocations(read_table(spark, tables_dir, "documents"))
