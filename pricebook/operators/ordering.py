@@ -74,45 +74,45 @@ def running_starts(rows: DataFrame, order: Sequence[str | Column], weight: str,
     """``rows`` with ``_start``, the sum of ``weight`` over every row before it in ``order``.
 
     ``rows`` is distinct on ``order``, so a range partitioning of it is
-    balanced. The partitioning is checkpointed, a running sum runs inside each
-    partition, and a table of one row per partition supplies the sums of the
-    partitions before it; ``_total`` is the sum over all rows. No step holds
+    balanced. A running sum is taken inside each partition and stored in the
+    checkpoint folder; a table of one row per partition supplies the sums of the
+    partitions before it. ``_total`` is the sum over all rows. No step holds
     more than one partition's rows or orders rows in a single task.
 
     With ``restart_by`` (the leading column of ``order``), ``_group_start`` is
     the ``_start`` of that column's first row, so ``_start - _group_start``
-    restarts from 0 in each group.
+    restarts from 0 in each group. Only a partition's first group can have begun
+    earlier, and the table of partitions says where.
     """
     parts_out = num_partitions or shuffle_partitions(rows)
     key = _cols(order)
-    ranged = reliable_checkpoint(
-        range_sorted(rows, key, parts_out).withColumn("_part", F.spark_partition_id())
-    )
-    before_part = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    everything = Window.partitionBy(F.lit(0))
+    in_part = Window.partitionBy("_part")
+    local = range_sorted(rows, key, parts_out).withColumn("_part", F.spark_partition_id()).withColumn(
+        "_local", F.coalesce(F.sum(weight).over(in_part.orderBy(*key).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).cast("bigint"))
+    if restart_by:
+        local = local.withColumn("_group_local", F.min("_local").over(Window.partitionBy("_part", restart_by)))
+    stored = reliable_checkpoint(local)
+
     # One row per partition: a size bounded by the partition count.
-    part_starts = (
-        ranged.groupBy("_part")
-        .agg(F.sum(weight).alias("_rows"))
-        .select(
-            "_part",
-            F.coalesce(F.sum("_rows").over(before_part), F.lit(0)).cast("bigint").alias("_part_start"),
-            F.sum("_rows").over(everything).cast("double").alias("_total"),
-        )
-    )
-    before_in_part = Window.partitionBy("_part").orderBy(*key).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    placed = (
-        ranged.withColumn("_local", F.coalesce(F.sum(weight).over(before_in_part), F.lit(0)))
-        .join(F.broadcast(part_starts), "_part")
-        .withColumn("_start", (F.col("_part_start") + F.col("_local")).cast("bigint"))
-        .drop("_part", "_local", "_part_start")
-    )
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    ends = [F.max(F.col("_local") + F.col(weight)).alias("_rows")]
     if restart_by:
-        firsts = placed.groupBy(restart_by).agg(F.min("_start").alias("_group_start"), F.sum(weight).alias("_group_rows"))
-        placed = placed.join(firsts, restart_by)
-    return placed
+        ends += [F.min(restart_by).alias("_first"), F.max(restart_by).alias("_last"), F.max("_group_local").alias("_last_local")]
+    parts = stored.groupBy("_part").agg(*ends).select(
+        "*",
+        F.coalesce(F.sum("_rows").over(before), F.lit(0)).cast("bigint").alias("_part_start"),
+        F.sum("_rows").over(Window.partitionBy(F.lit(0))).cast("double").alias("_total"),
+    )
+    start = F.col("_part_start") + F.col("_local")
+    if not restart_by:
+        return stored.join(F.broadcast(parts.drop("_rows")), "_part").withColumn("_start", start).drop("_part", "_local", "_part_start")
+    goes_on = F.coalesce(F.lag("_last").over(Window.orderBy("_part")) == F.col("_first"), F.lit(False))
+    began = F.when(~F.col("_goes_on") | (F.col("_first") != F.col("_last")), F.col("_part_start") + F.col("_last_local"))
+    parts = parts.withColumn("_goes_on", goes_on).withColumn("_began", F.last(began, ignorenulls=True).over(before)).select(
+        "_part", "_part_start", "_total", F.when(F.col("_goes_on"), F.col("_first")).alias("_open"), "_began")
+    group_start = F.when(F.col(restart_by) == F.col("_open"), F.col("_began")).otherwise(F.col("_part_start") + F.col("_group_local"))
+    return stored.join(F.broadcast(parts), "_part").withColumns({"_start": start, "_group_start": group_start}).drop(
+        "_part", "_local", "_group_local", "_part_start", "_open", "_began")
 
 
 def weighted_order(counted: DataFrame, order: Sequence[str | Column], n: str = "n",
@@ -143,6 +143,9 @@ def weighted_order(counted: DataFrame, order: Sequence[str | Column], n: str = "
         F.floor(F.col("_start") / F.col("_total") * parts_out), F.lit(parts_out - 1)
     ).cast("int")
     if spread:
+        # As many rows as there are groups, each with partitions of its own.
+        sizes = placed.groupBy(restart_by).agg(F.sum("_chunk_n").alias("_group_rows"))
+        placed = placed.join(F.broadcast(sizes), restart_by)
         share = F.floor((F.col("_start") - F.col("_group_start")) / F.col("_group_rows") * spread)
         target = (F.col(restart_by) * spread + F.least(share, F.lit(spread - 1))).cast("int")
     laid = (

@@ -155,7 +155,7 @@ def item_price_summary(names: DataFrame, prices: DataFrame) -> DataFrame:
     """
     counted = count_rows(priced(prices), ["item_id", "price"])
     placed = running_starts(counted, ["item_id", "price"], "n", restart_by="item_id")
-    most = placed.groupBy("item_id").agg(F.max("n").alias("_most"))
+    most = placed.groupBy("item_id").agg(F.max("n").alias("_most"), F.sum("n").alias("_group_rows"))
     start = F.col("_start") - F.col("_group_start")
 
     def price_at(position: str) -> Column:

@@ -17,8 +17,9 @@ PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas"
 
 # Running sums over a balanced total order (ordered layouts, positions, price
 # history) put a table of one row per partition through a single task: the
-# sums of the partitions before each. Nothing else may go there.
-PARTITION_TABLE = {"_part", "_rows"}
+# sums of the partitions before each, and the groups that each begins and ends
+# with. Nothing else may go there.
+PARTITION_COLUMNS = {"_part", "_rows", "_first", "_last", "_part_start", "_total", "_last_local", "_goes_on"}
 SINGLE_TASK = re.compile(r"Input \[\d+\]: \[([^\]]*)\]\nArguments: SinglePartition")
 
 PLANNED = [
@@ -48,7 +49,7 @@ def test_plan_has_no_python_and_no_single_task_stage(spark, sf_small, job):
     inputs = SINGLE_TASK.findall(text)
     assert len(inputs) == text.count("Arguments: SinglePartition")
     for columns in inputs:
-        assert set(re.findall(r"(\w+)#", columns)) == PARTITION_TABLE
+        assert set(re.findall(r"(\w+)#", columns)) <= PARTITION_COLUMNS
 
 
 def test_price_scan_is_pruned_and_filtered(spark, sf_small):
