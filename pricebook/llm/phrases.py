@@ -32,6 +32,7 @@ from pricebook.session import checkpoint_dir
 
 LONGEST = 4
 SLOT_BITS = 26
+SHARES = 64
 PAGE = 1 << 15  # bits of a bitmap that one row carries
 
 _BREAK = np.zeros(256, dtype=bool)
@@ -236,8 +237,11 @@ def collocations(docs: DataFrame, least: int = 30, absorbed: int = 80, top: int
     names = words.where(F.col("n") >= least).select("id", "lang", "word")
     spelt = alone.select("phrase", F.posexplode("phrase").alias("at", "id")).join(names, "id").groupBy("phrase", "lang").agg(
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("at", "word"))), lambda w: w["word"]), " ").alias("text"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "text"))
+    best = (F.desc("score"), F.desc("a"), F.asc("text"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(*best))
+    # A language's phrases are first ranked in shares, so that none has to bring them all together.
+    in_share = F.row_number().over(Window.partitionBy("lang", F.pmod(F.xxhash64("text"), F.lit(SHARES))).orderBy(*best))
     totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
     return alone.join(spelt, "phrase").select("lang", "text", "a", "weakest.l", "weakest.r", "weakest.score").withColumn(
-        "rank", place).where(F.col("rank") <= top).join(totals, "lang").select(
+        "nth", in_share).where(F.col("nth") <= top).withColumn("rank", place).where(F.col("rank") <= top).join(totals, "lang").select(
         "lang", "rank", F.col("text").alias("phrase"), "a", "l", "r", "n", "score")
