@@ -50,7 +50,7 @@ def distinct_price_report(names: DataFrame, prices: DataFrame) -> DataFrame:
     )
 
 
-def _layout(counted: DataFrame, order: list, shards: int, spread: int, chunk_rows: int) -> DataFrame:
+def shard_layout(counted: DataFrame, order: list, shards: int, spread: int = 1, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Unfold counted rows so that shard ``k`` alone fills ``spread`` partitions from ``k * spread`` on, in order."""
     if spread < 1:
         raise ValueError(f"spread must be positive, got {spread!r}")
@@ -79,7 +79,7 @@ def full_price_report_from_counts(names: DataFrame, counted: DataFrame, shards:
         counted.join(chosen, "item_id", "inner")
         .withColumn("shard", modulo_shard("item_id", shards))
     )
-    return _layout(joined, ["item_id", "price"], shards, spread, chunk_rows).select(
+    return shard_layout(joined, ["item_id", "price"], shards, spread, chunk_rows).select(
         "shard", "item_id", "name", "price"
     )
 
@@ -122,7 +122,7 @@ def labelled_report(tagged: DataFrame, shards: int = 2, spread: int = 1, chunk_r
 def labelled_report_from_counts(counted: DataFrame, shards: int = 2, spread: int = 1, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """The exact report from records counted as ``(item_id, sort_key, payload, n)``."""
     labelled = label_counted(counted).withColumn("shard", modulo_shard("item_id", shards))
-    return _layout(labelled, exact_order(), shards, spread, chunk_rows).select("shard", "item_id", "label", "payload")
+    return shard_layout(labelled, exact_order(), shards, spread, chunk_rows).select("shard", "item_id", "label", "payload")
 
 
 def full_price_report_positions(names: DataFrame, prices: DataFrame, shards: int = 2, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
