@@ -29,18 +29,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricebook.llm.suffix_merge import repeated_stretches
-from pricebook.llm.text_batches import _powers, mix, pieces, text_bytes
+from pricebook.llm.text_batches import _BASE, _powers, mix, pieces, text_bytes
 
 WIDTH = 50
 GRAM = 16
 MERGE_BYTES = 1 << 20
+SETTLE_ROWS = 20_000
 
 
 def _anchors(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
-    """Runs of places whose strings share an anchor: row, first place, last place, hash."""
+    """Runs of places whose strings share an anchor: row, first place, last place, hash and the anchor's place."""
     n = len(data) - width + 1
     if n <= 0:
-        return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),)
+        return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64), np.zeros(0, np.int64))
     up, down = _powers(len(data) + 1)
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[: len(data)], out=sums[1:])
@@ -60,7 +61,7 @@ def _anchors(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndar
     first = np.flatnonzero(new & inside)
     last = np.append(np.flatnonzero(new[1:] | ~inside[1:]), n - 1)
     last = last[inside[last]]
-    return np.searchsorted(offsets, first, "right") - 1, first, last, grams[at[first]]
+    return np.searchsorted(offsets, first, "right") - 1, first, last, grams[at[first]], at[first]
 
 
 def _packed(bucket: np.ndarray, *values: np.ndarray) -> Iterator[tuple[int, list[np.ndarray]]]:
@@ -72,9 +73,9 @@ def _packed(bucket: np.ndarray, *values: np.ndarray) -> Iterator[tuple[int, list
 
 def _send_anchors(width: int, buckets: int):
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, "text", 1 << 20):
+        for batch in pieces(batches, "text"):
             data, offsets = text_bytes(batch.column("text"))
-            row, first, _, gram = _anchors(data, offsets, width)
+            row, first, _, gram, _ = _anchors(data, offsets, width)
             doc, start = batch.column("doc_id").to_numpy()[row], first - offsets[row]
             order = np.lexsort((doc, gram))
             gram, doc, start = gram[order], doc[order], start[order]
@@ -99,7 +100,7 @@ def _planes(values: np.ndarray, kind: str) -> bytes:
     return values.astype(kind).view(np.uint8).reshape(-1, width).T.tobytes()
 
 
-def _from_planes(data: bytes, kind: str) -> np.ndarray:
+def _from_planes(data: pa.Buffer, kind: str) -> np.ndarray:
     width = np.dtype(kind).itemsize
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(width, -1).T).view(kind).ravel()
 
@@ -113,22 +114,24 @@ def _shared(gram: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return group, (doc[starts] != doc[ends])[group] if len(gram) else new
 
 
-def _by_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[dict]]]:
+def _by_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[list[list[pa.Buffer]]]:
+    """The packed columns of each bucket's rows, as views of the batches they came in."""
     name, rows = None, []
     for batch in batches:
-        for row in batch.to_pylist():
-            if row["bucket"] != name and rows:
-                yield name, rows
+        columns = [batch.column(f) for f in _FIELDS]
+        for i, bucket in enumerate(batch.column("bucket").to_pylist()):
+            if bucket != name and rows:
+                yield rows
                 rows = []
-            name = row["bucket"]
-            rows.append(row)
+            name = bucket
+            rows.append([c[i].as_buffer() for c in columns])
     if rows:
-        yield name, rows
+        yield rows
 
 
 def _shared_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, rows in _by_bucket(batches):
-        gram, doc, start, known = (np.concatenate([_from_planes(r[f], k) for r in rows]) for f, k in zip(_FIELDS, _KINDS))
+    for rows in _by_bucket(batches):
+        gram, doc, start, known = (np.concatenate([_from_planes(r[f], k) for r in rows]) for f, k in enumerate(_KINDS))
         order = np.lexsort((doc, np.where(known == 2, 0, gram), known == 2))
         gram, doc, start, known = gram[order], doc[order], start[order], known[order]
         n = int((known < 2).sum())
@@ -138,15 +141,15 @@ def _shared_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.RecordBatch.from_arrays([pa.array(doc[kept]), pa.array(start[kept].astype(np.int32))], names=["doc_id", "start"])
 
 
-STRETCH = "bucket int, gram bigint, doc_id bigint, start int, windows int, bytes binary"
-_STRETCH = ["bucket", "gram", "doc_id", "start", "windows", "bytes"]
+STRETCH = "bucket int, gram bigint, at tinyint, doc_id bigint, start int, windows int, bytes binary"
+_STRETCH = ["bucket", "gram", "at", "doc_id", "start", "windows", "bytes"]
 
 
 def _send_stretches(width: int, buckets: int):
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
             data, offsets = text_bytes(batch.column("text"))
-            row, first, last, gram = _anchors(data, offsets, width)
+            row, first, last, gram, at = _anchors(data, offsets, width)
             wanted = batch.column("starts")
             span = np.int64(1 << 40)
             listed = np.repeat(np.arange(batch.num_rows), np.diff(wanted.offsets.to_numpy())) * span + wanted.flatten().to_numpy()
@@ -164,7 +167,7 @@ def _send_stretches(width: int, buckets: int):
             onward = np.array([least[int(gram[i]), t] == d for i, t, d in zip(chosen, texts, doc.tolist())], dtype=bool)
             spread = np.where(onward, gram[chosen], mix(doc.astype(np.int64).view(np.uint64))) % np.uint64(buckets)
             yield pa.RecordBatch.from_arrays([
-                pa.array(spread.astype(np.int32)), pa.array(gram[chosen].view(np.int64)), pa.array(doc, pa.int64()),
+                pa.array(spread.astype(np.int32)), pa.array(gram[chosen].view(np.int64)), pa.array((at - first)[chosen].astype(np.int8)), pa.array(doc, pa.int64()),
                 pa.array((first - offsets[row])[chosen].astype(np.int32)), pa.array((last - first + 1)[chosen].astype(np.int32)),
                 pa.array([t if o else None for t, o in zip(texts, onward.tolist())], pa.binary())], names=_STRETCH)
     return of
@@ -176,14 +179,33 @@ def _runs(flags: np.ndarray) -> Iterator[tuple[int, int]]:
     return zip(edges[::2].tolist(), (edges[1::2] - 1).tolist())
 
 
+def _may_share(texts: list[bytes], at: np.ndarray, anchor: np.ndarray, width: int) -> np.ndarray:
+    """Which of several different stretches may have ``width`` bytes in common with another one.
+
+    Two that do share their anchor and, to its left or to its right, at least half of the other bytes.
+    """
+    side = (width - GRAM + 1) // 2
+    sizes = np.array([len(t) for t in texts], dtype=np.int64)
+    data, starts = np.frombuffer(b"".join(texts), np.uint8), np.cumsum(sizes) - sizes
+    may = np.zeros(len(texts), dtype=bool)
+    for first in (at - side, at + GRAM):
+        rows = np.flatnonzero((first >= 0) & (first + side <= sizes))
+        key = mix(anchor[rows].astype(np.uint64))
+        for k in range(side):
+            key = key * _BASE + data[starts[rows] + first[rows] + k]
+        _, which, uses = np.unique(key, return_inverse=True, return_counts=True)
+        may[rows] |= uses[which] > 1
+    return may
+
+
 def _covered(width: int):
-    """Spans of each document that an earlier one has, from the stretches of whole buckets."""
+    """Spans of each document that an earlier one has, from stretches sorted by anchor."""
 
     def spans(doc: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (doc, start, end)], names=["doc_id", "a", "b"])
 
     def settle(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        """All stretches of one bucket."""
+        """All stretches of some anchors."""
         gram, doc, start, windows = (batch.column(c).to_numpy() for c in ("gram", "doc_id", "start", "windows"))
         codes: dict[bytes, int] = {}
         which = np.array([codes.setdefault(t, len(codes)) for t in batch.column("bytes").to_pylist()], dtype=np.int64)
@@ -197,6 +219,8 @@ def _covered(width: int):
         _, anchor, uses = np.unique(gram[first], return_inverse=True, return_counts=True)
         compared = np.flatnonzero(uses[anchor] > 1)
         compared = compared[np.argsort(anchor[compared], kind="stable")]
+        place = batch.column("at").to_numpy()[first]
+        compared = compared[_may_share([texts[i] for i in compared], place[compared].astype(np.int64), anchor[compared], width)]
         if not len(compared):
             return
         places: dict[int, list[int]] = defaultdict(list)
@@ -214,22 +238,21 @@ def _covered(width: int):
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[pa.RecordBatch] = []
-        name = None
         for batch in batches:
             known = batch.filter(batch.column("bytes").is_null())
             start = known.column("start").to_numpy().astype(np.int64)
             yield spans(known.column("doc_id").to_numpy(), start, start + known.column("windows").to_numpy() + width - 1)
             rest = batch.filter(batch.column("bytes").is_valid())
-            bucket = rest.column("bucket").to_numpy()
-            cuts = [0, *(np.flatnonzero(np.diff(bucket)) + 1).tolist(), len(bucket)]
-            for a, b in zip(cuts[:-1], cuts[1:]):
-                if a == b:
-                    continue
-                if waiting and bucket[a] != name:
-                    yield from settle(pa.concat_batches(waiting))
-                    waiting = []
-                name = bucket[a]
-                waiting.append(rest.slice(a, b - a))
+            if not rest.num_rows:
+                continue
+            gram = rest.column("gram").to_numpy()
+            before = waiting[-1].column("gram")[-1].as_py() if waiting else gram[0]
+            new = np.flatnonzero(np.diff(gram, prepend=before))
+            # All but the last anchor have all their stretches.
+            if len(new) and sum(b.num_rows for b in waiting) + new[-1] >= SETTLE_ROWS:
+                yield from settle(pa.concat_batches([*waiting, rest.slice(0, new[-1])]))
+                waiting, rest = [], rest.slice(new[-1])
+            waiting.append(rest)
         if waiting:
             yield from settle(pa.concat_batches(waiting))
     return of
@@ -268,7 +291,7 @@ def remove_repeated_passages(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     buckets = 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     every = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     base = every.where("doc_id IS NOT NULL")
-    grouped = lambda df, to, schema: df.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(to, schema)
+    grouped = lambda df, by, to, schema: df.repartition("bucket").sortWithinPartitions(by).mapInArrow(to, schema)
 
     marked = base.select("doc_id", F.md5(F.col("text").cast("binary")).alias("mark"), F.octet_length("text").alias("b")).where(F.col("b") >= width)
     first = marked.groupBy("mark").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
@@ -277,10 +300,10 @@ def remove_repeated_passages(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     # Each join below reads the texts from one and the same exchange by id.
     single = base.join(copies.select("doc_id"), "doc_id", "left_anti")
     sent = "bucket int, gram binary, doc binary, start binary, known binary"
-    shared = grouped(single.mapInArrow(_send_anchors(width, buckets), sent), _shared_anchors, "doc_id bigint, start int")
+    shared = grouped(single.mapInArrow(_send_anchors(width, buckets), sent), "bucket", _shared_anchors, "doc_id bigint, start int")
     starts = shared.groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
     stretches = base.join(starts, "doc_id").mapInArrow(_send_stretches(width, buckets), STRETCH)
-    covered = grouped(stretches, _covered(width), "doc_id bigint, a bigint, b bigint").unionByName(copies)
+    covered = grouped(stretches, "gram", _covered(width), "doc_id bigint, a bigint, b bigint").unionByName(copies)
     spans = covered.groupBy("doc_id").agg(F.collect_list(F.struct("a", "b")).alias("spans"))
     nameless = every.where("doc_id IS NULL").join(spans.limit(0), "doc_id", "left")  # in no order: left as they are
     return base.join(spans, "doc_id", "left").unionByName(nameless).mapInPandas(
