@@ -72,7 +72,7 @@ def toxicity_model(spark: SparkSession, tables_dir: str) -> ToxicityModel:
     """Learnt from three quarters of the labelled documents; the others stay for measuring it."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic").where(f"NOT ({HELD_OUT})")
-    return fit_toxicity(docs.join(labels, "doc_id"))
+    return fit_toxicity(docs, labels)
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -31,7 +31,6 @@ ADDRESS = ("you your yours yourself du dich dir dein deine ihr euch tu te toi to
 #: A term is a whole word (None) or its first bytes.
 TERM_BYTES = (None, 4, 5, 6)
 SAMPLE_ROWS = 40_000
-LEXICON_TERMS = 20_000
 N_FEATURES = 10
 
 
@@ -50,7 +49,7 @@ def _terms(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         yield kind, rows, found.hashes(first)
 
 
-def _lexicon(labelled: DataFrame, terms: int) -> list[np.ndarray]:
+def _lexicon(labelled: DataFrame) -> list[np.ndarray]:
     """Hashes of the terms that mark toxic texts, by kind of term."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,7 +76,7 @@ def _lexicon(labelled: DataFrame, terms: int) -> list[np.ndarray]:
     usage = counted.groupBy("kind", "term").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
     ratio = ((F.col("toxic") + 0.5) / (n_toxic + 1)) / ((F.col("texts") - F.col("toxic") + 0.5) / (totals["n"] - n_toxic + 1))
     least = max(3, n_toxic // 100)
-    rows = (usage.where((F.col("toxic") >= least) & (ratio >= 8)).orderBy(F.desc("toxic"), "kind", "term").limit(terms).collect())
+    rows = usage.where((F.col("toxic") >= least) & (ratio >= 8)).select("kind", "term").collect()  # bounded by the sample
     return [np.sort(np.array([r["term"] for r in rows if r["kind"] == k], dtype=np.int64).view(np.uint64)) for k in range(len(TERM_BYTES))]
 
 
@@ -125,18 +124,19 @@ def features(text: Column, lexicon: list[np.ndarray]) -> Column:
     return array_to_vector(of(text))
 
 
-def fit_toxicity(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS, lexicon_terms: int = LEXICON_TERMS) -> ToxicityModel:
-    """Learn from ``labelled (doc_id, text, toxic)``.
+def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> ToxicityModel:
+    """Learn from ``docs (doc_id, text)`` and ``labels (doc_id, toxic)``.
 
-    At most about ``sample_rows`` labelled rows are used, chosen by a hash of their ids.
+    At most about ``sample_rows`` labels are used, chosen by a hash of their ids. They are
+    chosen before their texts are looked up, so no other text moves.
     """
-    usable = labelled.select("doc_id", "text", "toxic").where("text IS NOT NULL AND toxic IS NOT NULL")
-    n = usable.count()
-    share = min(1.0, sample_rows / max(n, 1))
+    marked = labels.select("doc_id", "toxic").where("doc_id IS NOT NULL AND toxic IS NOT NULL")
+    share = min(1.0, sample_rows / max(marked.count(), 1))
     draw = F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(1_000_000)) / 1_000_000
-    dealt = usable.withColumn("_draw", draw / share).where("_draw < 1")
+    sample = marked.withColumn("_draw", draw / share).where("_draw < 1")
+    dealt = docs.select("doc_id", "text").where("text IS NOT NULL").join(F.broadcast(sample), "doc_id").persist()
     rate = dealt.agg(F.avg("toxic")).first()[0] or 0.0
-    lexicon = _lexicon(dealt.where("_draw < 0.45"), lexicon_terms)
+    lexicon = _lexicon(dealt.where("_draw < 0.45"))
     rows = dealt.where("_draw >= 0.45").select(
         "_draw", F.col("toxic").cast("double").alias("label"), features(F.col("text"), lexicon).alias("features")).persist()
     both = lambda df: df.select("label").distinct().count() == 2
@@ -147,6 +147,7 @@ def fit_toxicity(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS, lexicon_te
         if both(held):
             calibration = IsotonicRegression(featuresCol="probability", featureIndex=1, predictionCol="_calibrated").fit(trees.transform(held))
     rows.unpersist()
+    dealt.unpersist()
     return ToxicityModel(lexicon, trees, calibration, float(rate))
 
 

@@ -41,7 +41,7 @@ OPERATORS = {
     "packing": lambda d, s: pack_documents(d, tokenizer(), 2, 4096),
     "quality": lambda d, s: reject_outliers(d),
     "fingerprints": lambda d, s: d.select("doc_id", sketch(F.col("text"))),
-    "toxicity": lambda d, s: score_toxicity(d, fit_toxicity(d)),
+    "toxicity": lambda d, s: score_toxicity(d, fit_toxicity(d, d)),
     "token files": token_files,
 }
 
