@@ -2,12 +2,14 @@
 
 Each text becomes a short vector of transformed statistics. For every language
 and source, the mean and covariance of the most central three quarters are found
-by repeated concentration steps (minimum covariance determinant), and texts far
-from them by Mahalanobis distance are rejected. Everything is DataFrame
-expressions and aggregates.
-
-Null texts have no words. A null language or source is a group of its own, and
-a group of fewer than 50 texts takes the estimates of the whole table.
+(minimum covariance determinant): from several starts, steps that keep the
+nearest texts and estimate anew are repeated until no determinant falls, and the
+start with the smallest one counts. Texts far from these estimates by Mahalanobis
+distance are rejected. Everything is DataFrame expressions and aggregates.
+
+Null texts have no words. A null language or source is a group of its own. The
+estimates of a small group lean on those of the whole table, as if it had a few
+more texts that are like all others.
 """
 
 from __future__ import annotations
@@ -22,8 +24,13 @@ CUTOFF = 50.0
 CORE_SHARE = 0.75
 #: Makes the core's covariance that of all rows, for five normal dimensions.
 CORE_SCALE = 1.48
-LEAST_GROUP = 50
-STEPS = 3
+#: Texts like all others that each group is taken to have besides its own.
+PRIOR_ROWS = 10
+#: A determinant has settled once its logarithm falls by less than this.
+SETTLED = 0.01
+MOST_STEPS = 20
+#: Estimates go to every task up to this many groups; beyond, rows and estimates are joined by group.
+SENT_GROUPS = 20_000
 SPACES = " \t\n\x0b\f\r"
 #: Variance that each statistic has by chance in a text of this length: no group's spread counts as less.
 #: A repeat is at least six words at once, which makes its share vary six times as much.
@@ -31,8 +38,11 @@ NOISE = {"f0": "0.25D / greatest(word_chars, 1)", "f1": "1.5D / greatest(n_words
          "f3": "0.25D / greatest(word_chars, 1)", "f4": "0.25D / greatest(word_chars, 1)"}
 NAMES = tuple(NOISE)
 LENGTHS = ("n_words", "word_chars")
+STARTS = ("middle", "low", "wide")
 CENTRE = [f"m_{a}" for a in NAMES]
 FACTORS = [f"w_{i}_{j}" for i in range(len(NAMES)) for j in range(i + 1)]
+SPREADS = [f"c_{a}_{b}" for i, a in enumerate(NAMES) for b in NAMES[: i + 1]]
+LEAST = [f"e_{a}" for a in NAMES]
 
 
 def with_statistics(docs: DataFrame) -> DataFrame:
@@ -72,12 +82,16 @@ def _vector() -> list[Column]:
         F.log((F.col("word_chars") + 1) / (F.col("n_words") + 1)), share("_capitals", "word_chars"), share("_marks", "word_chars")))]
 
 
-def _estimates(rows: DataFrame) -> DataFrame:
-    """Centre ``m_*`` and whitening factors ``w_*`` of each group: the inverse of the covariance's Cholesky factor."""
-    table = rows.groupBy("_group").agg(
+def _estimated(rows: DataFrame) -> DataFrame:
+    """Size, centre ``m_*``, covariance ``c_*`` and least variance ``e_*`` of each group and start."""
+    return rows.groupBy("_group", "_start").agg(
         F.count("*").alias("n"), *(F.avg(a).alias(f"m_{a}") for a in NAMES),
         *(F.avg(F.expr(e)).alias(f"e_{a}") for a, e in NOISE.items()),
         *((CORE_SCALE * F.covar_pop(a, b)).alias(f"c_{a}_{b}") for i, a in enumerate(NAMES) for b in NAMES[: i + 1]))
+
+
+def _whitened(table: DataFrame) -> DataFrame:
+    """``table`` with whitening factors ``w_*``, the inverse of the covariance's Cholesky factor, and its ``log_det``."""
     for i, a in enumerate(NAMES):
         row = {}
         for j, b in enumerate(NAMES[:i]):
@@ -89,7 +103,45 @@ def _estimates(rows: DataFrame) -> DataFrame:
         table = table.withColumns({
             f"w_{i}_{j}": -F.col(f"w_{i}_{i}") * sum((row[k] * F.col(f"w_{k}_{j}") for k in range(j, i)), F.lit(0.0))
             for j in range(i)})
-    return table.select("_group", "n", *CENTRE, *FACTORS).checkpoint()
+    log_det = -2 * sum((F.log(f"w_{i}_{i}") for i in range(len(NAMES))), F.lit(0.0))
+    return table.withColumn("log_det", log_det).drop(*(f"l_{i}_{j}" for i in range(len(NAMES)) for j in range(i)))
+
+
+def _starts(core: DataFrame) -> DataFrame:
+    """Three first estimates of each group: around its medians, around its lower quartiles, and twice as wide."""
+    quartiles = core.groupBy("_group").agg(
+        *(F.percentile_approx(a, [0.25, 0.5, 0.75], 1000).alias(f"q_{a}") for a in NAMES),
+        *(F.avg(F.expr(e)).alias(f"e_{a}") for a, e in NOISE.items()))
+    # Half of a normal distribution lies within 1.35 standard deviations around its middle.
+    width = {a: F.greatest((F.col(f"q_{a}")[2] - F.col(f"q_{a}")[0]) / 1.35, F.sqrt(f"e_{a}")) for a in NAMES}
+    scale = F.when(F.col("_start") == "wide", 2.0).otherwise(1.0)
+    return quartiles.withColumn("_start", F.explode(F.array(*map(F.lit, STARTS)))).select(
+        "_group", "_start", *(F.when(F.col("_start") == "low", F.col(f"q_{a}")[0]).otherwise(F.col(f"q_{a}")[1]).alias(f"m_{a}") for a in NAMES),
+        *((1 / (width[NAMES[int(w[2])]] * scale) if w[2] == w[4] else F.lit(0.0)).alias(w) for w in FACTORS),
+        F.lit(float("inf")).alias("log_det")).checkpoint()
+
+
+def _beside(rows: DataFrame, estimates: DataFrame, how: str = "inner") -> DataFrame:
+    """``rows`` with the estimates of their group, which go to the rows where they are few."""
+    few = estimates.count() <= SENT_GROUPS * len(STARTS)
+    return rows.join(F.broadcast(estimates) if few else estimates, "_group", how)
+
+
+def _smallest(core: DataFrame) -> DataFrame:
+    """The estimates of each group with the smallest determinant that the starts lead to."""
+    best = _starts(core)
+    for _ in range(MOST_STEPS):
+        far = _beside(core, best.select("_group", "_start", *CENTRE, *FACTORS)).select(
+            "_group", "_start", *LENGTHS, *NAMES, _distance().alias("d"))
+        limits = far.groupBy("_group", "_start").agg(F.percentile_approx("d", CORE_SHARE, 1000).alias("limit"))
+        few = limits.checkpoint()
+        near = far.join(F.broadcast(few) if few.count() <= SENT_GROUPS * len(STARTS) else few, ["_group", "_start"]).where("d <= limit")
+        found = _whitened(_estimated(near)).join(best.select("_group", "_start", F.col("log_det").alias("_before")), ["_group", "_start"]).checkpoint()
+        best = found.drop("_before")
+        if found.where(F.col("log_det") < F.col("_before") - SETTLED).isEmpty():
+            break
+    kept = ["n", *CENTRE, *SPREADS, *LEAST]
+    return best.groupBy("_group").agg(F.min_by(F.struct(*kept), F.struct("log_det", "_start")).alias("e")).select("_group", "e.*")
 
 
 def _distance() -> Column:
@@ -112,24 +164,12 @@ def reject_outliers(docs: DataFrame, judged: Column | None = None, cutoff: float
     vectors = base.select(*kept, group, judged.alias("_judged"), *_vector()).checkpoint()
 
     core = vectors.where("_judged").select("_group", *LENGTHS, *NAMES)
-    # One more copy of each row under a group of all rows serves small groups.
-    spread = core.withColumn("_group", F.explode(F.array("_group", F.lit("*"))))
-    middle = spread.groupBy("_group").agg(
-        F.count("*").alias("n"), *(F.percentile_approx(a, [0.25, 0.5, 0.75], 1000).alias(f"q_{a}") for a in NAMES),
-        *(F.avg(F.expr(e)).alias(f"e_{a}") for a, e in NOISE.items()))
-    # Half of a normal distribution lies within 1.35 standard deviations around its middle.
-    width = {a: F.greatest((F.col(f"q_{a}")[2] - F.col(f"q_{a}")[0]) / 1.35, F.sqrt(f"e_{a}")) for a in NAMES}
-    estimates = middle.select("_group", "n", *(F.col(f"q_{a}")[1].alias(f"m_{a}") for a in NAMES), *(
-        (1 / width[NAMES[int(w[2])]] if w[2] == w[4] else F.lit(0.0)).alias(w) for w in FACTORS))
-    for _ in range(STEPS):
-        far = spread.join(estimates, "_group").select("_group", *LENGTHS, *NAMES, _distance().alias("d"))
-        limits = far.groupBy("_group").agg(F.percentile_approx("d", CORE_SHARE, 1000).alias("limit"))
-        estimates = _estimates(far.join(limits, "_group").where("d <= limit"))
-    own = estimates.where((F.col("n") >= CORE_SHARE * LEAST_GROUP) & (F.col("_group") != "*"))
-    whole = estimates.where("_group = '*'").drop("_group", "n")
-    # The groups whose own estimates are too weak take those of all rows: one row, joined to one row per group.
-    groups = vectors.select("_group").distinct().join(own.drop("n"), "_group", "left").join(
-        whole.select(*(F.col(c).alias(f"_{c}") for c in CENTRE + FACTORS)), F.lit(True), "left")
-    chosen = groups.select("_group", *(F.coalesce(c, f"_{c}").alias(c) for c in CENTRE + FACTORS))
-    measured = vectors.join(chosen, "_group", "left").withColumn("d", _distance())
+    # Once more under a group of all rows, which no task gathers: only sums leave the tasks.
+    found = _smallest(core.withColumn("_group", F.explode(F.array("_group", F.lit("*"))))).checkpoint()
+    whole = found.where("_group = '*'").select(*(F.col(c).alias(f"_{c}") for c in CENTRE + SPREADS + LEAST))
+    groups = vectors.select("_group").distinct().join(found, "_group", "left").join(whole, F.lit(True), "left")  # one row joined to each group
+    own = F.coalesce("n", F.lit(0)) / (F.coalesce("n", F.lit(0)) + CORE_SHARE * PRIOR_ROWS)
+    mixed = groups.select("_group", *((own * F.coalesce(c, F.lit(0.0)) + (1 - own) * F.col(f"_{c}")).alias(c) for c in CENTRE + SPREADS + LEAST))
+    chosen = _whitened(mixed).select("_group", *CENTRE, *FACTORS).checkpoint()
+    measured = _beside(vectors, chosen, "left").withColumn("d", _distance())
     return measured.select(*kept, F.sqrt("d").alias("distance"), F.coalesce(F.col("d") > cutoff, F.lit(False)).alias("outlier"))
