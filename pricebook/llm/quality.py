@@ -27,8 +27,8 @@ CORE_SCALE = 1.48
 #: Texts like all others that each group is taken to have besides its own.
 PRIOR_ROWS = 10
 #: A determinant has settled once its logarithm falls by less than this.
-SETTLED = 0.01
-MOST_STEPS = 20
+SETTLED = 0.05
+MOST_STEPS = 10
 #: Estimates go to every task up to this many groups; beyond, rows and estimates are joined by group.
 SENT_GROUPS = 20_000
 SPACES = " \t\n\x0b\f\r"
@@ -121,35 +121,33 @@ def _starts(core: DataFrame) -> DataFrame:
         F.lit(float("inf")).alias("log_det")).checkpoint()
 
 
-def _beside(rows: DataFrame, estimates: DataFrame, how: str = "inner") -> DataFrame:
-    """``rows`` with the estimates of their group, which go to the rows where they are few."""
-    few = estimates.count() <= SENT_GROUPS * len(STARTS)
-    return rows.join(F.broadcast(estimates) if few else estimates, "_group", how)
+def _distance() -> Column:
+    """Squared Mahalanobis distance from the estimates beside a row."""
+    return sum((sum((F.col(f"w_{i}_{j}") * (F.col(b) - F.col(f"m_{b}")) for j, b in enumerate(NAMES[: i + 1])), F.lit(0.0)) ** 2
+                for i in range(len(NAMES))), F.lit(0.0))
+
+
+def _beside(rows: DataFrame, estimates: DataFrame, few: bool, how: str = "inner") -> DataFrame:
+    """``rows`` with the estimates of their group, which go to the rows where groups are ``few``."""
+    return rows.join(F.broadcast(estimates) if few else estimates, [c for c in ("_group", "_start") if c in rows.columns], how)
 
 
-def _smallest(core: DataFrame) -> DataFrame:
+def _smallest(core: DataFrame, few: bool) -> DataFrame:
     """The estimates of each group with the smallest determinant that the starts lead to."""
     best = _starts(core)
     for _ in range(MOST_STEPS):
-        far = _beside(core, best.select("_group", "_start", *CENTRE, *FACTORS)).select(
+        far = _beside(core, best.select("_group", "_start", *CENTRE, *FACTORS), few).select(
             "_group", "_start", *LENGTHS, *NAMES, _distance().alias("d"))
         limits = far.groupBy("_group", "_start").agg(F.percentile_approx("d", CORE_SHARE, 1000).alias("limit"))
-        few = limits.checkpoint()
-        near = far.join(F.broadcast(few) if few.count() <= SENT_GROUPS * len(STARTS) else few, ["_group", "_start"]).where("d <= limit")
-        found = _whitened(_estimated(near)).join(best.select("_group", "_start", F.col("log_det").alias("_before")), ["_group", "_start"]).checkpoint()
-        best = found.drop("_before")
-        if found.where(F.col("log_det") < F.col("_before") - SETTLED).isEmpty():
+        near = _beside(far, limits, few).where("d <= limit")
+        before = best.select("_group", "_start", F.col("log_det").alias("_before"))
+        best = _whitened(_estimated(near)).join(before, ["_group", "_start"]).checkpoint()
+        if best.where(F.col("log_det") < F.col("_before") - SETTLED).isEmpty():
             break
     kept = ["n", *CENTRE, *SPREADS, *LEAST]
     return best.groupBy("_group").agg(F.min_by(F.struct(*kept), F.struct("log_det", "_start")).alias("e")).select("_group", "e.*")
 
 
-def _distance() -> Column:
-    """Squared Mahalanobis distance from the estimates beside a row."""
-    return sum((sum((F.col(f"w_{i}_{j}") * (F.col(b) - F.col(f"m_{b}")) for j, b in enumerate(NAMES[: i + 1])), F.lit(0.0)) ** 2
-                for i in range(len(NAMES))), F.lit(0.0))
-
-
 def reject_outliers(docs: DataFrame, judged: Column | None = None, cutoff: float = CUTOFF) -> DataFrame:
     """Statistics of ``docs (doc_id, text, lang, source)`` with ``distance`` and ``outlier``.
 
@@ -163,13 +161,14 @@ def reject_outliers(docs: DataFrame, judged: Column | None = None, cutoff: float
     group = F.to_json(F.struct("lang", "source")).alias("_group")
     vectors = base.select(*kept, group, judged.alias("_judged"), *_vector()).checkpoint()
 
+    few = vectors.select("_group").distinct().count() <= SENT_GROUPS
     core = vectors.where("_judged").select("_group", *LENGTHS, *NAMES)
     # Once more under a group of all rows, which no task gathers: only sums leave the tasks.
-    found = _smallest(core.withColumn("_group", F.explode(F.array("_group", F.lit("*"))))).checkpoint()
+    found = _smallest(core.withColumn("_group", F.explode(F.array("_group", F.lit("*")))), few).checkpoint()
     whole = found.where("_group = '*'").select(*(F.col(c).alias(f"_{c}") for c in CENTRE + SPREADS + LEAST))
     groups = vectors.select("_group").distinct().join(found, "_group", "left").join(whole, F.lit(True), "left")  # one row joined to each group
     own = F.coalesce("n", F.lit(0)) / (F.coalesce("n", F.lit(0)) + CORE_SHARE * PRIOR_ROWS)
     mixed = groups.select("_group", *((own * F.coalesce(c, F.lit(0.0)) + (1 - own) * F.col(f"_{c}")).alias(c) for c in CENTRE + SPREADS + LEAST))
     chosen = _whitened(mixed).select("_group", *CENTRE, *FACTORS).checkpoint()
-    measured = _beside(vectors, chosen, "left").withColumn("d", _distance())
+    measured = _beside(vectors, chosen, few, "left").withColumn("d", _distance())
     return measured.select(*kept, F.sqrt("d").alias("distance"), F.coalesce(F.col("d") > cutoff, F.lit(False)).alias("outlier"))
