@@ -141,11 +141,16 @@ def _shared_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.RecordBatch.from_arrays([pa.array(doc[kept]), pa.array(start[kept].astype(np.int32))], names=["doc_id", "start"])
 
 
-STRETCH = "bucket int, gram bigint, at tinyint, doc_id bigint, start int, windows int, bytes binary"
-_STRETCH = ["bucket", "gram", "at", "doc_id", "start", "windows", "bytes"]
+#: ``place`` packs a stretch's start, its number of windows and its anchor's place in it, 16 bits for each of the last two.
+STRETCH = "gram bigint, doc_id bigint, place bigint, bytes binary"
+_STRETCH = ["gram", "doc_id", "place", "bytes"]
 
 
-def _send_stretches(width: int, buckets: int):
+def _unpacked(place: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    return place >> 32, (place >> 16) & 0xFFFF, place & 0xFFFF
+
+
+def _send_stretches(width: int):
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
             data, offsets = text_bytes(batch.column("text"))
@@ -165,10 +170,11 @@ def _send_stretches(width: int, buckets: int):
                     least[key] = int(ids[row[i]])
             doc = ids[row[chosen]]
             onward = np.array([least[int(gram[i]), t] == d for i, t, d in zip(chosen, texts, doc.tolist())], dtype=bool)
-            spread = np.where(onward, gram[chosen], mix(doc.astype(np.int64).view(np.uint64))) % np.uint64(buckets)
+            # Those that only pass through go anywhere, by their document.
+            key = np.where(onward, gram[chosen], mix(doc.astype(np.int64).view(np.uint64))).view(np.int64)
+            place = ((first - offsets[row])[chosen] << 32) | ((last - first + 1)[chosen] << 16) | (at - first)[chosen]
             yield pa.RecordBatch.from_arrays([
-                pa.array(spread.astype(np.int32)), pa.array(gram[chosen].view(np.int64)), pa.array((at - first)[chosen].astype(np.int8)), pa.array(doc, pa.int64()),
-                pa.array((first - offsets[row])[chosen].astype(np.int32)), pa.array((last - first + 1)[chosen].astype(np.int32)),
+                pa.array(key), pa.array(doc, pa.int64()), pa.array(place.astype(np.int64)),
                 pa.array([t if o else None for t, o in zip(texts, onward.tolist())], pa.binary())], names=_STRETCH)
     return of
 
@@ -206,7 +212,8 @@ def _covered(width: int):
 
     def settle(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         """All stretches of some anchors."""
-        gram, doc, start, windows = (batch.column(c).to_numpy() for c in ("gram", "doc_id", "start", "windows"))
+        gram, doc = batch.column("gram").to_numpy(), batch.column("doc_id").to_numpy()
+        start, windows, inner = _unpacked(batch.column("place").to_numpy())
         codes: dict[bytes, int] = {}
         which = np.array([codes.setdefault(t, len(codes)) for t in batch.column("bytes").to_pylist()], dtype=np.int64)
         texts = list(codes)
@@ -219,8 +226,7 @@ def _covered(width: int):
         _, anchor, uses = np.unique(gram[first], return_inverse=True, return_counts=True)
         compared = np.flatnonzero(uses[anchor] > 1)
         compared = compared[np.argsort(anchor[compared], kind="stable")]
-        place = batch.column("at").to_numpy()[first]
-        compared = compared[_may_share([texts[i] for i in compared], place[compared].astype(np.int64), anchor[compared], width)]
+        compared = compared[_may_share([texts[i] for i in compared], inner[first][compared], anchor[compared], width)]
         if not len(compared):
             return
         places: dict[int, list[int]] = defaultdict(list)
@@ -240,8 +246,8 @@ def _covered(width: int):
         waiting: list[pa.RecordBatch] = []
         for batch in batches:
             known = batch.filter(batch.column("bytes").is_null())
-            start = known.column("start").to_numpy().astype(np.int64)
-            yield spans(known.column("doc_id").to_numpy(), start, start + known.column("windows").to_numpy() + width - 1)
+            start, windows, _ = _unpacked(known.column("place").to_numpy())
+            yield spans(known.column("doc_id").to_numpy(), start, start + windows + width - 1)
             rest = batch.filter(batch.column("bytes").is_valid())
             if not rest.num_rows:
                 continue
@@ -291,7 +297,7 @@ def remove_repeated_passages(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     buckets = 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     every = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     base = every.where("doc_id IS NOT NULL")
-    grouped = lambda df, by, to, schema: df.repartition("bucket").sortWithinPartitions(by).mapInArrow(to, schema)
+    grouped = lambda df, by, to, schema: df.repartition(by).sortWithinPartitions(by).mapInArrow(to, schema)
 
     marked = base.select("doc_id", F.md5(F.col("text").cast("binary")).alias("mark"), F.octet_length("text").alias("b")).where(F.col("b") >= width)
     first = marked.groupBy("mark").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
@@ -302,7 +308,7 @@ def remove_repeated_passages(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     sent = "bucket int, gram binary, doc binary, start binary, known binary"
     shared = grouped(single.mapInArrow(_send_anchors(width, buckets), sent), "bucket", _shared_anchors, "doc_id bigint, start int")
     starts = shared.groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
-    stretches = base.join(starts, "doc_id").mapInArrow(_send_stretches(width, buckets), STRETCH)
+    stretches = base.join(starts, "doc_id").mapInArrow(_send_stretches(width), STRETCH)
     covered = grouped(stretches, "gram", _covered(width), "doc_id bigint, a bigint, b bigint").unionByName(copies)
     spans = covered.groupBy("doc_id").agg(F.collect_list(F.struct("a", "b")).alias("spans"))
     nameless = every.where("doc_id IS NULL").join(spans.limit(0), "doc_id", "left")  # in no order: left as they are
