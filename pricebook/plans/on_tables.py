@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricebook.operators import aggregates, joins, ordering, records, windows
-from pricebook.plans import audits, catalogue_jobs, jobs, reports, rerun_checks
+from pricebook.plans import audits, catalogue_jobs, jobs, near_names as names_apart, price_changes, price_quantiles, price_screening, reports, rerun_checks
 from pricebook.plans.jobs import once_per_line, validated_feed
 from pricebook.sources.feed import read_feed_lines, visible_lines
 from pricebook.sources.tables import named, priced, read_item_names, read_item_prices, read_table, table_path
@@ -284,3 +284,43 @@ def report_upgrade_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rerun_checks.late_file_report(_feed(spark, tables_dir))
+
+
+# Prices over time -----------------------------------------------------------------------
+
+
+def price_in_force(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The periods of each item's price and name, written to their own table and read back."""
+    path = new_output(spark, "periods")
+    price_changes.price_periods(_feed(spark, tables_dir)).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+def price_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return price_changes.price_runs(_feed(spark, tables_dir))
+
+
+def repriced_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return price_changes.repriced_together(_feed(spark, tables_dir))
+
+
+def delivery_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return price_changes.delivery_gaps(_feed(spark, tables_dir))
+
+
+def price_quantiles_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quantiles of every calendar month, from daily summaries written to their own table."""
+    path = new_output(spark, "daily-summaries")
+    price_quantiles.daily_price_summaries(_feed(spark, tables_dir)).write.mode("errorifexists").parquet(path)
+    return price_quantiles.price_quantiles(spark.read.parquet(path))
+
+
+def price_screening_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feed's prices with a verdict; sound ones written as the report, suspect ones to a table."""
+    path = new_output(spark, "screening")
+    return price_screening.price_screening_job(
+        _feed(spark, tables_dir), output=path + "/report", suspects=path + "/suspects", quarantine=path + "/quarantine")
+
+
+def near_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return names_apart.near_names(_names(spark, tables_dir))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from pricebook.plans import duckdb_sql, on_tables
+from pricebook.plans import duckdb_sql, on_tables, price_changes_sql
 from tests.helpers import duckdb_rows, row_diff, same_rows, spark_rows
 
 JOBS = [
@@ -22,7 +22,9 @@ JOBS = [
     "feed_item_price_lists", "orphan_prices", "unpriced_items", "name_conflicts",
     "shared_names", "routing_audit", "feed_offset_check", "item_price_history",
     "late_files", "feed_copy_audit", "item_price_summary", "catalog_load_job",
+    "price_in_force", "price_runs", "repriced_together", "delivery_gaps", "price_screening_job",
 ]
+STATEMENTS = vars(duckdb_sql) | vars(price_changes_sql)
 
 
 @pytest.mark.parametrize("folder", ["sf_small", "sf_odd"])
@@ -30,6 +32,6 @@ JOBS = [
 def test_job_matches_sql(spark, request, folder, job):
     tables_dir = request.getfixturevalue(folder)
     got_cols, got = spark_rows(getattr(on_tables, job)(spark, tables_dir))
-    want_cols, want = duckdb_rows(tables_dir, getattr(duckdb_sql, job.upper() + "_SQL"))
+    want_cols, want = duckdb_rows(tables_dir, STATEMENTS[job.upper() + "_SQL"])
     assert got_cols == want_cols
     assert same_rows(got, want), row_diff(got, want)
