@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricebook.operators import aggregates, joins, ordering, records, windows
-from pricebook.plans import audits, catalogue_jobs, jobs, near_names as names_apart, price_changes, price_quantiles, price_screening, reports, rerun_checks
+from pricebook.plans import audits, catalogue_jobs, item_merge, jobs, near_names as names_apart, price_changes, price_quantiles, price_screening, reports, rerun_checks
 from pricebook.plans.jobs import once_per_line, validated_feed
 from pricebook.sources.feed import read_feed_lines, visible_lines
 from pricebook.sources.tables import named, priced, read_item_names, read_item_prices, read_table, table_path
@@ -224,6 +224,12 @@ def feed_repair_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalogue_jobs.feed_repair_job(_feed(spark, tables_dir), output=path + "/feed", quarantine=path + "/quarantine")
 
 
+def item_merge_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Items that share a name under one id, in new copies of the tables; the old and new id of every item."""
+    return item_merge.item_merge_job(
+        read_table(spark, tables_dir, "item_names"), read_table(spark, tables_dir, "item_prices"), output=new_output(spark, "item-merge"))
+
+
 # Feed audits -------------------------------------------------------------------------
 
 
