@@ -18,7 +18,7 @@ from pricebook.llm.similar_texts import similar_texts
 from pricebook.llm.token_files import read_token_files, write_token_files
 from pricebook.llm.top_scores import top_scores
 from pricebook.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
-from pricebook.llm.web_archive import all_captures, base32_sha1, read_captures, write_archives, write_index
+from pricebook.llm.web_archive import base32_sha1, find_captures, read_captures, write_archives, write_index
 from pricebook.session import output_root
 from pricebook.sources.tables import read_table
 
@@ -83,15 +83,16 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every page written to WARC archives, indexed, and read back through the index.
+    """Every page written to WARC archives, looked up by its URL in their index, and read back.
 
     Length and digest of a response are computed from the payload that was read;
     a revisit takes those of the response it refers to.
     """
     archives, index = new_folder(spark, "warc"), new_folder(spark, "capture-index")
-    write_archives(read_table(spark, tables_dir, "pages"), archives)
+    pages = read_table(spark, tables_dir, "pages")
+    write_archives(pages, archives)
     write_index(spark, archives, index)
-    records = read_captures(spark, archives, all_captures(spark, index))
+    records = read_captures(find_captures(spark, index, pages))
     return records.select(
         "page_id", F.coalesce(F.octet_length("payload").cast("long"), "payload_bytes").alias("payload_bytes"),
         F.coalesce(base32_sha1(F.col("payload").cast("binary")), "payload_digest").alias("payload_digest"), "record_type", "refers_to")
