@@ -1,7 +1,8 @@
 """WARC archives with a two-level capture index.
 
-Archives are written by Spark as text whose line end is the record end of the
-WARC format (two CRLF), so they land on any storage with its usual commit.
+Every record is a gzip member of its own, as is usual for the format, so archives
+are small and a record can be read without those before it. Spark writes them as
+text whose line end is an empty member, so they land on any storage with its usual commit.
 
 The index lists every capture by its reversed-host key (``com,example)/path``),
 sorted and cut into compressed blocks of 1,000 entries. A sparse directory keeps
@@ -31,6 +32,8 @@ from pyspark.sql import functions as F
 from pricebook.session import checkpoint_dir
 
 RECORD_END = "\r\n\r\n"
+GZIP = 31  # zlib's window setting for gzip members
+EMPTY_MEMBER = zlib.compress(b"", wbits=GZIP).decode("latin-1")
 ARCHIVE_RECORDS = 2_000
 BLOCK_ENTRIES = 1_000
 BATCH_BYTES = 16 << 20
@@ -90,9 +93,15 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, date: str
         line("WARC-Payload-Length", F.octet_length("html").cast("string")),
         line("Content-Type", F.lit("text/html")),
         line("Content-Length", F.octet_length(body).cast("string")),
-        F.lit(RECORD_END), body)
-    typed.select(record.alias("value")).write.mode("errorifexists").option("lineSep", RECORD_END).option(
-        "maxRecordsPerFile", ARCHIVE_RECORDS).text(path)
+        F.lit(RECORD_END), body, F.lit(RECORD_END))
+    members = typed.select(record.cast("binary").alias("value")).mapInArrow(_members, "value binary")
+    members.select(F.col("value").cast("string")).write.mode("errorifexists").option("lineSep", EMPTY_MEMBER).option(
+        "encoding", "ISO-8859-1").option("maxRecordsPerFile", ARCHIVE_RECORDS).text(path)
+
+
+def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield pa.RecordBatch.from_arrays([pa.array([zlib.compress(r.as_buffer(), wbits=GZIP) for r in batch.column(0)], pa.binary())], names=["value"])
 
 
 def _opened(file: str) -> io.BufferedReader:
@@ -101,10 +110,26 @@ def _opened(file: str) -> io.BufferedReader:
     return io.BufferedReader(system.open_input_file(path), 1 << 20)
 
 
-def _headers(archive: io.BufferedReader) -> dict[str, str]:
-    """The headers of the record that starts here; empty at the end of the archive."""
-    version = archive.readline()
-    return dict(line[:-2].decode().split(": ", 1) for line in iter(archive.readline, b"\r\n")) if version else {}
+def _records(archive: io.BufferedReader) -> Iterator[tuple[int, int, bytes]]:
+    """Offset, length and content of each record, one member after the other."""
+    start, waiting = 0, archive.read(1 << 14)
+    while waiting:
+        member, content, end = zlib.decompressobj(GZIP), [], start
+        while not member.eof:
+            content.append(member.decompress(waiting))
+            end += len(waiting) - len(member.unused_data)
+            waiting = member.unused_data or archive.read(1 << 14)
+            if not waiting and not member.eof:
+                raise EOFError("archive ends within a record")
+        if any(content):
+            yield start, end - start, b"".join(content)
+        start = end
+
+
+def _parsed(record: bytes) -> tuple[dict[str, str], bytes]:
+    """Headers and payload of a record."""
+    head, _, body = record.partition(b"\r\n\r\n")
+    return dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:]), body[: -len(RECORD_END)]
 
 
 BLOCK = "part int, block int, first_key string, last_key string, entries int, data binary"
@@ -114,15 +139,11 @@ CAPTURE = "key string, file string, offset bigint, length bigint"
 
 
 def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """URL and place of every record; payloads are skipped."""
+    """URL and place of every record."""
     for batch in batches:
         for file in batch.column("path").to_pylist():
-            rows, at = [], 0
             with _opened(file) as archive:
-                while headers := _headers(archive):
-                    end = archive.seek(int(headers["Content-Length"]) + len(RECORD_END), io.SEEK_CUR)
-                    rows.append((headers.get("WARC-Target-URI"), file, at, end - at))
-                    at = end
+                rows = [(_parsed(record)[0].get("WARC-Target-URI"), file, at, n) for at, n, record in _records(archive)]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
                 zip(*rows), (pa.string(), pa.string(), pa.int64(), pa.int64()))], names=["url", "file", "offset", "length"])
 
@@ -234,14 +255,13 @@ def _read_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     page = lambda urn: int(urn[len("<urn:page:") : -1]) if urn else None
     name, archive, rows, held = None, None, [], 0
     for batch in batches:
-        for file, offset in zip(*(batch.column(c).to_pylist() for c in ("file", "offset"))):
+        for file, offset, length in zip(*(batch.column(c).to_pylist() for c in ("file", "offset", "length"))):
             if file != name:
                 if archive:
                     archive.close()
                 name, archive = file, _opened(file)
             archive.seek(offset)
-            h = _headers(archive)
-            payload = archive.read(int(h["Content-Length"]))
+            h, payload = _parsed(zlib.decompress(archive.read(length), wbits=GZIP))
             rows.append({
                 "page_id": page(h.get("WARC-Record-ID")), "url": h.get("WARC-Target-URI"), "record_type": h["WARC-Type"],
                 "refers_to": page(h.get("WARC-Refers-To")), "payload_bytes": int(h["WARC-Payload-Length"]),
@@ -263,5 +283,5 @@ def read_captures(captures: DataFrame) -> DataFrame:
     a revisit's payload is null, its length and digest are those of the page it refers to.
     """
     # An archive has a bounded number of records, so its ranges are one task's work.
-    return captures.select("file", "offset").repartition("file").sortWithinPartitions("file", "offset").mapInArrow(
+    return captures.select("file", "offset", "length").repartition("file").sortWithinPartitions("file", "offset").mapInArrow(
         _read_ranges, "page_id bigint, url string, record_type string, refers_to bigint, payload_bytes bigint, payload_digest string, payload string")

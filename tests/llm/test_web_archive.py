@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import gzip
 import os
+from pathlib import Path
 
 from pricebook.llm.web_archive import find_captures, read_captures, write_archives, write_index
 
@@ -36,6 +38,13 @@ def test_lookup_of_odd_urls(spark, scratch_dir):
     assert (rows[4].record_type, rows[4].refers_to, rows[5].record_type, rows[5].payload) == ("revisit", 5, "response", "")
 
 
+def test_archives_are_plain_gzip(spark, scratch_dir):
+    archived(spark, ROWS, scratch_dir)
+    whole = b"".join(gzip.decompress(f.read_bytes()) for f in Path(scratch_dir, "warc").glob("part-*"))
+    assert whole.startswith(b"WARC/1.1\r\n") and whole.endswith(b"\r\n\r\n")
+    assert whole.count(b"\r\nWARC-Payload-Digest: sha1:") == len(ROWS)
+
+
 def test_no_pages(spark, scratch_dir):
     assert archived(spark, [], scratch_dir)("http://a.org/x").collect() == []
 
