@@ -29,6 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricebook.operators.multiplicity import shuffle_partitions
 from pricebook.session import checkpoint_dir
 
 RECORD_END = "\r\n\r\n"
@@ -282,6 +283,8 @@ def read_captures(captures: DataFrame) -> DataFrame:
     Returns ``page_id, url, record_type, refers_to, payload_bytes, payload_digest, payload``;
     a revisit's payload is null, its length and digest are those of the page it refers to.
     """
-    # An archive has a bounded number of records, so its ranges are one task's work.
-    return captures.select("file", "offset", "length").repartition("file").sortWithinPartitions("file", "offset").mapInArrow(
+    # An archive has a bounded number of records, so its ranges are one task's work. The entries are far smaller
+    # than what is read for them: a fixed number of partitions keeps Spark from merging them by their own size.
+    tasks = shuffle_partitions(captures.sparkSession)
+    return captures.select("file", "offset", "length").repartition(tasks, "file").sortWithinPartitions("file", "offset").mapInArrow(
         _read_ranges, "page_id bigint, url string, record_type string, refers_to bigint, payload_bytes bigint, payload_digest string, payload string")
