@@ -285,6 +285,6 @@ def read_captures(captures: DataFrame) -> DataFrame:
     """
     # An archive has a bounded number of records, so its ranges are one task's work. The entries are far smaller
     # than what is read for them: a fixed number of partitions keeps Spark from merging them by their own size.
-    tasks = shuffle_partitions(captures.sparkSession)
+    tasks = shuffle_partitions(captures)
     return captures.select("file", "offset", "length").repartition(tasks, "file").sortWithinPartitions("file", "offset").mapInArrow(
         _read_ranges, "page_id bigint, url string, record_type string, refers_to bigint, payload_bytes bigint, payload_digest string, payload string")
