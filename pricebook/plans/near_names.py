@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from pricebook.operators.multiplicity import shuffle_partitions
 from pricebook.operators.ordering import reliable_checkpoint
 
 #: Up to this length characters are taken out; names of two less and more are cut.
@@ -45,7 +46,11 @@ def _without_one(text: str) -> str:
 
 
 def _meetings(texts: DataFrame) -> DataFrame:
-    """Pairs ``(id_a, id_b)`` of ``texts (id, folded, digits)`` that may be two edits apart."""
+    """Pairs ``(id_a, id_b)`` of ``texts (id, folded, digits)`` that may be two edits apart.
+
+    A name gives hundreds of keys, which the size of the names does not tell, so
+    the joins are asked to merge: keys gathered for a broadcast would fill the driver.
+    """
     left = f"array_distinct(flatten(transform({_without_one('folded')}, y -> {_without_one('y')})))"
     short = texts.where(F.length("folded") <= SHORT).select(
         "id", F.explode(F.expr(f"transform({left}, v -> xxhash64(v, digits))")).alias("key"))
@@ -61,7 +66,7 @@ def _meetings(texts: DataFrame) -> DataFrame:
         F.xxhash64("size", "piece", "digits", F.substr("folded", (at + F.col("moved") + 1).cast("int"), (end - at).cast("int"))).alias("key"))
 
     def pairs(a: DataFrame, b: DataFrame) -> DataFrame:
-        met = a.select("key", F.col("id").alias("a")).join(b.select("key", F.col("id").alias("b")), "key").where("a <> b")
+        met = a.select("key", F.col("id").alias("a")).hint("merge").join(b.select("key", F.col("id").alias("b")), "key").where("a <> b")
         return met.select(F.least("a", "b").alias("id_a"), F.greatest("a", "b").alias("id_b"))
 
     return pairs(short, short).unionByName(pairs(cut.where("own"), cut)).distinct()
@@ -75,9 +80,11 @@ def near_names(names: DataFrame) -> DataFrame:
     rarer spelling is likely the wrong one.
     """
     used = folded_names(names).groupBy("folded").agg(F.count("*").alias("items"))
+    # A fixed number of partitions: names are small, but taking characters out of them is most of the work.
     texts = reliable_checkpoint(used.select(
-        F.xxhash64("folded").alias("id"), "folded", "items", F.regexp_replace("folded", r"\P{Nd}+", "").alias("digits")))
-    of = lambda x: texts.select(*(F.col(c).alias(f"{c}_{x}") for c in texts.columns))
+        F.xxhash64("folded").alias("id"), "folded", "items", F.regexp_replace("folded", r"\P{Nd}+", "").alias("digits"),
+    ).repartition(shuffle_partitions(names), "id"))
+    of = lambda x: texts.select(*(F.col(c).alias(f"{c}_{x}") for c in texts.columns)).hint("merge")
     near = _meetings(texts).join(of("a"), "id_a").join(of("b"), "id_b").where("digits_a = digits_b").withColumn(
         "edits", F.levenshtein("folded_a", "folded_b", 2)).where("edits BETWEEN 1 AND 2")
     first = F.col("folded_a") < F.col("folded_b")

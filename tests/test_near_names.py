@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 import unicodedata
 from itertools import combinations
@@ -49,3 +50,13 @@ def test_no_pair_is_lost(spark):
 
 def test_no_names(spark):
     assert near_names(spark.createDataFrame([], "item_id BIGINT, name STRING")).count() == 0
+
+
+def test_names_do_not_meet_in_the_driver(spark, scratch_dir, capsys):
+    """A small file of names gives hundreds of keys a name: none of them may be gathered for a broadcast."""
+    path = os.path.join(scratch_dir, "names")
+    spark.range(50).selectExpr("id AS item_id", "concat('kettle ', id) AS name").write.parquet(path)
+    near_names(spark.read.parquet(path)).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan
+    assert "Broadcast" not in plan
