@@ -8,15 +8,28 @@ once, at their earliest landing.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+from typing import Any
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricebook.functions import first_token, second_token
+from pricebook.operators.multiplicity import shuffle_partitions
 from pricebook.operators.ordering import reliable_checkpoint
 from pricebook.operators.slices import last_before, next_time, running_sum
 from pricebook.plans.jobs import validated_feed
 from pricebook.sources.feed import visible_lines
 
+#: Sets of moments, and moments in them, that a task holds of either side when it compares them.
+BLOCK_SETS = 1 << 14
+BLOCK_MOMENTS = 1 << 22
+#: A task hands on the pairs it finds once it has about so many.
+PAIRS_AT_ONCE = 1 << 16
+
 
 def landed_values(lines: DataFrame, marker: str = "price") -> DataFrame:
     """``(item_id, at, price, name)`` per item and landing, with ``price_before`` and ``name_before`` it.
@@ -92,39 +105,72 @@ def price_runs(lines: DataFrame, marker: str = "price") -> DataFrame:
         longest.alias("run")).select("item_id", "direction", "run.*")
 
 
-def repriced_together(lines: DataFrame, times: int = 3, share: float = 0.5, marker: str = "price") -> DataFrame:
+def _compare_sets(times: int, share: float):
+    """For two blocks ``(block, set_id, moments, n)`` of sets of moments: the pairs of sets that agree enough."""
+
+    def pairs(found: list[tuple[np.ndarray, ...]]) -> pd.DataFrame:
+        return pd.DataFrame(dict(zip(("set_a", "set_b", "together", "either"), map(np.concatenate, zip(*found)))))
+
+    def compare(blocks: tuple[Any, ...], batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sets = pd.concat(list(batches), ignore_index=True)
+        a, b = (sets[sets["block"] == k] for k in blocks)
+        if a.empty or b.empty:
+            return
+        ids, sizes = b["set_id"].to_numpy(), b["n"].to_numpy()
+        moments = np.concatenate(b["moments"].to_list())
+        by_moment = np.argsort(moments, kind="stable")
+        moments, holders = moments[by_moment], np.repeat(np.arange(len(b)), sizes)[by_moment]
+        found, rows = [], 0
+        for set_id, own in zip(a["set_id"], a["moments"]):
+            spans = zip(np.searchsorted(moments, own, "left"), np.searchsorted(moments, own, "right"))
+            shared = np.bincount(np.concatenate([holders[i:j] for i, j in spans]), minlength=len(b))
+            near = np.flatnonzero(shared >= max(times, share * len(own), 1))
+            together, either = shared[near], len(own) + sizes[near] - shared[near]
+            # Within one block every pair is met from both sides.
+            agree = (together >= share * either) & ((ids[near] > set_id) | (blocks[0] != blocks[1]))
+            if agree.any():
+                found.append((np.full(agree.sum(), set_id), ids[near][agree], together[agree], either[agree]))
+                rows += len(found[-1][0])
+            if rows >= PAIRS_AT_ONCE:
+                yield pairs(found)
+                found, rows = [], 0
+        if found:
+            yield pairs(found)
+
+    return compare
+
+
+def repriced_together(lines: DataFrame, times: int = 3, share: float = 0.5, marker: str = "price",
+                      block_sets: int = BLOCK_SETS, block_moments: int = BLOCK_MOMENTS) -> DataFrame:
     """Pairs of items that changed price at the same moments: ``(item_a, item_b, together, either)``.
 
     ``together`` counts the moments at which both changed and is at least ``times``
     and at least ``share`` of ``either``, those at which one of them did.
 
-    Items with the same moments count as one until the end. Two sets of moments
-    that agree so far have one of their rarest moments in common, so sets meet at
-    those alone, and never at a delivery that repriced everything unless little
-    else sets them apart.
+    Items with the same moments count as one until the end. Their sets of moments
+    are dealt into blocks, and each two blocks are compared by one task, which
+    counts what a set shares with all sets of the other block at once. Pairs that
+    share a moment, of which a delivery of many prices makes millions, never
+    become rows. A block has about ``block_sets`` sets and ``block_moments`` moments at most.
     """
-    changes = reliable_checkpoint(price_changes(lines, marker).select("item_id", "at"))
-    usage = changes.groupBy("at").agg(F.count("*").alias("uses"))
-    sets = changes.join(usage, "at").groupBy("item_id").agg(F.array_sort(F.collect_list(F.struct("uses", "at"))).alias("moments")).where(
-        F.size("moments") >= times)
+    changes = price_changes(lines, marker).select("item_id", F.unix_micros("at").alias("at"))
+    sets = changes.groupBy("item_id").agg(F.array_sort(F.collect_list("at")).alias("moments")).where(F.size("moments") >= times)
     members = reliable_checkpoint(sets.withColumn("set_id", F.xxhash64("moments")))
-    classes = members.groupBy("set_id").agg(F.any_value("moments").alias("moments"), F.count("*").alias("items")).withColumn("n", F.size("moments"))
-    # At least this many moments are shared, so one of the others plus one is.
-    shared = F.greatest(F.lit(times), F.ceil(F.col("n") * share - 1e-9).cast("int"))
-    rare = classes.select("set_id", "n", F.explode(F.slice("moments", F.lit(1), F.col("n") - shared + 1)).alias("moment"))
-    a, b = (rare.select("moment", F.col("set_id").alias(f"set_{x}"), F.col("n").alias(f"n_{x}")) for x in "ab")
-    met = a.join(b, "moment").where(
-        (F.col("set_a") < F.col("set_b")) & (F.least("n_a", "n_b") >= share * F.greatest("n_a", "n_b"))).select("set_a", "set_b").distinct()
-    of = lambda x: classes.select(F.col("set_id").alias(f"set_{x}"), F.col("moments").alias(f"moments_{x}"))
-    compared = met.join(of("a"), "set_a").join(of("b"), "set_b").select(
-        "set_a", "set_b", F.size(F.array_intersect("moments_a", "moments_b")).alias("together"),
-        (F.size("moments_a") + F.size("moments_b")).alias("sum")).selectExpr("set_a", "set_b", "together", "sum - together AS either")
-    same = classes.where("items > 1").select(F.col("set_id").alias("set_a"), F.col("set_id").alias("set_b"), F.col("n").alias("together"), F.col("n").alias("either"))
-    alike = compared.where((F.col("together") >= times) & (F.col("together") >= share * F.col("either"))).unionByName(same)
+    classes = reliable_checkpoint(members.groupBy("set_id").agg(
+        F.any_value("moments").alias("moments"), F.count("*").alias("items")).withColumn("n", F.size("moments")))
+    held = classes.agg(F.count("*").alias("sets"), F.coalesce(F.sum("n"), F.lit(0)).alias("moments")).first()
+    # At least so many that there is a pair of blocks for every task.
+    blocks = max(math.ceil(held.sets / block_sets), math.ceil(held.moments / block_moments), math.ceil(math.sqrt(2 * shuffle_partitions(lines))))
+    block, other = F.pmod("set_id", F.lit(blocks)).cast("int"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    dealt = classes.select("set_id", "moments", "n", block.alias("block"), other.alias("other")).select(
+        F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"), "block", "set_id", "moments", "n")
+    compared = dealt.groupBy("first", "second").applyInPandas(
+        _compare_sets(times, share), "set_a BIGINT, set_b BIGINT, together BIGINT, either BIGINT")
+    same = classes.where("items > 1").select(
+        F.col("set_id").alias("set_a"), F.col("set_id").alias("set_b"), F.col("n").cast("bigint").alias("together"), F.col("n").cast("bigint").alias("either"))
     item = lambda x: members.select(F.col("set_id").alias(f"set_{x}"), F.col("item_id").alias(f"item_{x}"))
-    pairs = alike.join(item("a"), "set_a").join(item("b"), "set_b").where("set_a <> set_b OR item_a < item_b")
-    return pairs.select(F.least("item_a", "item_b").alias("item_a"), F.greatest("item_a", "item_b").alias("item_b"),
-                        F.col("together").cast("bigint").alias("together"), F.col("either").cast("bigint").alias("either"))
+    pairs = compared.unionByName(same).join(item("a"), "set_a").join(item("b"), "set_b").where("set_a <> set_b OR item_a < item_b")
+    return pairs.select(F.least("item_a", "item_b").alias("item_a"), F.greatest("item_a", "item_b").alias("item_b"), "together", "either")
 
 
 def delivery_gaps(lines: DataFrame, pause_minutes: int = 60) -> DataFrame:

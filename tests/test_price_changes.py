@@ -123,6 +123,23 @@ def test_items_repriced_together(lines, times, share):
     assert sorted(map(tuple, changes.repriced_together(lines, times, share).collect())) == sorted(want)
 
 
+def test_items_repriced_by_the_same_deliveries(spark, capsys):
+    """Every item shares moments with every other: they are compared in blocks, and no pair becomes a row before it counts."""
+    rng = random.Random(3)
+    moments = {item: set(rng.sample(range(1, 40), rng.randint(2, 30))) for item in range(120)}
+    rows = [(f"/prices/{at}", item * 100, f"{item} {at + 1}", T0 + dt.timedelta(hours=at)) for item in moments for at in {0, *moments[item]}]
+    together = changes.repriced_together(spark.createDataFrame(rows, SCHEMA), block_sets=25, block_moments=400)
+    want = set()
+    for a, b in combinations(sorted(moments), 2):
+        both, either = len(moments[a] & moments[b]), len(moments[a] | moments[b])
+        if both >= 3 and both >= 0.5 * either:
+            want.add((a, b, both, either))
+    assert len(want) > 100
+    assert sorted(map(tuple, together.collect())) == sorted(want)
+    together.explain()
+    assert "[moment#" not in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("pause", [60, 120, 240])
 def test_bursts_of_deliveries(lines, pause):
     files, offsets = {}, defaultdict(set)
