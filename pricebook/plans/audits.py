@@ -1,9 +1,9 @@
 """Audits of the raw feed: what the reports refuse, drop or merge, and why.
 
 Each audit is a short aggregate over the validated feed. Wherever a count per
-file or per item is needed, lines are first reduced per (file, offset) and then
-per file or item, so a file or item holding a large share of the feed is
-merged map-side instead of landing whole in one task.
+file or per item is needed, lines are first reduced per (file, offset), in many
+small tasks, and then per file or item, so a file or item holding a large share
+of the feed never lands whole in one task.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pricebook.operators.aggregates import item_price_lists, resolve_name
 from pricebook.operators.ordering import reliable_checkpoint, running_starts
 from pricebook.operators.records import invalid_lines, parse_names, parse_prices
 from pricebook.plans.jobs import once_per_line, validated_feed
-from pricebook.sources.feed import line_number, visible_lines
+from pricebook.sources.feed import copies_together, line_number, visible_lines
 
 # Width, in bytes of a file, of the slices that the offset check orders lines
 # in. A slice is the largest group one task sorts; files larger than this are
@@ -67,15 +67,14 @@ def routing_audit(lines: DataFrame, marker: str = "price") -> DataFrame:
     A name file whose lines mostly parse as prices (or the reverse) was routed
     to the wrong kind by its path.
     """
-    per_line = (
-        lines.where(~is_hidden("source_path"))
-        .withColumn("_number", line_number())
-        .groupBy("source_path", "line_offset", "_number")
-        .agg(
-            F.max(name_line_valid("line").cast("int")).alias("as_name"),
-            F.max(price_line_valid("line").cast("int")).alias("as_price"),
-        )
+    checked = lines.where(~is_hidden("source_path")).select(
+        "source_path",
+        "line_offset",
+        name_line_valid("line").cast("int").alias("as_name"),
+        price_line_valid("line").cast("int").alias("as_price"),
     )
+    per_line = copies_together(checked).groupBy("source_path", "line_offset", "_number").agg(
+        F.max("as_name").alias("as_name"), F.max("as_price").alias("as_price"))
     return per_line.groupBy("source_path").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum("as_name").cast("bigint").alias("as_name"),

@@ -13,9 +13,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricebook.functions import is_hidden
+from pricebook.operators.multiplicity import shuffle_partitions
 
 LINE_COLUMNS = ("source_path", "line_offset", "line", "landed_at")
 
+#: Copies of lines are merged by at least so many tasks. A shuffle into up to
+#: 200 partitions is written row by row, without holding any in memory.
+MERGING_TASKS = 200
+
 
 def read_feed_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read a logged feed table (Parquet) and keep the line columns."""
@@ -36,6 +41,22 @@ def line_number(offset: str = "line_offset") -> Column:
     return F.when(F.col(offset).isNull(), F.monotonically_increasing_id())
 
 
+def by_place(lines: DataFrame, *also: str) -> DataFrame:
+    """``lines`` with all rows of one (source_path, line_offset) in the same of many small tasks.
+
+    Nearly all lines come once, so merging copies before they are shuffled saves
+    little, and a task that reads a well compressed file would hold millions of
+    lines to do it. The number of tasks is fixed: adaptive execution goes by
+    compressed bytes and would put as many lines together again.
+    """
+    return lines.repartition(max(MERGING_TASKS, shuffle_partitions(lines)), "source_path", "line_offset", *also)
+
+
+def copies_together(lines: DataFrame) -> DataFrame:
+    """:func:`by_place` with each line's :func:`line_number` as ``_number``, so that lines without offsets are spread too."""
+    return by_place(lines.withColumn("_number", line_number()), "_number")
+
+
 def read_text_feed(spark: SparkSession, path: str, recursive: bool = False) -> DataFrame:
     """Read a file, folder or glob of text feed files as lines.
 
@@ -61,9 +82,7 @@ def visible_lines(lines: DataFrame, dedupe_copies: bool = True) -> DataFrame:
 
     Hidden files (in-progress ``_*`` copies and ``.*`` checksums) are dropped.
     A redelivered file repeats its lines under the same path and offsets; those
-    copies are collapsed. The de-duplication is an aggregate on
-    (source_path, line_offset), so copies are merged map-side before the
-    shuffle and a file delivered many times costs one row per map task.
+    copies are collapsed.
     """
     shown = lines.where(~is_hidden("source_path"))
     return unique_lines(shown) if dedupe_copies else shown
@@ -74,8 +93,8 @@ def unique_lines(lines: DataFrame) -> DataFrame:
 
     Copies of a line agree in every column but their landing time, so those
     columns join the grouping key. The de-duplication then stays a hash
-    aggregate merged map-side; picking one value of a string column per key
-    would instead sort every line. A line without an offset is never a copy.
+    aggregate; picking one value of a string column per key would instead sort
+    every line. A line without an offset is never a copy.
     """
     keys = [c for c in lines.columns if c != "landed_at"]
     numbered = lines.withColumn("_number", line_number())
