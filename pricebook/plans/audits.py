@@ -16,7 +16,7 @@ from pricebook.operators.aggregates import item_price_lists, resolve_name
 from pricebook.operators.ordering import reliable_checkpoint, running_starts
 from pricebook.operators.records import invalid_lines, parse_names, parse_prices
 from pricebook.plans.jobs import once_per_line, validated_feed
-from pricebook.sources.feed import copies_together, line_number, visible_lines
+from pricebook.sources.feed import copies_together, visible_lines
 
 # Width, in bytes of a file, of the slices that the offset check orders lines
 # in. A slice is the largest group one task sorts; files larger than this are
@@ -37,9 +37,10 @@ def feed_file_summary(lines: DataFrame, marker: str = "price") -> DataFrame:
     """
     kind = line_kind("source_path", marker)
     valid = F.when(kind == "price", price_line_valid("line")).otherwise(name_line_valid("line"))
-    per_line = lines.withColumn("_number", line_number()).groupBy("source_path", "line_offset", "_number").agg(
+    checked = lines.select("source_path", "line_offset", "landed_at", valid.cast("int").alias("valid"))
+    per_line = copies_together(checked).groupBy("source_path", "line_offset", "_number").agg(
         F.count(F.lit(1)).alias("copies"),
-        F.max(valid.cast("int")).alias("valid"),
+        F.max("valid").alias("valid"),
         F.min("landed_at").alias("first_landed_at"),
         F.max("landed_at").alias("last_landed_at"),
     )
