@@ -16,7 +16,7 @@ from pricebook.operators.aggregates import item_price_lists, resolve_name
 from pricebook.operators.ordering import reliable_checkpoint, running_starts
 from pricebook.operators.records import invalid_lines, parse_names, parse_prices
 from pricebook.plans.jobs import once_per_line, validated_feed
-from pricebook.sources.feed import copies_together, visible_lines
+from pricebook.sources.feed import by_place, copies_together, visible_lines
 
 # Width, in bytes of a file, of the slices that the offset check orders lines
 # in. A slice is the largest group one task sorts; files larger than this are
@@ -97,7 +97,7 @@ def feed_offset_check(lines: DataFrame, slice_bytes: int = OFFSET_SLICE_BYTES) -
     """
     width = F.lit(slice_bytes).cast("bigint")
     distinct = (
-        lines.select("source_path", "line_offset", "line")
+        by_place(lines.select("source_path", "line_offset", "line"))
         .distinct()
         .withColumn("_end", F.col("line_offset") + F.octet_length("line") + 1)
         .withColumn("_slice", F.floor(F.col("line_offset") / width).cast("bigint"))

@@ -22,7 +22,7 @@ def delivered_twice(spark):
 
 
 @pytest.mark.parametrize("audit", [
-    audits.routing_audit, audits.feed_file_summary,
+    audits.routing_audit, audits.feed_file_summary, audits.feed_offset_check,
 ], ids=lambda audit: audit.__name__)
 def test_audits_spread_lines_before_they_merge_them(delivered_twice, capsys, audit):
     audit(delivered_twice).explain()
