@@ -246,20 +246,18 @@ def late_files(lines: DataFrame, marker: str = "price", late_after_hours: int =
     A report run when the batch began would have missed these files' lines.
     Files outside any ``batch=`` folder have no batch to be late for.
 
-    Per-file figures are map-side merged aggregates; a batch's start is a
+    Lines are merged in many small tasks, then per file; a batch's start is a
     ``min`` over its files' rows (one row per file, never per line), so the
     feed is scanned once.
     """
     visible = visible_lines(lines, dedupe_copies=False)
     # Lines read from text folders carry no offset: each of their rows is a line.
     files = (
-        visible.groupBy("source_path", "line_offset")
-        .agg(F.min("landed_at").alias("landed_at"), F.count(F.lit(1)).alias("_rows"))
+        copies_together(visible.select("source_path", "line_offset", "landed_at"))
+        .groupBy("source_path", "line_offset", "_number")
+        .agg(F.min("landed_at").alias("landed_at"))
         .groupBy("source_path")
-        .agg(
-            F.min("landed_at").alias("landed_at"),
-            F.sum(F.when(F.col("line_offset").isNull(), F.col("_rows")).otherwise(1)).alias("lines"),
-        )
+        .agg(F.min("landed_at").alias("landed_at"), F.count(F.lit(1)).alias("lines"))
         .withColumn("batch", F.regexp_extract("source_path", BATCH_FOLDER, 1))
         .where(F.col("batch") != "")
     )

@@ -22,7 +22,7 @@ from pricebook.operators.multiplicity import shuffle_partitions
 from pricebook.operators.ordering import reliable_checkpoint
 from pricebook.operators.slices import last_before, next_time, running_sum
 from pricebook.plans.jobs import validated_feed
-from pricebook.sources.feed import visible_lines
+from pricebook.sources.feed import by_place, visible_lines
 
 #: Sets of moments, and moments in them, that a task holds of either side when it compares them.
 BLOCK_SETS = 1 << 14
@@ -179,7 +179,8 @@ def delivery_gaps(lines: DataFrame, pause_minutes: int = 60) -> DataFrame:
     In a burst each landing follows the one before by less than the pause. A
     file lands when its first copy does.
     """
-    files = visible_lines(lines, dedupe_copies=False).groupBy("source_path", "line_offset").agg(F.min("landed_at").alias("at")).groupBy(
+    placed = by_place(visible_lines(lines, dedupe_copies=False).select("source_path", "line_offset", "landed_at"))
+    files = placed.groupBy("source_path", "line_offset").agg(F.min("landed_at").alias("at")).groupBy(
         "source_path").agg(F.min("at").alias("at"), F.count("*").alias("lines"))
     landings = files.groupBy("at").agg(F.count("*").alias("files"), F.sum("lines").alias("lines")).withColumn("last", F.col("at"))
     known = last_before(reliable_checkpoint(landings), [], "at", ["last"])

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from pricebook.plans import audits
+from pricebook.plans import audits, price_changes
 
 LINES = 20_000
 
@@ -22,7 +22,7 @@ def delivered_twice(spark):
 
 
 @pytest.mark.parametrize("audit", [
-    audits.routing_audit, audits.feed_file_summary, audits.feed_offset_check,
+    audits.routing_audit, audits.feed_file_summary, audits.feed_offset_check, audits.late_files,
 ], ids=lambda audit: audit.__name__)
 def test_audits_spread_lines_before_they_merge_them(delivered_twice, capsys, audit):
     audit(delivered_twice).explain()
@@ -30,3 +30,7 @@ def test_audits_spread_lines_before_they_merge_them(delivered_twice, capsys, aud
     read_and_spread = capsys.readouterr().out.rpartition("REPARTITION_BY_NUM")
     assert read_and_spread[1]
     assert "Aggregate" not in read_and_spread[2]
+
+
+def test_delivery_gaps_count_each_line_once(delivered_twice):
+    assert [(r.files, r.lines) for r in price_changes.delivery_gaps(delivered_twice).collect()] == [(3, LINES)]
