@@ -15,7 +15,7 @@ from pricebook.operators.ordering import reliable_checkpoint
 from pricebook.operators.records import parse_names, parse_prices, parse_tagged
 from pricebook.operators.windows import RECORD_KEY, label_counted
 from pricebook.plans.jobs import once_per_line, validated_feed
-from pricebook.sources.feed import visible_lines
+from pricebook.sources.feed import by_place, visible_lines
 
 # The first folder of a path that names a batch.
 BATCH_FOLDER = r"(?:^|/)(batch=[^/]*)/"
@@ -34,7 +34,7 @@ def feed_copy_audit(lines: DataFrame) -> DataFrame:
     the window sees a few rows per file and no task sees a whole file.
     """
     per_line = (
-        lines.where(F.col("line_offset").isNotNull())
+        by_place(lines.where(F.col("line_offset").isNotNull()).select("source_path", "line_offset", "line"))
         .groupBy("source_path", "line_offset", "line").agg(F.count(F.lit(1)).alias("_n"))
         .groupBy("source_path", "line_offset").agg(F.sum("_n").alias("_copies"), F.count(F.lit(1)).alias("_texts"))
     )

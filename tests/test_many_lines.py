@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from pricebook.plans import audits, price_changes
+from pricebook.plans import audits, price_changes, rerun_checks
 
 LINES = 20_000
 
@@ -22,7 +22,7 @@ def delivered_twice(spark):
 
 
 @pytest.mark.parametrize("audit", [
-    audits.routing_audit, audits.feed_file_summary, audits.feed_offset_check, audits.late_files,
+    audits.routing_audit, audits.feed_file_summary, audits.feed_offset_check, audits.late_files, rerun_checks.feed_copy_audit,
 ], ids=lambda audit: audit.__name__)
 def test_audits_spread_lines_before_they_merge_them(delivered_twice, capsys, audit):
     audit(delivered_twice).explain()
