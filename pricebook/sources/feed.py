@@ -97,7 +97,7 @@ def unique_lines(lines: DataFrame) -> DataFrame:
     every line. A line without an offset is never a copy.
     """
     keys = [c for c in lines.columns if c != "landed_at"]
-    numbered = lines.withColumn("_number", line_number())
+    numbered = copies_together(lines)
     if len(keys) == len(lines.columns):
         return numbered.distinct().drop("_number")
     return numbered.groupBy(*keys, "_number").agg(F.min("landed_at").alias("landed_at")).select(*lines.columns)

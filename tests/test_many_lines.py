@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricebook.plans import audits, price_changes, rerun_checks
+from pricebook.sources.feed import unique_lines
 
 LINES = 20_000
 
@@ -21,8 +22,15 @@ def delivered_twice(spark):
     return once.unionByName(once)
 
 
+def test_no_task_merges_a_large_share_of_the_lines(delivered_twice):
+    sizes = [r["count"] for r in unique_lines(delivered_twice).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == LINES
+    assert max(sizes) < LINES / 50
+
+
 @pytest.mark.parametrize("audit", [
-    audits.routing_audit, audits.feed_file_summary, audits.feed_offset_check, audits.late_files, rerun_checks.feed_copy_audit,
+    audits.routing_audit, audits.feed_file_summary, audits.feed_offset_check, audits.late_files,
+    rerun_checks.feed_copy_audit,
 ], ids=lambda audit: audit.__name__)
 def test_audits_spread_lines_before_they_merge_them(delivered_twice, capsys, audit):
     audit(delivered_twice).explain()
