near_names: keep the keys of names with digits in one task

Symptom: near_names wrote far more shuffle data than the names it reads, since each name makes over a hundred keys and all of them were shuffled twice.
Evidence: over 47,000 names the query shuffled 92 MB written and 178 MB read; over 470,000 it was stopped at 2.3 GB of disk with 821 MB written and the joins still to come. Nearly all keys belong to one name alone.
Fix: near names have the same digits, so names are brought together by digits before their keys are made, and only keys that two names share are joined. Digits of very many names, as none at all, still deal their keys to all tasks, once instead of twice. Long names are looked up in 12 places instead of 45.
Effect: at 1 GB of input CPU 1529 -> 1059 s, shuffle 4.83 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 302 -> 138 MB; at 6 GB of input CPU 2615 -> 1870 s, shuffle 8.06 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 34 -> 36 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1528 -> 1108 s, shuffle 4.83 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 302 -> 138 MB.

@@ -2,8 +2,8 @@
 
 Names are never compared all against all. Two texts within two edits become
 equal when up to two characters are taken out of each, so names meet at the
-hashes of what is left of them. That makes a few hundred hashes of a name of
-usual length, and far too many of a long one. Long names are cut in three instead:
+hashes of what is left of them. That makes a hundred hashes and more of a name
+of usual length, and far too many of a long one. Long names are cut in three instead:
 two edits leave one piece whole and move it by two places at most.
 """
 
@@ -13,7 +13,7 @@ import re
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -40,36 +40,72 @@ def folded_names(names: DataFrame) -> DataFrame:
     return known.select("item_id", folded_name("name").alias("folded")).where("folded <> ''").distinct()
 
 
-def _without_one(text: str) -> str:
-    """SQL for an array of ``text`` and all that taking one character out of it leaves."""
-    return f"array_append(transform(sequence(1, greatest(length({text}), 1)), i -> concat(left({text}, i - 1), substr({text}, i + 1))), {text})"
+def _without_two(text: str) -> str:
+    """SQL for an array of ``text`` and all that taking one or two characters out of it leaves."""
+    # The first one goes at i and the second at j + 1, after it; there is no second where j + 1 = i.
+    left = f"concat(left({text}, i - 1), substr({text}, i + 1, j - i), substr({text}, j + 2))"
+    ends = f"sequence(i - 1, greatest(length({text}) - 1, 0))"
+    return f"array_append(flatten(transform(sequence(1, greatest(length({text}), 1)), i -> transform({ends}, j -> {left}))), {text})"
 
 
-def _meetings(texts: DataFrame) -> DataFrame:
-    """Pairs ``(id_a, id_b)`` of ``texts (id, folded, digits)`` that may be two edits apart.
+def _short_keys(texts: DataFrame) -> DataFrame:
+    """``(key, id)`` of short names, where names that may be two edits apart have a key in common.
 
-    A name gives hundreds of keys, which the size of the names does not tell, so
-    the joins are asked to merge: keys gathered for a broadcast would fill the driver.
+    Near names have the same digits, so only the other characters are taken out:
+    without their digits two names are no further apart than with them.
+
+    Most keys belong to one name alone and are left out. To tell them, names with
+    the same digits are brought to one task before their keys are made, so that the
+    keys need not move. Only where these are many, as names without a digit may be,
+    the keys themselves are dealt to all tasks.
     """
-    left = f"array_distinct(flatten(transform({_without_one('folded')}, y -> {_without_one('y')})))"
+    tasks = shuffle_partitions(texts)
     short = texts.where(F.length("folded") <= SHORT).select(
-        "id", F.explode(F.expr(f"transform({left}, v -> xxhash64(v, digits))")).alias("key"))
+        "id", "digits", F.regexp_replace("folded", r"\p{Nd}+", "").alias("others"), F.xxhash64("digits").alias("model"))
+    # Digits of more than a quarter of a task's share of names: four for every task at most, however many names there are.
+    common = F.broadcast(short.groupBy("digits").count().where(F.col("count") > short.count() / (4 * tasks)).select("digits"))
+
+    def shared(names: DataFrame, *key: str) -> DataFrame:
+        made = names.select("id", "model", F.explode(F.expr(f"array_distinct(transform({_without_two('others')}, v -> xxhash64(v, digits)))")).alias("key"))
+        return made.select("id", *key).withColumn("names", F.count("*").over(Window.partitionBy(*key))).where("names > 1").select("key", "id")
+
+    apart = short.join(common, "digits", "left_anti").repartition(tasks, "model")
+    return shared(apart, "key", "model").unionByName(shared(short.join(common, "digits", "left_semi"), "key"))
+
+
+def _piece_keys(texts: DataFrame) -> DataFrame:
+    """``(key, id, own)`` of long names: what each has where a third of a name two edits away may be.
 
-    # ``size`` is the length of the shorter name, whose pieces count; ``moved`` is where the other one has them.
+    ``size`` is the length of the shorter name, whose thirds count, and ``longer``
+    what the other one has more. If the first third is whole, it begins both names;
+    if the last one is, it ends both. Else each of these two has one edit, and the
+    middle one moved by what the first gained or lost: one place at most, as the
+    last makes up the rest of ``longer``.
+    """
+    places = "(0, 0, 0), (0, 1, 0), (0, 1, -1), (0, 1, 1), (0, 2, 0), (1, 0, 0), (1, 1, 0), (1, 1, 1), (1, 2, 1), (2, 0, 0), (2, 1, 1), (2, 2, 2)"
     pieces = texts.where(F.length("folded") >= SHORT - 1).select(
-        "*", F.explode(F.expr("sequence(0, 2)")).alias("longer")).select(
-        "*", F.explode(F.expr("sequence(0, 2)")).alias("piece")).select(
-        "*", F.explode(F.expr("sequence(-2, 2)")).alias("moved")).withColumn("size", F.length("folded") - F.col("longer"))
+        "id", "folded", "digits", F.inline(F.expr(f"array({places})")).alias("longer", "piece", "moved")).withColumn(
+        "size", F.length("folded") - F.col("longer"))
     at, end = F.expr("piece * size div 3"), F.expr("(piece + 1) * size div 3")
-    cut = pieces.where((at + F.col("moved") >= 0) & (end + F.col("moved") <= F.length("folded"))).select(
+    return pieces.select(
         "id", ((F.col("longer") == 0) & (F.col("moved") == 0)).alias("own"),
         F.xxhash64("size", "piece", "digits", F.substr("folded", (at + F.col("moved") + 1).cast("int"), (end - at).cast("int"))).alias("key"))
 
-    def pairs(a: DataFrame, b: DataFrame) -> DataFrame:
-        met = a.select("key", F.col("id").alias("a")).hint("merge").join(b.select("key", F.col("id").alias("b")), "key").where("a <> b")
+
+def _meetings(texts: DataFrame) -> DataFrame:
+    """Pairs ``(id_a, id_b)`` of ``texts (id, folded, digits)`` that may be two edits apart.
+
+    The size of the names does not tell how many keys they have in common, so the
+    joins are asked to merge: keys gathered for a broadcast would fill the driver.
+    """
+    shared = reliable_checkpoint(_short_keys(texts))
+    cut = _piece_keys(texts)
+
+    def pairs(a: DataFrame, b: DataFrame, different: str) -> DataFrame:
+        met = a.select("key", F.col("id").alias("a")).hint("merge").join(b.select("key", F.col("id").alias("b")), "key").where(different)
         return met.select(F.least("a", "b").alias("id_a"), F.greatest("a", "b").alias("id_b"))
 
-    return pairs(short, short).unionByName(pairs(cut.where("own"), cut)).distinct()
+    return pairs(shared, shared, "a < b").unionByName(pairs(cut.where("own"), cut, "a <> b")).distinct()
 
 
 def near_names(names: DataFrame) -> DataFrame:

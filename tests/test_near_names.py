@@ -7,7 +7,9 @@ import random
 import unicodedata
 from itertools import combinations
 
-from pricebook.plans.near_names import near_names
+from pyspark.sql import functions as F
+
+from pricebook.plans.near_names import _piece_keys, _short_keys, near_names
 
 
 def distance(a: str, b: str) -> int:
@@ -26,6 +28,15 @@ def mistyped(rng: random.Random, name: str) -> str:
     return name
 
 
+def near_pairs(items: dict[str, set]) -> set[tuple]:
+    digits = lambda s: [c for c in s if unicodedata.category(c) == "Nd"]
+    want = set()
+    for a, b in combinations(sorted(items), 2):
+        if abs(len(a) - len(b)) <= 2 and digits(a) == digits(b) and distance(a, b) <= 2:
+            want.add((a, b, distance(a, b), len(items[a]), len(items[b])))
+    return want
+
+
 def test_no_pair_is_lost(spark):
     rng = random.Random(5)
     names = ["", "a", "ab", "cd", "x1", "x2", "kettle", "kettel", "😀 mug", "mug"]
@@ -38,11 +49,7 @@ def test_no_pair_is_lost(spark):
         fold = " ".join(unicodedata.normalize("NFKC", name or "").casefold().split())
         if fold:
             items.setdefault(fold, set()).add(item)
-    digits = lambda s: [c for c in s if unicodedata.category(c) == "Nd"]
-    want = set()
-    for a, b in combinations(sorted(items), 2):
-        if abs(len(a) - len(b)) <= 2 and digits(a) == digits(b) and distance(a, b) <= 2:
-            want.add((a, b, distance(a, b), len(items[a]), len(items[b])))
+    want = near_pairs(items)
     assert len(want) > 100
     got = near_names(spark.createDataFrame(rows, "item_id BIGINT, name STRING")).collect()
     assert sorted(map(tuple, got)) == sorted(want)
@@ -60,3 +67,29 @@ def test_names_do_not_meet_in_the_driver(spark, scratch_dir, capsys):
     plan = capsys.readouterr().out
     assert "SortMergeJoin" in plan
     assert "Broadcast" not in plan
+
+
+def test_digits_that_move(spark):
+    """Edits may move a digit past other characters, or replace one while another character becomes the same digit."""
+    names = ["1", "12", "a1", "1a", "1ab", "a1b", "ab1", "xab1", "1aby", "ab 12", "12 ab", "a1 b2", "a1b 2", "1a b2", "12ab", "ab12", "a12b", "٣ab", "ab٣"]
+    names += [f"{n} of the long garden table {m}" for n in ("7", "x7", "7y") for m in ("", "8", "z8", "8z")]
+    want = near_pairs({n.strip(): {i} for i, n in enumerate(names)})
+    assert len(want) > 30
+    got = near_names(spark.createDataFrame(list(enumerate(names)), "item_id BIGINT, name STRING")).collect()
+    assert sorted(map(tuple, got)) == sorted(want)
+
+
+def test_keys_of_names_with_digits_stay_where_they_are_made(spark, capsys):
+    rows = [(2 * n + i, f"{name} {n}", str(n)) for n in range(100) for i, name in enumerate(["kettle", "kettel" if n < 50 else "mug"])]
+    keys = _short_keys(spark.createDataFrame(rows, "id BIGINT, folded STRING, digits STRING"))
+    assert {r.id for r in keys.collect()} == set(range(100))
+    keys.explain()
+    plan = capsys.readouterr().out
+    assert "Exchange" not in plan[: plan.index("Generate explode")]
+
+
+def test_long_names_have_few_keys(spark):
+    texts = spark.createDataFrame([(1, "a long name of a garden table", "")], "id BIGINT, folded STRING, digits STRING")
+    keys = _piece_keys(texts)
+    assert keys.count() == 12
+    assert keys.where("own").agg(F.count("*")).first()[0] == 3
