@@ -22,7 +22,7 @@ from pricebook.operators.multiplicity import shuffle_partitions
 from pricebook.operators.ordering import reliable_checkpoint
 from pricebook.operators.slices import last_before, next_time, running_sum
 from pricebook.plans.jobs import validated_feed
-from pricebook.sources.feed import by_place, visible_lines
+from pricebook.sources.feed import by_place, unique_lines, visible_lines
 
 #: Sets of moments, and moments in them, that a task holds of either side when it compares them.
 BLOCK_SETS = 1 << 14
@@ -36,15 +36,16 @@ def landed_values(lines: DataFrame, marker: str = "price") -> DataFrame:
 
     A landing that brings no price keeps the one before it, and so for names.
     """
-    valid = validated_feed(lines, marker).where("valid_64")
+    valid = validated_feed(lines, marker, dedupe_copies=False).where("valid_64")
     is_name = F.col("kind") == "name"
-    place = F.struct("source_path", "line_offset")
-    landed = valid.groupBy(
-        F.when(is_name, second_token("line")).otherwise(first_token("line")).try_cast("bigint").alias("item_id"), F.col("landed_at").alias("at"),
-    ).agg(
-        F.max_by(second_token("line").try_cast("bigint"), F.when(~is_name, place)).alias("price"),
-        F.max_by(first_token("line"), F.when(is_name, place)).alias("name"),
-    )
+    values = unique_lines(valid.select(
+        "source_path", "line_offset", "landed_at",
+        F.when(is_name, second_token("line")).otherwise(first_token("line")).try_cast("bigint").alias("item_id"),
+        F.when(~is_name, second_token("line").try_cast("bigint")).alias("price"),
+        F.when(is_name, first_token("line")).alias("name"),
+    ), beside="item_id")
+    latest = lambda v: F.max_by(v, F.when(F.col(v).isNotNull(), F.struct("source_path", "line_offset"))).alias(v)
+    landed = values.groupBy("item_id", F.col("landed_at").alias("at")).agg(latest("price"), latest("name"))
     known = last_before(reliable_checkpoint(landed), ["item_id"], "at", ["price", "name"])
     return known.withColumns({v: F.coalesce(v, f"{v}_before") for v in ("price", "name")})
 

@@ -21,6 +21,9 @@ LINE_COLUMNS = ("source_path", "line_offset", "line", "landed_at")
 #: 200 partitions is written row by row, without holding any in memory.
 MERGING_TASKS = 200
 
+#: Bytes of a file whose lines about one item are merged by the same task: 65,536 lines at most.
+STRETCH = 1 << 18
+
 
 def read_feed_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read a logged feed table (Parquet) and keep the line columns."""
@@ -41,7 +44,7 @@ def line_number(offset: str = "line_offset") -> Column:
     return F.when(F.col(offset).isNull(), F.monotonically_increasing_id())
 
 
-def by_place(lines: DataFrame, *also: str) -> DataFrame:
+def by_place(lines: DataFrame, *also: str, offset: str = "line_offset") -> DataFrame:
     """``lines`` with all rows of one (source_path, line_offset) in the same of many small tasks.
 
     Nearly all lines come once, so merging copies before they are shuffled saves
@@ -49,12 +52,19 @@ def by_place(lines: DataFrame, *also: str) -> DataFrame:
     lines to do it. The number of tasks is fixed: adaptive execution goes by
     compressed bytes and would put as many lines together again.
     """
-    return lines.repartition(max(MERGING_TASKS, shuffle_partitions(lines)), "source_path", "line_offset", *also)
+    return lines.repartition(max(MERGING_TASKS, shuffle_partitions(lines)), "source_path", offset, *also)
+
 
+def copies_together(lines: DataFrame, beside: str | None = None) -> DataFrame:
+    """:func:`by_place` with each line's :func:`line_number` as ``_number``, so that lines without offsets are spread too.
 
-def copies_together(lines: DataFrame) -> DataFrame:
-    """:func:`by_place` with each line's :func:`line_number` as ``_number``, so that lines without offsets are spread too."""
-    return by_place(lines.withColumn("_number", line_number()), "_number")
+    With ``beside``, a column that copies agree in, lines that are equal in it are
+    in one task too if they are in the same ``_stretch`` of a file.
+    """
+    numbered = lines.withColumn("_number", line_number())
+    if beside is None:
+        return by_place(numbered, "_number")
+    return by_place(numbered.withColumn("_stretch", F.floor(F.col("line_offset") / STRETCH)), "_number", beside, offset="_stretch")
 
 
 def read_text_feed(spark: SparkSession, path: str, recursive: bool = False) -> DataFrame:
@@ -88,16 +98,18 @@ def visible_lines(lines: DataFrame, dedupe_copies: bool = True) -> DataFrame:
     return unique_lines(shown) if dedupe_copies else shown
 
 
-def unique_lines(lines: DataFrame) -> DataFrame:
+def unique_lines(lines: DataFrame, beside: str | None = None) -> DataFrame:
     """One row per (source_path, line_offset), the earliest landing kept.
 
     Copies of a line agree in every column but their landing time, so those
     columns join the grouping key. The de-duplication then stays a hash
     aggregate; picking one value of a string column per key would instead sort
     every line. A line without an offset is never a copy.
+
+    Name the column that the lines are grouped by next as ``beside``: most lines of
+    a group then meet before that shuffle, which moves one row for them.
     """
-    keys = [c for c in lines.columns if c != "landed_at"]
-    numbered = copies_together(lines)
-    if len(keys) == len(lines.columns):
-        return numbered.distinct().drop("_number")
-    return numbered.groupBy(*keys, "_number").agg(F.min("landed_at").alias("landed_at")).select(*lines.columns)
+    numbered = copies_together(lines, beside)
+    if "landed_at" not in lines.columns:
+        return numbered.distinct().select(*lines.columns)
+    return numbered.groupBy(*(c for c in numbered.columns if c != "landed_at")).agg(F.min("landed_at").alias("landed_at")).select(*lines.columns)

@@ -12,8 +12,10 @@ from collections import defaultdict
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from pricebook.plans import price_changes as changes
+from pricebook.sources.feed import STRETCH, copies_together
 
 T0 = dt.datetime(2026, 1, 1)
 SCHEMA = "source_path STRING, line_offset BIGINT, line STRING, landed_at TIMESTAMP"
@@ -160,3 +162,23 @@ def test_an_empty_feed(spark):
     none = spark.createDataFrame([], SCHEMA)
     for of in (changes.price_periods, changes.price_runs, changes.repriced_together, changes.delivery_gaps):
         assert of(none).count() == 0
+
+
+def test_lines_about_an_item_meet_before_they_are_grouped(spark):
+    """Near each other in a file they are merged by one task; a hot item's far lines are spread."""
+    def tasks(step: int) -> int:
+        rows = [("/prices/a", step * i, 7, T0) for i in range(300)]
+        placed = copies_together(spark.createDataFrame(rows, "source_path STRING, line_offset BIGINT, item_id BIGINT, landed_at TIMESTAMP"), "item_id")
+        return placed.select(F.spark_partition_id()).distinct().count()
+
+    assert tasks(4) == 1
+    assert tasks(STRETCH) > 50
+
+
+def test_each_line_without_an_offset_counts(spark):
+    texts = ["7 1", "7 2", "7 1", "7 2", "7 x", "", None]
+    rows = [("/prices/a", None, text, T0 + dt.timedelta(hours=i)) for i, text in enumerate(texts)]
+    rows += [("/prices/b", 0, "7 5", T0 + dt.timedelta(hours=i)) for i in (9, 8, 8, 30)]
+    moves = changes.price_changes(spark.createDataFrame(rows, SCHEMA)).orderBy("at").collect()
+    assert [(r.price_before, r.price) for r in moves] == [(1, 2), (2, 1), (1, 2), (2, 5)]
+    assert moves[-1]["at"] == T0 + dt.timedelta(hours=8)
